@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +15,15 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def table(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
     """Read one Parquet table ``<folder>/<name>.parquet``.
 
-    Parquet carries its own schema, so nothing is inferred from the data.
+    Parquet carries its own schema, so nothing is inferred from the data;
+    ``schema`` (a DDL string) pins the expected columns and types.
     """
     ensure_utc(spark)
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -28,16 +31,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Every file this library writes on its own account (stand-in inputs,
     stream checkpoints, result tables) goes under it, never under a
-    machine-local temporary folder.
+    machine-local temporary folder.  Only a ``local[...]`` session with no
+    setting gets a fresh folder of its own (all its tasks share one
+    machine).
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by "
-            "all executors (for example an HDFS or object-store path)"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by "
+                "all executors (for example an HDFS or object-store path)"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
