@@ -19,13 +19,16 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.scan import Running, running
 
-ONE_MS = F.expr("INTERVAL 0.001 SECOND")
-
 
 def millis(ms: int) -> Column:
+    """A day-time interval of ``ms`` milliseconds."""
     return F.expr(f"INTERVAL {ms / 1000:.3f} SECOND")
 
 
+def one_ms() -> Column:
+    return millis(1)
+
+
 def with_replay_watermark(
     df: DataFrame, *, seq: str, ts: str, delay_ms: int, name: str = "watermark", keys: list[str] | None = None
 ) -> DataFrame:
@@ -50,4 +53,4 @@ def is_late(ts: str, watermark: str = "watermark") -> Column:
 
 def window_closed(window_end: Column, watermark: str = "watermark") -> Column:
     """Whether a window had fired when the row arrived: ``end - 1 ms <= wm``."""
-    return F.coalesce(window_end - ONE_MS <= F.col(watermark), F.lit(False))
+    return F.coalesce(window_end - one_ms() <= F.col(watermark), F.lit(False))

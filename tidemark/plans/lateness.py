@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.parse import valid_behavior, valid_key_lines
 from tidemark.operators.lateness import (
-    ONE_MS,
     is_late,
     millis,
+    one_ms,
     window_closed,
     with_marker_watermark,
     with_replay_watermark,
@@ -111,7 +111,7 @@ def allowed_lateness_windows(
     t_ms = F.unix_millis("ts")
     last_end = F.timestamp_millis(F.floor(t_ms / slide_ms) * slide_ms + size_ms)
     def expired_at(end):
-        return end - ONE_MS + millis(lateness_ms)
+        return end - one_ms() + millis(lateness_ms)
 
     diverted_line = F.coalesce(F.col("watermark") >= expired_at(last_end), F.lit(False))
     wm = wm.withColumn("__diverted", diverted_line)
@@ -129,7 +129,7 @@ def allowed_lateness_windows(
     per_window = wm.where(~F.col("__diverted")).select(
         "line_id", "key", w.start.alias("window_start"), w.end.alias("window_end"), "watermark"
     )
-    on_time = F.col("watermark").isNull() | (F.col("watermark") < F.col("window_end") - ONE_MS)
+    on_time = F.col("watermark").isNull() | (F.col("watermark") < F.col("window_end") - one_ms())
     update = ~on_time & (F.col("watermark") < expired_at(F.col("window_end")))
     per_window = per_window.withColumns({"on_time": on_time, "update": update}).where("on_time OR update")
 
