@@ -97,13 +97,17 @@ def test_reconcile_matches_sequential(spark, folder):
     assert got == reconcile_reference(folder)
 
 
-def test_rising_alert_matches_sequential(spark, folder):
-    got = {(r.sensor_id, us(r.alert_at), r.started_by) for r in sequences.sensor_rising_alert(spark, folder).collect()}
+@pytest.mark.parametrize("chunk", [1 << 20, 37])
+def test_rising_alert_matches_sequential(spark, folder, chunk):
+    job = sequences.sensor_rising_alert(spark, folder, rows_per_chunk=chunk)
+    got = {(r.sensor_id, us(r.alert_at), r.started_by) for r in job.collect()}
     assert got == rising_reference(folder)
 
 
-def test_anchored_windows_match_sequential(spark, folder):
-    got = {(r.sensor_id, us(r.window_start), r.total, r.n) for r in sequences.sensor_anchored_windows(spark, folder).collect()}
+@pytest.mark.parametrize("chunk", [1 << 20, 37])
+def test_anchored_windows_match_sequential(spark, folder, chunk):
+    job = sequences.sensor_anchored_windows(spark, folder, rows_per_chunk=chunk)
+    got = {(r.sensor_id, us(r.window_start), r.total, r.n) for r in job.collect()}
     assert got == anchored_reference(folder)
 
 

@@ -27,7 +27,11 @@ def behavior_fields(value: Column) -> dict[str, Column]:
     ``error`` ('bad_line' for fewer than five fields, 'bad_timestamp' for a
     malformed fifth field, null when valid).
     """
-    parts = F.split(value, ",", -1)
+    return behavior_parts(F.split(value, ",", -1))
+
+
+def behavior_parts(parts: Column) -> dict[str, Column]:
+    """``behavior_fields`` of a line already split on ','."""
     enough = F.size(parts) >= 5
     fifth = F.get(parts, 4)
     valid = enough & fifth.rlike(EPOCH_SECONDS_PATTERN)
@@ -45,9 +49,14 @@ def behavior_fields(value: Column) -> dict[str, Column]:
 
 
 def parse_behavior(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
-    """All lines with typed behaviour columns plus ``valid`` and ``error``."""
-    f = behavior_fields(F.col(value))
-    return lines.select(*keep, *[f[c].alias(c) for c in (*BEHAVIOR_FIELDS, "ts", "valid", "error")])
+    """All lines with typed behaviour columns plus ``valid`` and ``error``.
+
+    The line is split once into an array column; Catalyst keeps that
+    projection separate (``split`` is not cheap enough to inline into every
+    field), so each line is split a single time."""
+    parts = lines.select(*keep, F.split(F.col(value), ",", -1).alias("__parts"))
+    f = behavior_parts(F.col("__parts"))
+    return parts.select(*keep, *[f[c].alias(c) for c in (*BEHAVIOR_FIELDS, "ts", "valid", "error")])
 
 
 def valid_behavior(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
@@ -80,7 +89,11 @@ def key_line_fields(value: Column) -> dict[str, Column]:
     spaces (a tab is not a separator).  Returns ``key``, ``ts`` (millisecond
     precision), ``valid`` and ``error`` ('bad_line' / 'bad_seconds').
     """
-    parts = F.split(F.rtrim(value), " ", -1)
+    return key_line_parts(F.split(F.rtrim(value), " ", -1))
+
+
+def key_line_parts(parts: Column) -> dict[str, Column]:
+    """``key_line_fields`` of a line already stripped and split."""
     enough = F.size(parts) >= 2
     second = F.get(parts, 1)
     ms = decimal_seconds_to_millis(second)
@@ -96,8 +109,11 @@ def key_line_fields(value: Column) -> dict[str, Column]:
 
 
 def parse_key_lines(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
-    f = key_line_fields(F.col(value))
-    return lines.select(*keep, *[f[c].alias(c) for c in ("key", "ts", "valid", "error")])
+    """All lines with ``key``, ``ts``, ``valid`` and ``error`` (the line is
+    split once)."""
+    parts = lines.select(*keep, F.split(F.rtrim(F.col(value)), " ", -1).alias("__parts"))
+    f = key_line_parts(F.col("__parts"))
+    return parts.select(*keep, *[f[c].alias(c) for c in ("key", "ts", "valid", "error")])
 
 
 def valid_key_lines(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:

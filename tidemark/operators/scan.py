@@ -217,3 +217,49 @@ def segments(
         aggs=[Running(name, "sum", F.when(starts, 1).otherwise(0).cast("long"))],
         rows_per_bucket=rows_per_bucket,
     )
+
+
+def reset_chunks(
+    df: DataFrame,
+    *,
+    keys: list[str],
+    order: list[str],
+    ts: str,
+    gap_at_least: str,
+    rows_per_chunk: int = DEFAULT_ROWS_PER_BUCKET,
+    carry: list[Running] | None = None,
+    name: str = "chunk",
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+) -> DataFrame:
+    """Cut each key's rows into chunks of about ``rows_per_chunk`` rows that
+    start at *reset points*: a key's first row, or a row at least
+    ``gap_at_least`` after the previous one.
+
+    Sequential per-key logic whose state is fully reset by such a pause can
+    then run per (key, chunk) in parallel, each chunk starting from a known
+    state; a hot key becomes many chunks.  ``carry`` adds further running
+    aggregates of the first scan (for example the previous row's value).
+    Adds ``prev_ts``, ``pos`` and ``name``.
+    """
+    first = running(
+        df,
+        keys=keys,
+        order=order,
+        aggs=[
+            Running("prev_ts", "max", F.col(ts), exclusive=True),
+            Running("pos", "count", F.lit(1)),
+            *(carry or []),
+        ],
+        rows_per_bucket=rows_per_bucket,
+    )
+    starts = F.col("prev_ts").isNull() | (F.col(ts) >= F.col("prev_ts") + F.expr(f"INTERVAL {gap_at_least}"))
+    second = running(
+        first,
+        keys=keys,
+        order=order,
+        aggs=[Running("__reset_pos", "max", F.when(starts, F.col("pos")))],
+        rows_per_bucket=rows_per_bucket,
+    )
+    return second.withColumn(name, F.floor((F.col("__reset_pos") - 1) / F.lit(rows_per_chunk)).cast("long")).drop(
+        "__reset_pos"
+    )

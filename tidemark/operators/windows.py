@@ -9,9 +9,29 @@ before the shuffle.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Microseconds per unit of the duration strings used for windows.
+_UNIT_MICROS = {
+    "microsecond": 1,
+    "millisecond": 1_000,
+    "second": 1_000_000,
+    "minute": 60_000_000,
+    "hour": 3_600_000_000,
+    "day": 86_400_000_000,
+}
+
+
+def duration_micros(text: str) -> int:
+    """Microseconds of a duration such as '5 minutes' or '1.5 seconds'."""
+    m = re.fullmatch(r"\s*([0-9]+(?:\.[0-9]+)?)\s*([a-z]+?)s?\s*", text.lower())
+    if not m or m.group(2) not in _UNIT_MICROS:
+        raise ValueError(f"unsupported duration {text!r}")
+    return round(float(m.group(1)) * _UNIT_MICROS[m.group(2)])
+
 
 def window_of(ts: str | Column, size: str, slide: str | None = None, offset: str | None = None) -> Column:
     """The ``struct<start, end>`` window(s) of a timestamp."""
@@ -30,6 +50,33 @@ def with_window(df: DataFrame, ts: str, size: str, slide: str | None = None, off
     ).drop("__w")
 
 
+def sliding_count_by_panes(df: DataFrame, keys: list[str], ts: str, size_us: int, slide_us: int, name: str) -> DataFrame:
+    """Rows per key and sliding window, counted through panes.
+
+    When the slide divides the size, every window is a union of
+    ``size / slide`` consecutive slide-long panes.  Rows are counted per
+    (key, pane) first, a tumbling aggregation with no row expansion; only
+    those partial counts are expanded into the windows that contain them and
+    summed.  The expansion then grows with the distinct (key, pane) pairs
+    instead of with the rows, and a hot key collapses to one row per pane
+    before any shuffle.
+    """
+    k = size_us // slide_us
+    us = F.unix_micros(F.col(ts))
+    pane = (us - F.pmod(us, F.lit(slide_us))).alias("__pane")
+    panes = df.groupBy(*keys, pane).agg(F.count(F.lit(1)).alias("__n"))
+    back = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(k - 1).cast("long"))).alias("__back")
+    expanded = panes.select(*keys, "__n", "__pane", back).withColumn(
+        "__start", F.col("__pane") - F.col("__back") * F.lit(slide_us)
+    )
+    return expanded.groupBy(*keys, "__start").agg(F.sum("__n").alias(name)).select(
+        *keys,
+        F.timestamp_micros("__start").alias("window_start"),
+        F.timestamp_micros(F.col("__start") + F.lit(size_us)).alias("window_end"),
+        name,
+    )
+
+
 def window_count(
     df: DataFrame,
     keys: list[str],
@@ -40,7 +87,14 @@ def window_count(
     name: str = "n",
     distinct: str | None = None,
 ) -> DataFrame:
-    """Rows (or distinct values of ``distinct``) per key and window."""
+    """Rows (or distinct values of ``distinct``) per key and window.
+
+    Sliding windows whose slide divides the size are counted through panes
+    (``sliding_count_by_panes``); other windows use Spark's ``window``."""
+    if slide and not offset and not distinct:
+        size_us, slide_us = duration_micros(size), duration_micros(slide)
+        if size_us != slide_us and size_us % slide_us == 0:
+            return sliding_count_by_panes(df, keys, ts, size_us, slide_us, name)
     w = window_of(ts, size, slide, offset)
     agg = F.count_distinct(F.col(distinct)) if distinct else F.count(F.lit(1))
     return (

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.parse import valid_key_lines
-from tidemark.operators.scan import Running, running, segments
+from tidemark.operators.scan import DEFAULT_ROWS_PER_BUCKET, Running, reset_chunks, running
 from tidemark.operators.stateful import anchored_windows, per_segment, rising_alerts
 from tidemark.plans.traffic import distinct_visits
 from tidemark.session import table
@@ -104,26 +104,32 @@ def order_pay_timeout(spark: SparkSession, folder: str, within_s: int = 5) -> Da
     )
 
 
-def sensor_rising_alert(spark: SparkSession, folder: str, hold_ms: int = 1000) -> DataFrame:
+def sensor_rising_alert(
+    spark: SparkSession, folder: str, hold_ms: int = 1000, rows_per_chunk: int = DEFAULT_ROWS_PER_BUCKET
+) -> DataFrame:
     """Per sensor: a rise starts a deadline ``hold_ms`` later unless one is
     pending, a fall cancels it, and an alert is raised when it is reached.
 
     A pause of at least ``hold_ms`` between readings clears any pending
-    deadline, so the readings are cut there into independent segments, each
-    run sequentially; the value before a segment comes from an ordered
-    scan."""
+    deadline, so each sensor's readings are cut at such pauses into chunks
+    of bounded size that run in parallel; the value before a chunk comes
+    from the ordered scan."""
     readings = table(spark, folder, "sensor_readings").select("reading_id", "sensor_id", "value", "ts").where(
         F.col("value").isNotNull()
     )
-    order = ["ts", "reading_id"]
-    prev = running(readings, keys=["sensor_id"], order=order,
-                   aggs=[Running("prev_value", "last", F.col("value"), exclusive=True)])
-    cut = segments(prev, keys=["sensor_id"], order=order, ts="ts", gap_at_least=f"{hold_ms / 1000:.3f} SECOND")
-    rows = cut.select("sensor_id", "segment", "reading_id", "value", "prev_value", "ts",
-                      F.unix_micros("ts").alias("ts_us"))
+    cut = reset_chunks(
+        readings,
+        keys=["sensor_id"],
+        order=["ts", "reading_id"],
+        ts="ts",
+        gap_at_least=f"{hold_ms / 1000:.3f} SECOND",
+        rows_per_chunk=rows_per_chunk,
+        carry=[Running("prev_value", "last", F.col("value"), exclusive=True)],
+    )
+    rows = cut.select("sensor_id", "chunk", "reading_id", "value", "prev_value", F.unix_micros("ts").alias("ts_us"))
     alerts = per_segment(
         rows,
-        keys=["sensor_id", "segment"],
+        keys=["sensor_id", "chunk"],
         order=["ts_us", "reading_id"],
         fn=partial(rising_alerts, hold_us=hold_ms * 1000),
         schema="sensor_id string, alert_us long, started_by long",
@@ -131,22 +137,30 @@ def sensor_rising_alert(spark: SparkSession, folder: str, hold_ms: int = 1000) -
     return alerts.select("sensor_id", F.timestamp_micros("alert_us").alias("alert_at"), "started_by")
 
 
-def sensor_anchored_windows(spark: SparkSession, folder: str, length_s: int = 10) -> DataFrame:
+def sensor_anchored_windows(
+    spark: SparkSession, folder: str, length_s: int = 10, rows_per_chunk: int = DEFAULT_ROWS_PER_BUCKET
+) -> DataFrame:
     """Per sensor, the first reading opens a ``length_s`` window; at its end
     sum, count and mean are emitted and the next reading opens a new one.
     Open windows are emitted at the end of input.
 
     A pause of at least the window length always closes the open window,
-    so segments between such pauses are processed independently."""
+    so chunks cut at such pauses are processed independently."""
     readings = table(spark, folder, "sensor_readings").select("reading_id", "sensor_id", "value", "ts").where(
         F.col("value").isNotNull()
     )
-    cut = segments(readings, keys=["sensor_id"], order=["ts", "reading_id"], ts="ts",
-                   gap_at_least=f"{length_s} SECOND")
-    rows = cut.select("sensor_id", "segment", "reading_id", "value", F.unix_micros("ts").alias("ts_us"))
+    cut = reset_chunks(
+        readings,
+        keys=["sensor_id"],
+        order=["ts", "reading_id"],
+        ts="ts",
+        gap_at_least=f"{length_s} SECOND",
+        rows_per_chunk=rows_per_chunk,
+    )
+    rows = cut.select("sensor_id", "chunk", "reading_id", "value", F.unix_micros("ts").alias("ts_us"))
     windows = per_segment(
         rows,
-        keys=["sensor_id", "segment"],
+        keys=["sensor_id", "chunk"],
         order=["ts_us", "reading_id"],
         fn=partial(anchored_windows, length_us=length_s * 1_000_000),
         schema="sensor_id string, start_us long, total long, n long",
