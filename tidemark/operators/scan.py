@@ -65,18 +65,29 @@ def _numeric(df: DataFrame, col: str) -> Column:
 
 
 def order_buckets(df: DataFrame, by: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Column:
-    """A bucket number that rises with ``by`` and holds ~rows_per_bucket rows.
+    """A bucket number that rises with ``by``.
 
-    Runs one small aggregate job (min, max, count of one column).
+    Buckets are equal ranges of ``by`` sized so that one holds about
+    ``rows_per_bucket`` rows (the memory bound of one window task), and there
+    are at least two per core so small inputs still scan in parallel.  Runs
+    one small aggregate job (min, max and count of one column).
     """
     num = _numeric(df, by)
     stats = df.agg(F.min(num).alias("lo"), F.max(num).alias("hi"), F.count(num).alias("n")).first()
     lo, hi, n = stats["lo"], stats["hi"], stats["n"]
     if not n:
         return F.lit(0).cast("long")
-    buckets = max(1, math.ceil(n / rows_per_bucket))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    buckets = max(1, math.ceil(n / rows_per_bucket), min(n, 2 * cores))
     width = max(1, math.ceil((hi - lo + 1) / buckets))
-    return F.floor((num - F.lit(lo)) / F.lit(width)).cast("long")
+    return F.expr(f"({_sql_numeric(df, by)} - ({lo})) div {width}").cast("long")
+
+
+def _sql_numeric(df: DataFrame, col: str) -> str:
+    dtype = df.schema[col].dataType
+    if isinstance(dtype, (TimestampType, TimestampNTZType)):
+        return f"unix_micros(cast(`{col}` as timestamp))"
+    return f"cast(`{col}` as bigint)"
 
 
 def running(
