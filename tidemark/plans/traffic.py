@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.parse import page_views
 from tidemark.operators.ranking import top_n
 from tidemark.operators.sketches import bloom_first_seen
-from tidemark.operators.windows import session_count, window_count
+from tidemark.operators.windows import duration_micros, session_count, window_count
 from tidemark.session import table
 
 HOUR = "1 hour"
@@ -41,19 +41,32 @@ def hot_categories(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
     return sliding_top_n(views.select("category_id", "ts"), "category_id", HOUR, FIVE_MINUTES, n, "views")
 
 
+# Hopping windows in SQL, counted through panes: views per (item, slide-long
+# pane) first, then each pane's count is added to the size/slide windows that
+# contain it, then ranked per window.
 HOT_ITEMS_SQL = """
-SELECT item_id, ct, window_start, window_end, rn
-FROM (
-  SELECT item_id, ct, window_start, window_end,
-         CAST(ROW_NUMBER() OVER (PARTITION BY window_end ORDER BY ct DESC, item_id ASC) AS INT) AS rn
-  FROM (
-    SELECT item_id, COUNT(*) AS ct,
-           DATE_FORMAT(w.start, 'yyyy-MM-dd HH:mm:ss') AS window_start,
-           DATE_FORMAT(w.end, 'yyyy-MM-dd HH:mm:ss') AS window_end
-    FROM (SELECT item_id, window(ts, '{size}', '{slide}') AS w FROM {view})
-    GROUP BY item_id, w
-  )
+WITH panes AS (
+  SELECT item_id, unix_micros(ts) - pmod(unix_micros(ts), {slide_us}) AS pane, COUNT(*) AS n
+  FROM {view}
+  GROUP BY item_id, unix_micros(ts) - pmod(unix_micros(ts), {slide_us})
+),
+hops AS (
+  SELECT item_id, pane - back * {slide_us} AS start_us, n
+  FROM panes LATERAL VIEW explode(sequence(0L, {panes_per_window}L - 1L)) p AS back
+),
+counts AS (
+  SELECT item_id, start_us, SUM(n) AS ct FROM hops GROUP BY item_id, start_us
+),
+ranked AS (
+  SELECT item_id, ct, start_us,
+         CAST(ROW_NUMBER() OVER (PARTITION BY start_us ORDER BY ct DESC, item_id ASC) AS INT) AS rn
+  FROM counts
 )
+SELECT item_id, ct,
+       date_format(timestamp_micros(start_us), 'yyyy-MM-dd HH:mm:ss') AS window_start,
+       date_format(timestamp_micros(start_us + {size_us}), 'yyyy-MM-dd HH:mm:ss') AS window_end,
+       rn
+FROM ranked
 WHERE rn < {limit}
 """
 
@@ -62,7 +75,12 @@ def sql_hot_items(spark: SparkSession, folder: str, view: str = "page_views") ->
     """The hot-items ranking as SQL over a named view of parsed page views,
     with the window bounds formatted as text."""
     page_views(table(spark, folder, "behavior_lines"), keep=()).select("item_id", "ts").createOrReplaceTempView(view)
-    return spark.sql(HOT_ITEMS_SQL.format(size=HOUR, slide=FIVE_MINUTES, view=view, limit=4))
+    size_us, slide_us = duration_micros(HOUR), duration_micros(FIVE_MINUTES)
+    return spark.sql(
+        HOT_ITEMS_SQL.format(
+            size_us=size_us, slide_us=slide_us, panes_per_window=size_us // slide_us, view=view, limit=4
+        )
+    )
 
 
 def distinct_visits(visits: DataFrame) -> DataFrame:
