@@ -126,3 +126,29 @@ def test_stream_and_batch_agree(spark, sf001):
     rec = {(r.side, r.id): r.status for r in jobs.stream_reconcile(spark, sf001).collect()}
     batch_rec = {(r.side, r.id): r.status for r in correlation.order_payment_reconcile(spark, sf001).collect()}
     assert sum(rec[k] == batch_rec.get(k) for k in rec) >= 0.95 * len(rec)
+
+
+def test_stream_interval_join_equals_batch_without_late_rows(spark, sf001):
+    from tidemark.streaming import jobs
+
+    stream = {(r.buy_line_id, r.view_line_id) for r in jobs.stream_order_view_interval_join(spark, sf001).collect()}
+    batch = {(r.buy_line_id, r.view_line_id) for r in correlation.order_view_interval_join(spark, sf001).collect()}
+    assert stream <= batch
+    assert len(stream) >= 0.95 * len(batch)
+
+
+def test_live_processing_time_windows_count_every_visit(spark, sf001):
+    from tidemark.streaming.jobs import live_user_views
+
+    base = tempfile.mkdtemp(prefix="live-")
+    visits = stream_source(spark, f"{sf001}/url_visits.parque[t]", VISITS_SCHEMA)
+
+    def keep(batch, batch_id):
+        batch.write.mode("overwrite").parquet(f"{base}/out/batch_id={batch_id}")
+
+    query = (live_user_views(visits).writeStream.outputMode("update").foreachBatch(keep)
+             .option("checkpointLocation", f"{base}/ck").trigger(availableNow=True).start())
+    run_to_end(query)
+    out = spark.read.parquet(f"{base}/out")
+    latest = out.groupBy("user_id", "window_start").agg(F.max_by("views", "batch_id").alias("views"))
+    assert latest.agg(F.sum("views")).first()[0] == spark.read.parquet(f"{sf001}/url_visits.parquet").count()

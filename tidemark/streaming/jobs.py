@@ -336,3 +336,82 @@ def behavior_from_messages(
     from tidemark.sources.kafka import parse_messages
 
     return ingest_files(parse_messages(messages), output=output, checkpoint=checkpoint, trigger=trigger)
+
+
+# Joins ----------------------------------------------------------------------
+
+
+def history_join_stream(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """All (order event, payment) pairs sharing an order id over the whole
+    history of two streams: a stream-stream inner join whose state keeps
+    every row, so each pair is emitted once, when its later row arrives."""
+    o = orders.select("event_id", "order_id", "event_type")
+    p = payments.select("payment_id", "order_id", "channel")
+    return o.join(p, "order_id").select("event_id", "payment_id", "order_id", "event_type", "channel")
+
+
+def stream_order_payment_history_join(spark: SparkSession, folder: str) -> DataFrame:
+    """The history join of order events and payments run as two streams."""
+    out = scratch_path(spark, "stream-history-join")
+    pairs = history_join_stream(
+        table_stream(spark, folder, "order_log", ORDERS_SCHEMA), table_stream(spark, folder, "payment_log", PAYMENTS_SCHEMA)
+    )
+    run_to_end(ingest_files(pairs, output=f"{out}/table", checkpoint=f"{out}/checkpoint", trigger=AVAILABLE_NOW))
+    return spark.read.schema(
+        "event_id long, payment_id long, order_id string, event_type string, channel string"
+    ).parquet(f"{out}/table")
+
+
+def interval_join_stream(
+    buys: DataFrame,
+    views: DataFrame,
+    *,
+    before: str = "10 minutes",
+    after: str = "5 minutes",
+    delay: str = "1 hour",
+) -> DataFrame:
+    """Each buy paired with the same user's views from ``before`` before to
+    ``after`` after it (inclusive), over two watermarked streams; state is
+    dropped once the watermark passes a row's range."""
+    b = buys.withWatermark("buy_ts", delay).alias("b")
+    v = views.withWatermark("view_ts", delay).alias("v")
+    cond = F.expr(
+        f"b.user_id = v.user_id AND v.view_ts >= b.buy_ts - INTERVAL {before} "
+        f"AND v.view_ts <= b.buy_ts + INTERVAL {after}"
+    )
+    return b.join(v, cond).select("buy_line_id", "view_line_id", "b.user_id", "buy_ts", "view_ts", "view_item_id")
+
+
+def stream_order_view_interval_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Buys and page views from the behaviour lines read as a stream, paired
+    by user within -10 / +5 minutes."""
+    from tidemark.functions.parse import valid_behavior
+
+    out = scratch_path(spark, "stream-interval-join")
+    lines = valid_behavior(table_stream(spark, folder, "behavior_lines", LINES_SCHEMA))
+    buys = lines.where(F.col("behavior") == "buy").select(
+        F.col("line_id").alias("buy_line_id"), "user_id", F.col("ts").alias("buy_ts")
+    )
+    views = lines.where(F.col("behavior") == "pv").select(
+        F.col("line_id").alias("view_line_id"), "user_id", F.col("ts").alias("view_ts"),
+        F.col("item_id").alias("view_item_id"),
+    )
+    pairs = interval_join_stream(buys, views)
+    run_to_end(ingest_files(pairs, output=f"{out}/table", checkpoint=f"{out}/checkpoint", trigger=AVAILABLE_NOW))
+    return spark.read.schema(
+        "buy_line_id long, view_line_id long, user_id string, buy_ts timestamp, view_ts timestamp, view_item_id string"
+    ).parquet(f"{out}/table")
+
+
+# Processing time ------------------------------------------------------------
+
+
+def live_user_views(visits: DataFrame, size: str = "5 seconds") -> DataFrame:
+    """Visits per user in processing-time windows for live runs: each
+    micro-batch stamps its rows with the current time on arrival."""
+    from tidemark.operators.udf import stamp_processing_time
+
+    stamped = stamp_processing_time(visits.drop("proc_ts"), name="proc_ts")
+    return stamped.groupBy("user_id", F.window("proc_ts", size).alias("w")).agg(F.count(F.lit(1)).alias("views")).select(
+        "user_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "views"
+    )
