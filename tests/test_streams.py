@@ -152,3 +152,53 @@ def test_live_processing_time_windows_count_every_visit(spark, sf001):
     out = spark.read.parquet(f"{base}/out")
     latest = out.groupBy("user_id", "window_start").agg(F.max_by("views", "batch_id").alias("views"))
     assert latest.agg(F.sum("views")).first()[0] == spark.read.parquet(f"{sf001}/url_visits.parquet").count()
+
+
+def test_rule_filter_stream_matches_batch_when_rules_are_known(spark, sf001):
+    from tidemark.streaming.jobs import rule_filter_stream
+
+    base = tempfile.mkdtemp(prefix="rules-")
+    visits = spark.read.parquet(f"{sf001}/url_visits.parquet")
+    ids = visits.agg(F.min("visit_id"), F.max("visit_id")).first()
+    write_parts(visits, "visit_id", f"{base}/in", 3)
+    src = stream_source(spark, f"{base}/in", VISITS_SCHEMA, max_files_per_trigger=1)
+    run_to_end(rule_filter_stream(src, rules_path=f"{sf001}/url_rules.parquet", output=f"{base}/out",
+                                  checkpoint=f"{base}/ck", trigger=AVAILABLE_NOW))
+    got = {r.visit_id for r in spark.read.parquet(f"{base}/out").collect()}
+    want = {r.visit_id for r in correlation.url_rule_filter(spark, sf001).collect()}
+    assert ids[0] is not None and got == want
+
+
+def test_live_followups_fire_after_processing_time(spark):
+    import time
+
+    from tidemark.streaming.stateful import followups_stream
+
+    base = tempfile.mkdtemp(prefix="followups-")
+    made_up = spark.createDataFrame([(i, f"u{i % 3}", "/x", None, None) for i in range(9)], VISITS_SCHEMA)
+    made_up.coalesce(1).write.parquet(f"{base}/in")
+    src = stream_source(spark, f"{base}/in", VISITS_SCHEMA)
+
+    def keep(batch, batch_id):
+        batch.write.mode("overwrite").parquet(f"{base}/out/batch_id={batch_id}")
+
+    query = (followups_stream(src, delay_s=1).writeStream.foreachBatch(keep)
+             .option("checkpointLocation", f"{base}/ck").trigger(processingTime="500 milliseconds").start())
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline:
+            time.sleep(1)
+            try:
+                out = spark.read.parquet(f"{base}/out")
+            except Exception:
+                continue
+            if out.where("kind = 'followup'").select("user_id").distinct().count() == 3:
+                break
+    finally:
+        query.stop()
+    out = spark.read.parquet(f"{base}/out")
+    assert out.where("kind = 'arrival'").count() == 9
+    follow = {r.user_id: r.at for r in out.where("kind = 'followup'").collect()}
+    arrive = {r.user_id: r.at for r in out.where("kind = 'arrival'").collect()}
+    assert set(follow) == {"u0", "u1", "u2"}
+    assert all((follow[u] - arrive[u]).total_seconds() >= 1 for u in follow)

@@ -415,3 +415,33 @@ def live_user_views(visits: DataFrame, size: str = "5 seconds") -> DataFrame:
     return stamped.groupBy("user_id", F.window("proc_ts", size).alias("w")).agg(F.count(F.lit(1)).alias("views")).select(
         "user_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "views"
     )
+
+
+def rule_filter_stream(
+    visits: DataFrame,
+    *,
+    rules_path: str,
+    output: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Keep streamed visits whose URL equals the control rule in force at
+    their time.  The rule table at ``rules_path`` is re-read for every
+    micro-batch, so rules published while the stream runs take effect on
+    the next batch; each batch overwrites its own output folder."""
+    from tidemark.operators.joins import filter_by_rule_in_force
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        rules = batch.sparkSession.read.schema("rule_id long, url string, ts timestamp").parquet(rules_path)
+        kept = filter_by_rule_in_force(
+            batch.select("visit_id", "user_id", "url", "ts"), rules, row_ts="ts", row_value="url", rule_ts="ts",
+            rule_id="rule_id", rule_value="url", initial="",
+        )
+        kept.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+
+    return (
+        dedupe_stream(visits, key="visit_id", arrival_ts="proc_ts").writeStream.foreachBatch(apply)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"processingTime": "10 seconds"}))
+        .start()
+    )

@@ -1,10 +1,12 @@
 """Keyed stateful stream operators built on ``applyInPandasWithState``.
 
-Both operators keep at most one pending row per key in Spark's state store
-and register an event-time timeout at that row's deadline, so state stays
-bounded by the keys with an open deadline.  Within a micro-batch a key's
-rows are sorted by (time, tie-breakers) before they are applied, the same
-order the batch jobs use.
+The payment-timeout and reconciliation operators keep at most one pending
+row per key in Spark's state store and register an event-time timeout at
+that row's deadline, so state stays bounded by the keys with an open
+deadline; within a micro-batch a key's rows are sorted by (time,
+tie-breakers) before they are applied, the same order the batch jobs use.
+The follow-up operator keeps a user's pending due times and wakes the user
+with a processing-time timeout.
 """
 
 from __future__ import annotations
@@ -159,3 +161,47 @@ def reconcile_stream(orders: DataFrame, payments: DataFrame, *, timeout_s: int =
         outputMode="append",
         timeoutConf=GroupStateTimeout.EventTimeTimeout,
     )
+
+
+FOLLOWUP_OUTPUT = "user_id string, kind string, at_ms long, visit_id long"
+
+
+def followups_stream(visits: DataFrame, *, delay_s: int = 10) -> DataFrame:
+    """Live follow-ups: every visit is reported on arrival, and a follow-up
+    per user fires ``delay_s`` of processing time later.
+
+    Pending due times of a user are kept in state (equal due times once) and
+    a processing-time timeout wakes the user at the earliest of them, as
+    processing-time timers do; timers fire at micro-batch boundaries."""
+    delay_ms = delay_s * 1000
+    rows = visits.select("user_id", "visit_id")
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        user = key[0]
+        now = state.getCurrentProcessingTimeMs()
+        due = sorted(set(state.get[0])) if state.exists else []
+        out: list[tuple] = []
+        if not state.hasTimedOut:
+            for batch in batches:
+                for visit_id in batch["visit_id"]:
+                    out.append((user, "arrival", now, int(visit_id)))
+                    due.append(now + delay_ms)
+        fired = [d for d in sorted(set(due)) if d <= now]
+        out.extend((user, "followup", d, None) for d in fired)
+        due = sorted(set(d for d in due if d > now))
+        if due:
+            state.update((due,))
+            state.setTimeoutDuration(max(1, due[0] - now))
+        else:
+            state.remove()
+        if out:
+            yield pd.DataFrame(out, columns=["user_id", "kind", "at_ms", "visit_id"])
+
+    results = rows.groupBy("user_id").applyInPandasWithState(
+        step,
+        outputStructType=FOLLOWUP_OUTPUT,
+        stateStructType="due array<long>",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.ProcessingTimeTimeout,
+    )
+    return results.select("user_id", "kind", F.timestamp_millis("at_ms").alias("at"), "visit_id")
