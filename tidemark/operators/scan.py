@@ -201,18 +201,21 @@ def segments(
     keys: list[str],
     order: list[str],
     ts: str,
-    gap_at_least: str,
+    gap_at_least: str | None = None,
+    gap_over: str | None = None,
     name: str = "segment",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Number the runs of rows per key that are separated by a pause.
 
     A new segment starts at a key's first row and wherever the time since
-    the previous row is at least ``gap_at_least`` (an interval string).
-    ``order`` must start with ``ts``.  Sequential per-key logic whose state
-    is reset by such a pause can then run per (key, segment) in parallel.
-    Also adds ``prev_ts``.
+    the previous row is at least ``gap_at_least`` (or more than
+    ``gap_over``), given as interval strings such as '30 MINUTES'.  ``order``
+    must start with ``ts``.  Sessions are segments with ``gap_over``; logic
+    whose state a pause resets can run per (key, segment).  Adds ``prev_ts``.
     """
+    if (gap_at_least is None) == (gap_over is None):
+        raise ValueError("give exactly one of gap_at_least and gap_over")
     with_prev = running(
         df,
         keys=keys,
@@ -220,7 +223,11 @@ def segments(
         aggs=[Running("prev_ts", "max", F.col(ts), exclusive=True)],
         rows_per_bucket=rows_per_bucket,
     )
-    starts = F.col("prev_ts").isNull() | (F.col(ts) >= F.col("prev_ts") + F.expr(f"INTERVAL {gap_at_least}"))
+    if gap_at_least is not None:
+        far = F.col(ts) >= F.col("prev_ts") + F.expr(f"INTERVAL {gap_at_least}")
+    else:
+        far = F.col(ts) > F.col("prev_ts") + F.expr(f"INTERVAL {gap_over}")
+    starts = F.col("prev_ts").isNull() | far
     return running(
         with_prev,
         keys=keys,

@@ -104,12 +104,29 @@ def window_count(
     )
 
 
-def session_count(df: DataFrame, keys: list[str], ts: str, gap: str, name: str = "n") -> DataFrame:
-    """Sessions per key: a new session starts where the pause since the
-    previous row exceeds ``gap``; rows exactly ``gap`` apart share one.  The
-    session ends at its last row plus the gap."""
+def sessions(df: DataFrame, keys: list[str], order: list[str], ts: str, gap: str) -> DataFrame:
+    """Number each key's sessions: a new session starts where the pause
+    since the previous row exceeds ``gap``; rows exactly ``gap`` apart share
+    one.  Adds ``session`` (and ``prev_ts``).
+
+    Built on the two-level ordered scan rather than ``session_window``:
+    Spark's session window merges a key's raw rows in one task, which a key
+    holding a large share of the data cannot afford, while the scan spreads
+    every key over bounded buckets and the session aggregates that follow
+    are ordinary partial/final hash aggregations."""
+    from tidemark.operators.scan import segments
+
+    return segments(df, keys=keys, order=order, ts=ts, gap_over=gap.upper(), name="session")
+
+
+def session_count(df: DataFrame, keys: list[str], order: list[str], ts: str, gap: str, name: str = "n") -> DataFrame:
+    """Sessions per key with their bounds (first row, last row plus the gap)
+    and row counts."""
+    numbered = sessions(df, keys, order, ts, gap)
     return (
-        df.groupBy(*keys, F.session_window(F.col(ts), gap).alias("__s"))
-        .agg(F.count(F.lit(1)).alias(name))
-        .select(*keys, F.col("__s.start").alias("session_start"), F.col("__s.end").alias("session_end"), name)
+        numbered.groupBy(*keys, "session")
+        .agg(F.min(ts).alias("session_start"), F.max(ts).alias("__last"), F.count(F.lit(1)).alias(name))
+        .select(
+            *keys, "session_start", (F.col("__last") + F.expr(f"INTERVAL {gap}")).alias("session_end"), name
+        )
     )

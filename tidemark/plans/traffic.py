@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.parse import page_views
 from tidemark.operators.ranking import top_n
 from tidemark.operators.sketches import bloom_first_seen
-from tidemark.operators.windows import duration_micros, session_count, window_count
+from tidemark.operators.windows import duration_micros, session_count, sessions, window_count
 from tidemark.session import table
 
 HOUR = "1 hour"
@@ -206,13 +206,19 @@ def user_visit_sessions(spark: SparkSession, folder: str, gap: str = "30 minutes
     """Browsing sessions per user with an inactivity gap, with visits and
     distinct URLs."""
     visits = distinct_visits(table(spark, folder, "url_visits").select("visit_id", "user_id", "url", "ts"))
+    numbered = sessions(visits, ["user_id"], ["ts", "visit_id"], "ts", gap)
     return (
-        visits.groupBy("user_id", F.session_window("ts", gap).alias("s"))
-        .agg(F.count(F.lit(1)).alias("visits"), F.count_distinct("url").alias("urls"))
+        numbered.groupBy("user_id", "session")
+        .agg(
+            F.min("ts").alias("session_start"),
+            F.max("ts").alias("__last"),
+            F.count(F.lit(1)).alias("visits"),
+            F.count_distinct("url").alias("urls"),
+        )
         .select(
             "user_id",
-            F.col("s.start").alias("session_start"),
-            F.col("s.end").alias("session_end"),
+            "session_start",
+            (F.col("__last") + F.expr(f"INTERVAL {gap}")).alias("session_end"),
             "visits",
             "urls",
         )
@@ -263,5 +269,5 @@ def offset_tumbling_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def key_sessions(spark: SparkSession, folder: str, gap: str = "10 seconds") -> DataFrame:
     """Sessions per key with an inactivity gap, with bounds and line counts."""
-    lines = keyed_line_views(spark, folder).select("key", "ts")
-    return session_count(lines, ["key"], "ts", gap)
+    lines = keyed_line_views(spark, folder).select("line_id", "key", "ts")
+    return session_count(lines, ["key"], ["ts", "line_id"], "ts", gap)
