@@ -246,17 +246,22 @@ def reset_chunks(
     gap_at_least: str,
     rows_per_chunk: int = DEFAULT_ROWS_PER_BUCKET,
     carry: list[Running] | None = None,
+    reset_also: Column | None = None,
+    next_ts: bool = False,
     name: str = "chunk",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Cut each key's rows into chunks of about ``rows_per_chunk`` rows that
-    start at *reset points*: a key's first row, or a row at least
-    ``gap_at_least`` after the previous one.
-
-    Sequential per-key logic whose state is fully reset by such a pause can
-    then run per (key, chunk) in parallel, each chunk starting from a known
-    state; a hot key becomes many chunks.  ``carry`` adds further running
-    aggregates of the first scan (for example the previous row's value).
+    start at *reset points*: a key's first row, a row at least
+    ``gap_at_least`` after the previous one, or a row where ``reset_also``
+    (which may use the ``carry`` columns) holds.
+
+    Sequential per-key logic whose state is known at such points can then
+    run per (key, chunk) in parallel, each chunk starting from a known
+    state; a hot key becomes many chunks.  ``carry`` adds running aggregates
+    of the first scan (for example the previous row's value); ``next_ts``
+    adds ``next_ts`` (the time of the key's next row, from a scan in reverse
+    order) so a chunk can settle what its successor's first row decides.
     Adds ``prev_ts``, ``pos`` and ``name``.
     """
     first = running(
@@ -270,7 +275,18 @@ def reset_chunks(
         ],
         rows_per_bucket=rows_per_bucket,
     )
+    if next_ts:
+        reverse = first.withColumns({f"__rev{i}": -_numeric(first, c) for i, c in enumerate(order)})
+        first = running(
+            reverse,
+            keys=keys,
+            order=[f"__rev{i}" for i in range(len(order))],
+            aggs=[Running("next_ts", "last", F.col(ts), exclusive=True)],
+            rows_per_bucket=rows_per_bucket,
+        ).drop(*[f"__rev{i}" for i in range(len(order))])
     starts = F.col("prev_ts").isNull() | (F.col(ts) >= F.col("prev_ts") + F.expr(f"INTERVAL {gap_at_least}"))
+    if reset_also is not None:
+        starts = starts | F.coalesce(reset_also, F.lit(False))
     second = running(
         first,
         keys=keys,

@@ -41,11 +41,14 @@ def per_segment(
 def rising_alerts(pdf: pd.DataFrame, hold_us: int) -> pd.DataFrame:
     """Deadlines of one segment of readings (sorted by time, then id).
 
-    Columns in: ``sensor_id``, ``ts_us``, ``value``, ``reading_id`` and
+    Columns in: ``sensor_id``, ``ts_us``, ``value``, ``reading_id``,
     ``prev_value`` (the value before the segment, null for a sensor's first
-    reading).  A rise with nothing pending starts a deadline ``hold_us``
-    later; a fall cancels it; a deadline at or before a reading's time fires
-    before that reading is handled, and one still pending at the end fires.
+    reading) and optionally ``next_us`` (time of the reading after the
+    segment, null at the end of input).  A rise with nothing pending starts a
+    deadline ``hold_us`` later; a fall cancels it; a deadline at or before a
+    reading's time fires before that reading is handled.  A deadline still
+    pending at the segment's end fires unless the next reading comes before
+    it (segments end where that reading falls and cancels it).
     """
     first_prev = pdf["prev_value"].iloc[0]
     prev = pdf["value"].iloc[0] if pd.isna(first_prev) else first_prev
@@ -61,7 +64,8 @@ def rising_alerts(pdf: pd.DataFrame, hold_us: int) -> pd.DataFrame:
         elif value < prev and pending is not None:
             pending = None
         prev = value
-    if pending is not None:
+    next_us = pdf["next_us"].iloc[-1] if "next_us" in pdf.columns else None
+    if pending is not None and (pd.isna(next_us) or pending <= next_us):
         fired_at.append(pending)
         started_by.append(started)
     return pd.DataFrame(

@@ -110,10 +110,12 @@ def sensor_rising_alert(
     """Per sensor: a rise starts a deadline ``hold_ms`` later unless one is
     pending, a fall cancels it, and an alert is raised when it is reached.
 
-    A pause of at least ``hold_ms`` between readings clears any pending
-    deadline, so each sensor's readings are cut at such pauses into chunks
-    of bounded size that run in parallel; the value before a chunk comes
-    from the ordered scan."""
+    Nothing is pending after a pause of at least ``hold_ms`` or after a
+    falling reading, so each sensor's readings are cut at such points into
+    chunks of bounded size that run in parallel.  The value before a chunk
+    and the time of the reading after it come from ordered scans: a
+    deadline still pending at a chunk's end fires unless the next reading
+    comes first (that reading then falls and cancels it)."""
     readings = table(spark, folder, "sensor_readings").select("reading_id", "sensor_id", "value", "ts").where(
         F.col("value").isNotNull()
     )
@@ -125,8 +127,18 @@ def sensor_rising_alert(
         gap_at_least=f"{hold_ms / 1000:.3f} SECOND",
         rows_per_chunk=rows_per_chunk,
         carry=[Running("prev_value", "last", F.col("value"), exclusive=True)],
+        reset_also=F.col("value") < F.col("prev_value"),
+        next_ts=True,
+    )
+    rows = cut.select(
+        "sensor_id",
+        "chunk",
+        "reading_id",
+        "value",
+        "prev_value",
+        F.unix_micros("ts").alias("ts_us"),
+        F.unix_micros("next_ts").alias("next_us"),
     )
-    rows = cut.select("sensor_id", "chunk", "reading_id", "value", "prev_value", F.unix_micros("ts").alias("ts_us"))
     alerts = per_segment(
         rows,
         keys=["sensor_id", "chunk"],
