@@ -16,7 +16,7 @@ def us(ts):
     return int(pd.Timestamp(ts).value // 1000)
 
 
-def reconcile_reference(folder, timeout_us=5_000_000):
+def reconcile_sequential(folder, timeout_us=5_000_000):
     orders = load(folder, "order_log")
     orders = orders[orders["event_type"] == "create"]
     pays = load(folder, "payment_log")
@@ -51,7 +51,7 @@ def readings_by_sensor(folder):
     return {k: g.sort_values(["t", "reading_id"]) for k, g in r.groupby("sensor_id")}
 
 
-def rising_reference(folder, hold_us=1_000_000):
+def rising_sequential(folder, hold_us=1_000_000):
     out = set()
     for sensor, g in readings_by_sensor(folder).items():
         prev, pending = None, None
@@ -70,7 +70,7 @@ def rising_reference(folder, hold_us=1_000_000):
     return out
 
 
-def anchored_reference(folder, length_us=10_000_000):
+def anchored_sequential(folder, length_us=10_000_000):
     out = set()
     for sensor, g in readings_by_sensor(folder).items():
         start, total, n = None, 0, 0
@@ -94,21 +94,21 @@ def folder(request, data_dir):
 def test_reconcile_matches_sequential(spark, folder):
     got = {(r.side, r.id): (r.status, r.partner_id, r.first)
            for r in correlation.order_payment_reconcile(spark, folder).collect()}
-    assert got == reconcile_reference(folder)
+    assert got == reconcile_sequential(folder)
 
 
 @pytest.mark.parametrize("chunk", [1 << 20, 37])
 def test_rising_alert_matches_sequential(spark, folder, chunk):
     job = sequences.sensor_rising_alert(spark, folder, rows_per_chunk=chunk)
     got = {(r.sensor_id, us(r.alert_at), r.started_by) for r in job.collect()}
-    assert got == rising_reference(folder)
+    assert got == rising_sequential(folder)
 
 
 @pytest.mark.parametrize("chunk", [1 << 20, 37])
 def test_anchored_windows_match_sequential(spark, folder, chunk):
     job = sequences.sensor_anchored_windows(spark, folder, rows_per_chunk=chunk)
     got = {(r.sensor_id, us(r.window_start), r.total, r.n) for r in job.collect()}
-    assert got == anchored_reference(folder)
+    assert got == anchored_sequential(folder)
 
 
 def test_visitor_estimates_within_bounds(spark, folder):

@@ -45,9 +45,9 @@ def test_running_sum_and_max(spark):
 
 
 def test_running_word_count(spark):
-    folder = folder_with(spark, word_lines=[(1, "hello flink"), (2, "hello demo")])
+    folder = folder_with(spark, word_lines=[(1, "hello stream"), (2, "hello demo")])
     got = sorted((r.line_id, r.pos, r.word, r.n) for r in running.word_count_running(spark, folder).collect())
-    assert got == [(1, 0, "hello", 1), (1, 1, "flink", 1), (2, 0, "hello", 2), (2, 1, "demo", 1)]
+    assert got == [(1, 0, "hello", 1), (1, 1, "stream", 1), (2, 0, "hello", 2), (2, 1, "demo", 1)]
 
 
 def test_changelog_and_final_counts(spark):

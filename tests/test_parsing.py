@@ -62,7 +62,7 @@ def test_space_tokens_follow_single_space_split(spark):
         " a  b  ": ["", "a", "", "b"],
         "": [""],
         "   ": [],
-        "hello flink": ["hello", "flink"],
+        "hello stream": ["hello", "stream"],
         "tab\tinside word": ["tab\tinside", "word"],
     }
     df = spark.createDataFrame([(k,) for k in cases], "value string")
