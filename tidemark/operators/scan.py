@@ -97,17 +97,22 @@ def running(
     order: list[str],
     aggs: list[Running],
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    buckets: Column | None = None,
 ) -> DataFrame:
     """Append the running aggregates ``aggs`` to every row of ``df``.
 
     Rows are scanned per ``keys`` (none means one global order) in ``order``;
     the first order column also defines the buckets, so it must be the
     leading sort key (a long or a timestamp).  ``order`` must make rows
-    unique within a key for the result to be deterministic.
+    unique within a key for the result to be deterministic.  Chained scans
+    over the same rows pass the ``buckets`` of the first one (from
+    ``order_buckets``) so the bucket bounds are computed once, on the input,
+    instead of re-running earlier scans to measure them.
     """
     bucket = "__bucket"
     vals = [f"__v{i}" for i in range(len(aggs))]
-    base = df.withColumn(bucket, order_buckets(df, order[0], rows_per_bucket))
+    chosen = buckets if buckets is not None else order_buckets(df, order[0], rows_per_bucket)
+    base = df.withColumn(bucket, chosen)
     base = base.withColumns({v: a.expr for v, a in zip(vals, aggs)})
     order_struct = F.struct(*[F.col(c) for c in order])
 
@@ -216,12 +221,13 @@ def segments(
     """
     if (gap_at_least is None) == (gap_over is None):
         raise ValueError("give exactly one of gap_at_least and gap_over")
+    buckets = order_buckets(df, order[0], rows_per_bucket)
     with_prev = running(
         df,
         keys=keys,
         order=order,
         aggs=[Running("prev_ts", "max", F.col(ts), exclusive=True)],
-        rows_per_bucket=rows_per_bucket,
+        buckets=buckets,
     )
     if gap_at_least is not None:
         far = F.col(ts) >= F.col("prev_ts") + F.expr(f"INTERVAL {gap_at_least}")
@@ -233,7 +239,7 @@ def segments(
         keys=keys,
         order=order,
         aggs=[Running(name, "sum", F.when(starts, 1).otherwise(0).cast("long"))],
-        rows_per_bucket=rows_per_bucket,
+        buckets=buckets,
     )
 
 
@@ -264,6 +270,7 @@ def reset_chunks(
     order) so a chunk can settle what its successor's first row decides.
     Adds ``prev_ts``, ``pos`` and ``name``.
     """
+    buckets = order_buckets(df, order[0], rows_per_bucket)
     first = running(
         df,
         keys=keys,
@@ -273,7 +280,7 @@ def reset_chunks(
             Running("pos", "count", F.lit(1)),
             *(carry or []),
         ],
-        rows_per_bucket=rows_per_bucket,
+        buckets=buckets,
     )
     if next_ts:
         reverse = first.withColumns({f"__rev{i}": -_numeric(first, c) for i, c in enumerate(order)})
@@ -282,7 +289,7 @@ def reset_chunks(
             keys=keys,
             order=[f"__rev{i}" for i in range(len(order))],
             aggs=[Running("next_ts", "last", F.col(ts), exclusive=True)],
-            rows_per_bucket=rows_per_bucket,
+            buckets=-buckets,
         ).drop(*[f"__rev{i}" for i in range(len(order))])
     starts = F.col("prev_ts").isNull() | (F.col(ts) >= F.col("prev_ts") + F.expr(f"INTERVAL {gap_at_least}"))
     if reset_also is not None:
@@ -292,7 +299,7 @@ def reset_chunks(
         keys=keys,
         order=order,
         aggs=[Running("__reset_pos", "max", F.when(starts, F.col("pos")))],
-        rows_per_bucket=rows_per_bucket,
+        buckets=buckets,
     )
     return second.withColumn(name, F.floor((F.col("__reset_pos") - 1) / F.lit(rows_per_chunk)).cast("long")).drop(
         "__reset_pos"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.parse import valid_key_lines
-from tidemark.operators.scan import DEFAULT_ROWS_PER_BUCKET, Running, reset_chunks, running
+from tidemark.operators.scan import DEFAULT_ROWS_PER_BUCKET, Running, order_buckets, reset_chunks, running
 from tidemark.operators.stateful import anchored_windows, per_segment, rising_alerts
 from tidemark.plans.traffic import distinct_visits
 from tidemark.session import table
@@ -26,13 +26,21 @@ def failure_runs(attempts: DataFrame, *, fail: str = "fail") -> DataFrame:
     time, so an attacked user's millions of attempts are spread out."""
     is_fail = F.coalesce(F.col("event_type") == fail, F.lit(False))
     marked = attempts.withColumn("__fail", is_fail)
+    buckets = order_buckets(marked, "ts")
     first = running(
         marked,
         keys=["user_id"],
         order=["ts", "login_id"],
         aggs=[Running("pos", "count", F.lit(1)), Running("__run", "count", F.when(~F.col("__fail"), 1))],
+        buckets=buckets,
+    )
+    second = running(
+        first,
+        keys=["user_id", "__run"],
+        order=["ts", "login_id"],
+        aggs=[Running("__in_run", "count", F.lit(1))],
+        buckets=buckets,
     )
-    second = running(first, keys=["user_id", "__run"], order=["ts", "login_id"], aggs=[Running("__in_run", "count", F.lit(1))])
     streak = F.col("__in_run") - F.when(F.col("__run") > 0, 1).otherwise(0)
     return second.withColumn("fails", F.when(F.col("__fail"), streak).otherwise(0).cast("long")).drop(
         "__fail", "__run", "__in_run"
