@@ -202,3 +202,24 @@ def test_live_followups_fire_after_processing_time(spark):
     arrive = {r.user_id: r.at for r in out.where("kind = 'arrival'").collect()}
     assert set(follow) == {"u0", "u1", "u2"}
     assert all((follow[u] - arrive[u]).total_seconds() >= 1 for u in follow)
+
+
+def test_approx_visitors_stream_equals_batch(spark, sf001):
+    from tidemark.plans.traffic import approx_hourly_visitors, approx_visitors
+    from tidemark.streaming.jobs import LINES_SCHEMA
+
+    base = tempfile.mkdtemp(prefix="hll-")
+    lines = spark.read.parquet(f"{sf001}/behavior_lines.parquet")
+    write_parts(lines, "line_id", f"{base}/in", 4)
+    counts = approx_visitors(stream_source(spark, f"{base}/in", LINES_SCHEMA, max_files_per_trigger=1))
+
+    def keep(batch, batch_id):
+        batch.write.mode("overwrite").parquet(f"{base}/out/batch_id={batch_id}")
+
+    query = (counts.writeStream.outputMode("update").foreachBatch(keep)
+             .option("checkpointLocation", f"{base}/ck").trigger(availableNow=True).start())
+    run_to_end(query)
+    log = spark.read.parquet(f"{base}/out")
+    stream = {r.window_start: r.uv for r in log.groupBy("window_start").agg(F.max_by("uv_approx", "batch_id").alias("uv")).collect()}
+    batch = {r.window_start: r.uv_approx for r in approx_hourly_visitors(spark, sf001).collect()}
+    assert stream == batch

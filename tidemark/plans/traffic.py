@@ -110,13 +110,14 @@ def hourly_unique_visitors(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def approx_hourly_visitors(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct page-view users per hour with HyperLogLog++.
+def approx_visitors(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct page-view users per hour of raw behaviour lines,
+    batch or streaming, with HyperLogLog++.
 
     ``rsd`` is the relative standard deviation; 0.01 keeps nearly every hour
-    within 5 %.  The sketch merges partially, so the same plan runs as a
-    streaming aggregation."""
-    views = page_views(table(spark, folder, "behavior_lines"), keep=()).select("user_id", "ts")
+    within 5 %.  Sketch registers merge by maximum, so the estimate does not
+    depend on how the lines are split over tasks or micro-batches."""
+    views = page_views(lines, keep=()).select("user_id", "ts")
     return (
         views.groupBy(F.window("ts", HOUR).alias("w"))
         .agg(F.approx_count_distinct("user_id", rsd).alias("uv_approx"))
@@ -124,6 +125,11 @@ def approx_hourly_visitors(spark: SparkSession, folder: str, rsd: float = 0.01)
     )
 
 
+def approx_hourly_visitors(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct page-view users per event-time hour."""
+    return approx_visitors(table(spark, folder, "behavior_lines"), rsd)
+
+
 def bloom_hourly_visitors(
     spark: SparkSession, folder: str, capacity: int = 100_000, fpp: float = 0.1
 ) -> DataFrame:
