@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import sys
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -46,7 +47,7 @@ def table_function(df: DataFrame, function: Any, args: list[str], keep: list[str
     row and join its zero or more output rows laterally to ``keep``."""
     spark = df.sparkSession
     spark.udtf.register(name, function)
-    view = f"__{name}_input"
+    view = f"__{name}_input_{uuid.uuid4().hex[:10]}"
     df.createOrReplaceTempView(view)
     arg_list = ", ".join(f"t.`{a}`" for a in args)
     keep_list = ", ".join(f"t.`{k}`" for k in keep)

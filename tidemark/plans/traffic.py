@@ -7,6 +7,8 @@ can push filters and column pruning into the scan.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,9 +73,15 @@ WHERE rn < {limit}
 """
 
 
-def sql_hot_items(spark: SparkSession, folder: str, view: str = "page_views") -> DataFrame:
+def view_name(prefix: str) -> str:
+    """A temporary view name no other job of the session is using."""
+    return f"{prefix}_{uuid.uuid4().hex[:10]}"
+
+
+def sql_hot_items(spark: SparkSession, folder: str, view: str | None = None) -> DataFrame:
     """The hot-items ranking as SQL over a named view of parsed page views,
     with the window bounds formatted as text."""
+    view = view or view_name("page_views")
     page_views(table(spark, folder, "behavior_lines"), keep=()).select("item_id", "ts").createOrReplaceTempView(view)
     size_us, slide_us = duration_micros(HOUR), duration_micros(FIVE_MINUTES)
     return spark.sql(
@@ -189,8 +197,9 @@ GROUP BY user_id
 """
 
 
-def sql_user_url_count(spark: SparkSession, folder: str, view: str = "visits") -> DataFrame:
+def sql_user_url_count(spark: SparkSession, folder: str, view: str | None = None) -> DataFrame:
     """Count of non-null URLs per user, as SQL over a named view."""
+    view = view or view_name("visits")
     distinct_visits(table(spark, folder, "url_visits")).createOrReplaceTempView(view)
     return spark.sql(USER_URL_COUNT_SQL.format(view=view))
 
@@ -202,8 +211,9 @@ GROUP BY user_id, w
 """
 
 
-def sql_hourly_user_views(spark: SparkSession, folder: str, view: str = "visits") -> DataFrame:
+def sql_hourly_user_views(spark: SparkSession, folder: str, view: str | None = None) -> DataFrame:
     """Hourly count of visited URLs per user as a SQL tumbling-window query."""
+    view = view or view_name("visits")
     distinct_visits(table(spark, folder, "url_visits")).createOrReplaceTempView(view)
     return spark.sql(HOURLY_USER_VIEWS_SQL.format(view=view))
 
