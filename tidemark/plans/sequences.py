@@ -13,7 +13,7 @@ from tidemark.functions.parse import valid_key_lines
 from tidemark.operators.scan import DEFAULT_ROWS_PER_BUCKET, Running, order_buckets, reset_chunks, running
 from tidemark.operators.stateful import anchored_windows, per_segment, rising_alerts
 from tidemark.plans.traffic import distinct_visits
-from tidemark.session import table
+from tidemark.session import materialize, table
 
 
 def failure_runs(attempts: DataFrame, *, fail: str = "fail") -> DataFrame:
@@ -65,8 +65,9 @@ def login_fail_pattern(spark: SparkSession, folder: str, length: int = 3) -> Dat
     overlap), reporting the attempts' ids and times in order.
 
     A match ends at each attempt whose streak reaches ``length``; the
-    earlier attempts are fetched by an equi-join on (user, position)."""
-    runs = failure_runs(login_attempts(spark, folder)).select("user_id", "login_id", "ts", "pos", "fails")
+    earlier attempts are fetched by an equi-join on (user, position).  The
+    streaks are written once and read by every branch of the joins."""
+    runs = materialize(failure_runs(login_attempts(spark, folder)).select("user_id", "login_id", "ts", "pos", "fails"))
     ends = runs.where(F.col("fails") >= length)
     names = ["first", "second", "third"] if length == 3 else [f"step{i + 1}" for i in range(length)]
     out = ends.select("user_id", F.col("pos").alias("__end"), F.col("login_id").alias(f"{names[-1]}_id"),

@@ -59,3 +59,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from
+    the written copy.
+
+    Used where one costly intermediate result feeds several branches (for
+    example self-joins): the branches read the copy instead of recomputing
+    it, and a lost executor recovers from the copy instead of replaying the
+    whole lineage."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
