@@ -1 +1,2 @@
-"""plans"""
+"""Batch jobs, each a ``(spark, folder) -> DataFrame`` function over the
+Parquet tables in ``folder``."""

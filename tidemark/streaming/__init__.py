@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming jobs and keyed stateful stream operators."""
