@@ -11,7 +11,7 @@ from tidemark.operators.joins import filter_by_rule_in_force, interval_join
 from tidemark.operators.lateness import millis
 from tidemark.operators.scan import Running, running
 from tidemark.plans.traffic import distinct_visits
-from tidemark.session import table
+from tidemark.session import lines_table, table
 
 
 def order_view_interval_join(
@@ -19,7 +19,7 @@ def order_view_interval_join(
 ) -> DataFrame:
     """Each purchase paired with the same user's page views from
     ``before_ms`` before to ``after_ms`` after it, both ends included."""
-    lines = valid_behavior(table(spark, folder, "behavior_lines")).select("line_id", "user_id", "item_id", "behavior", "ts")
+    lines = valid_behavior(lines_table(spark, folder, "behavior_lines")).select("line_id", "user_id", "item_id", "behavior", "ts")
     buys = lines.where(F.col("behavior") == "buy").select(
         F.col("line_id").alias("buy_line_id"), "user_id", F.col("ts").alias("buy_ts")
     )

@@ -14,7 +14,7 @@ from tidemark.operators.distribution import (
     spread_round_robin,
 )
 from tidemark.operators.rowfn import map_with_resource, square_values
-from tidemark.session import scratch_path, table
+from tidemark.session import lines_table, scratch_path, table
 from tidemark.sinks.files import write_with_quarantine
 
 LINES_SCHEMA = "line_id long, value string"
@@ -42,7 +42,7 @@ def ingest_behavior(spark: SparkSession, lines: DataFrame, typed_path: str, quar
 def behavior_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Raw behaviour CSV lines to a typed table plus a quarantine of lines
     that do not parse ('bad_line': fewer than five fields; 'bad_timestamp')."""
-    lines = table(spark, folder, "behavior_lines", schema=LINES_SCHEMA)
+    lines = lines_table(spark, folder, "behavior_lines", schema=LINES_SCHEMA)
     out = scratch_path(spark, "behavior-ingest")
     return ingest_behavior(spark, lines, f"{out}/behavior", f"{out}/quarantine")
 
@@ -62,7 +62,7 @@ def ingest_key_lines(spark: SparkSession, lines: DataFrame, typed_path: str, qua
 def keyed_line_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Raw 'key seconds' lines to key and millisecond event time, with a
     quarantine ('bad_line': fewer than two fields; 'bad_seconds')."""
-    lines = table(spark, folder, "key_lines", schema=LINES_SCHEMA)
+    lines = lines_table(spark, folder, "key_lines", schema=LINES_SCHEMA)
     out = scratch_path(spark, "key-line-ingest")
     return ingest_key_lines(spark, lines, f"{out}/keyed", f"{out}/quarantine")
 
@@ -75,7 +75,7 @@ def replicate_by_behavior(spark: SparkSession, folder: str, copies: dict[str, in
     """Zero to three copies of each valid behaviour line by its exact
     behaviour value, numbered from 1."""
     table_copies = copies or BEHAVIOR_COPIES
-    parsed = parse_behavior(table(spark, folder, "behavior_lines")).where("valid")
+    parsed = parse_behavior(lines_table(spark, folder, "behavior_lines")).where("valid")
     lookup = F.create_map(*[x for k, v in table_copies.items() for x in (F.lit(k), F.lit(v))])
     n = F.coalesce(F.try_element_at(lookup, F.col("behavior")), F.lit(0))
     numbers = F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))

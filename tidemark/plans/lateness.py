@@ -16,13 +16,13 @@ from tidemark.operators.lateness import (
     with_replay_watermark,
 )
 from tidemark.operators.windows import window_of
-from tidemark.session import table
+from tidemark.session import lines_table, table
 
 
 def replay_watermark(spark: SparkSession, folder: str, delay_ms: int = 5000) -> DataFrame:
     """The watermark each valid behaviour line meets with ``delay_ms`` of
     tolerated disorder, and whether the line is late."""
-    lines = valid_behavior(table(spark, folder, "behavior_lines")).select("line_id", "ts")
+    lines = valid_behavior(lines_table(spark, folder, "behavior_lines")).select("line_id", "ts")
     wm = with_replay_watermark(lines, seq="line_id", ts="ts", delay_ms=delay_ms)
     return wm.select("line_id", "ts", "watermark", is_late("ts").alias("late"))
 
@@ -104,7 +104,7 @@ def allowed_lateness_windows(
     at its first update line; each further update line fires 'update' with
     the cumulative count.
     """
-    lines = valid_key_lines(table(spark, folder, "key_lines")).select("line_id", "key", "ts")
+    lines = valid_key_lines(lines_table(spark, folder, "key_lines")).select("line_id", "key", "ts")
     wm = with_replay_watermark(lines, seq="line_id", ts="ts", delay_ms=delay_ms)
 
     # A line is diverted when even its latest window has expired.
@@ -164,7 +164,7 @@ def allowed_lateness_windows(
 def late_rows_by_hour(spark: SparkSession, folder: str, delay_ms: int = 5000) -> DataFrame:
     """Per event-time hour: valid lines, how many arrived behind the
     watermark, and the largest lag in milliseconds."""
-    lines = valid_behavior(table(spark, folder, "behavior_lines")).select("line_id", "ts")
+    lines = valid_behavior(lines_table(spark, folder, "behavior_lines")).select("line_id", "ts")
     wm = with_replay_watermark(lines, seq="line_id", ts="ts", delay_ms=delay_ms)
     late = is_late("ts")
     lag = F.when(late, F.unix_millis("watermark") - F.unix_millis("ts"))
@@ -181,7 +181,7 @@ def late_rows_by_hour(spark: SparkSession, folder: str, delay_ms: int = 5000) ->
 def key_sliding_contents(spark: SparkSession, folder: str, delay_ms: int = 5000) -> DataFrame:
     """Lists and counts the on-time lines of each five-second window sliding
     by two seconds, per key, rejecting lines behind the watermark."""
-    lines = valid_key_lines(table(spark, folder, "key_lines")).select("line_id", "key", "ts")
+    lines = valid_key_lines(lines_table(spark, folder, "key_lines")).select("line_id", "key", "ts")
     wm = with_replay_watermark(lines, seq="line_id", ts="ts", delay_ms=delay_ms)
     accepted = wm.where(~is_late("ts"))
     w = window_of("ts", "5 seconds", "2 seconds")

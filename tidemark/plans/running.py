@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import space_tokens, tokenize
 from tidemark.operators.scan import Running, running
 from tidemark.plans.traffic import distinct_visits
-from tidemark.session import table
+from tidemark.session import lines_table, table
 
 
 def running_user_spend(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,14 +54,14 @@ def global_running_average(spark: SparkSession, folder: str) -> DataFrame:
 def tokenize_lines(spark: SparkSession, folder: str) -> DataFrame:
     """One row per space-separated token of each text line, with its
     0-based position."""
-    lines = table(spark, folder, "word_lines")
+    lines = lines_table(spark, folder, "word_lines")
     return tokenize(lines).select("line_id", F.col("pos").cast("int"), "token")
 
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of every token over all lines (partial counts are combined
     map-side, so frequent words do not skew the shuffle)."""
-    lines = table(spark, folder, "word_lines")
+    lines = lines_table(spark, folder, "word_lines")
     words = lines.select(F.explode(space_tokens(F.col("value"))).alias("word"))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
@@ -69,7 +69,7 @@ def word_count(spark: SparkSession, folder: str) -> DataFrame:
 def word_count_running(spark: SparkSession, folder: str) -> DataFrame:
     """Running count of each token, one row per occurrence in (line, position)
     order, as a streaming word count emits them."""
-    tokens = tokenize(table(spark, folder, "word_lines"), token="word")
+    tokens = tokenize(lines_table(spark, folder, "word_lines"), token="word")
     out = running(tokens, keys=["word"], order=["line_id", "pos"], aggs=[Running("n", "count", F.lit(1))])
     return out.select("line_id", F.col("pos").cast("int"), "word", F.col("n").cast("long"))
 

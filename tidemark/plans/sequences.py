@@ -13,7 +13,7 @@ from tidemark.functions.parse import valid_key_lines
 from tidemark.operators.scan import DEFAULT_ROWS_PER_BUCKET, Running, order_buckets, reset_chunks, running
 from tidemark.operators.stateful import anchored_windows, per_segment, rising_alerts
 from tidemark.plans.traffic import distinct_visits
-from tidemark.session import materialize, table
+from tidemark.session import lines_table, materialize, table
 
 
 def failure_runs(attempts: DataFrame, *, fail: str = "fail") -> DataFrame:
@@ -200,7 +200,7 @@ def sensor_anchored_windows(
 def event_time_followups(spark: SparkSession, folder: str, delay_s: int = 5) -> DataFrame:
     """A follow-up per key due ``delay_s`` of event time after each line;
     equal (key, due time) pairs fire once, as event-time timers do."""
-    lines = valid_key_lines(table(spark, folder, "key_lines")).select("key", "ts")
+    lines = valid_key_lines(lines_table(spark, folder, "key_lines")).select("key", "ts")
     return lines.select("key", (F.col("ts") + F.expr(f"INTERVAL {delay_s} SECOND")).alias("fire_at")).distinct()
 
 

@@ -16,7 +16,7 @@ from tidemark.functions.parse import page_views
 from tidemark.operators.ranking import top_n
 from tidemark.operators.sketches import bloom_first_seen
 from tidemark.operators.windows import duration_micros, session_count, sessions, window_count
-from tidemark.session import table
+from tidemark.session import lines_table, table
 
 HOUR = "1 hour"
 FIVE_MINUTES = "5 minutes"
@@ -33,13 +33,13 @@ def sliding_top_n(views: DataFrame, item: str, size: str, slide: str, n: int, co
 def hot_items(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
     """Three most viewed items per one-hour window sliding by five minutes,
     from the raw behaviour lines; one result set per window."""
-    views = page_views(table(spark, folder, "behavior_lines"), keep=())
+    views = page_views(lines_table(spark, folder, "behavior_lines"), keep=())
     return sliding_top_n(views.select("item_id", "ts"), "item_id", HOUR, FIVE_MINUTES, n, "views")
 
 
 def hot_categories(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
     """Three most viewed categories per one-hour window sliding by five minutes."""
-    views = page_views(table(spark, folder, "behavior_lines"), keep=())
+    views = page_views(lines_table(spark, folder, "behavior_lines"), keep=())
     return sliding_top_n(views.select("category_id", "ts"), "category_id", HOUR, FIVE_MINUTES, n, "views")
 
 
@@ -82,7 +82,7 @@ def sql_hot_items(spark: SparkSession, folder: str, view: str | None = None) ->
     """The hot-items ranking as SQL over a named view of parsed page views,
     with the window bounds formatted as text."""
     view = view or view_name("page_views")
-    page_views(table(spark, folder, "behavior_lines"), keep=()).select("item_id", "ts").createOrReplaceTempView(view)
+    page_views(lines_table(spark, folder, "behavior_lines"), keep=()).select("item_id", "ts").createOrReplaceTempView(view)
     size_us, slide_us = duration_micros(HOUR), duration_micros(FIVE_MINUTES)
     return spark.sql(
         HOT_ITEMS_SQL.format(
@@ -111,7 +111,7 @@ def hourly_unique_visitors(spark: SparkSession, folder: str) -> DataFrame:
 
     Counted in two aggregations, first per (hour, user) and then per hour,
     so no hour's user set is held by one task."""
-    views = page_views(table(spark, folder, "behavior_lines"), keep=()).select("user_id", "ts")
+    views = page_views(lines_table(spark, folder, "behavior_lines"), keep=()).select("user_id", "ts")
     per_user = views.select(F.window("ts", HOUR).alias("w"), "user_id").distinct()
     return per_user.groupBy("w").agg(F.count(F.lit(1)).alias("uv")).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "uv"
@@ -135,7 +135,7 @@ def approx_visitors(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def approx_hourly_visitors(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct page-view users per event-time hour."""
-    return approx_visitors(table(spark, folder, "behavior_lines"), rsd)
+    return approx_visitors(lines_table(spark, folder, "behavior_lines"), rsd)
 
 
 def bloom_hourly_visitors(
@@ -143,7 +143,7 @@ def bloom_hourly_visitors(
 ) -> DataFrame:
     """Hourly unique page-view users counted through a per-hour Bloom filter
     taken in arrival order: never more than the exact count."""
-    views = page_views(table(spark, folder, "behavior_lines"))
+    views = page_views(lines_table(spark, folder, "behavior_lines"))
     hourly = views.select("line_id", "user_id", F.window("ts", HOUR).alias("w"))
     hourly = hourly.select("line_id", "user_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"))
     counted = bloom_first_seen(hourly, ["window_start", "window_end"], "user_id", "line_id", capacity, fpp)
@@ -268,7 +268,7 @@ def spend_window_avg(spark: SparkSession, folder: str) -> DataFrame:
 def keyed_line_views(spark: SparkSession, folder: str) -> DataFrame:
     from tidemark.functions.parse import valid_key_lines
 
-    return valid_key_lines(table(spark, folder, "key_lines"))
+    return valid_key_lines(lines_table(spark, folder, "key_lines"))
 
 
 def keyed_tumbling_count(spark: SparkSession, folder: str) -> DataFrame:
