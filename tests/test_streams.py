@@ -50,13 +50,18 @@ def test_exactly_once_groups_survive_restart(spark, sf001):
     assert sorted(out.drop("batch_id").collect()) == sorted(readings.collect())
 
 
-def test_dedupe_across_micro_batches(spark, sf001):
+def test_dedupe_across_micro_batches_and_restart(spark, sf001):
     base = tempfile.mkdtemp(prefix="dedupe-")
     visits = spark.read.parquet(f"{sf001}/url_visits.parquet")
-    write_parts(visits, "visit_id", f"{base}/in", 8)
-    stream = dedupe_stream(stream_source(spark, f"{base}/in", VISITS_SCHEMA, max_files_per_trigger=1),
-                           key="visit_id", arrival_ts="proc_ts")
-    run_to_end(ingest_files(stream, output=f"{base}/out", checkpoint=f"{base}/ck", trigger=AVAILABLE_NOW))
+    half = visits.agg(F.expr("percentile_approx(visit_id, 0.5)")).first()[0]
+    write_parts(visits.where(F.col("visit_id") < half), "visit_id", f"{base}/in", 4)
+    for run in range(2):
+        stream = dedupe_stream(stream_source(spark, f"{base}/in", VISITS_SCHEMA, max_files_per_trigger=1),
+                               key="visit_id", arrival_ts="proc_ts")
+        run_to_end(ingest_files(stream, output=f"{base}/out", checkpoint=f"{base}/ck", trigger=AVAILABLE_NOW))
+        if run == 0:
+            # the second half arrives after a stop; copies may straddle the two runs
+            write_parts(visits.where(F.col("visit_id") >= half), "visit_id", f"{base}/in", 4)
     out = spark.read.parquet(f"{base}/out")
     assert out.count() == visits.select("visit_id").distinct().count() == out.select("visit_id").distinct().count()
 

@@ -32,6 +32,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
+from tidemark.session import default_parallelism
+
 DEFAULT_ROWS_PER_BUCKET = 1 << 20
 
 _KINDS = ("sum", "count", "max", "min", "last")
@@ -77,7 +79,7 @@ def order_buckets(df: DataFrame, by: str, rows_per_bucket: int = DEFAULT_ROWS_PE
     lo, hi, n = stats["lo"], stats["hi"], stats["n"]
     if not n:
         return F.lit(0).cast("long")
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    cores = default_parallelism(df.sparkSession)
     buckets = max(1, math.ceil(n / rows_per_bucket), min(n, 2 * cores))
     width = max(1, math.ceil((hi - lo + 1) / buckets))
     return F.expr(f"({_sql_numeric(df, by)} - ({lo})) div {width}").cast("long")

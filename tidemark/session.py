@@ -39,12 +39,17 @@ def lines_table(spark: SparkSession, folder: str, name: str, schema: str | None
     finer are read as they are, with no extra shuffle.
     """
     df = table(spark, folder, name, schema)
-    cores = spark.sparkContext.defaultParallelism
+    cores = default_parallelism(spark)
     if df.rdd.getNumPartitions() < cores:
         df = df.repartition(2 * cores)
     return df
 
 
+def default_parallelism(spark: SparkSession) -> int:
+    """Cores available to the session's tasks."""
+    return spark.sparkContext.defaultParallelism
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
