@@ -3,15 +3,15 @@ filtering, order/payment reconciliation and merged-stream progress."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.parse import valid_behavior
 from tidemark.operators.joins import filter_by_rule_in_force, interval_join
 from tidemark.operators.lateness import millis
-from tidemark.operators.scan import Running, running
+from tidemark.operators.scan import Running, order_buckets, running
 from tidemark.plans.traffic import distinct_visits
-from tidemark.session import lines_table, table
+from tidemark.session import lines_table, materialize, table
 
 
 def order_view_interval_join(
@@ -115,8 +115,9 @@ def order_payment_reconcile(spark: SparkSession, folder: str, timeout_s: int = 5
     Greedy pairing has a closed form: with ``c`` = "this row could pair with
     the previous one", a row matches its predecessor exactly when ``c``
     holds and its position in the current run of consecutive ``c`` is odd.
-    That needs only lag/lead and a running maximum per order id, whose
-    groups hold an order's few lifecycle events.
+    Positions, the previous row and the start of each run come from ordered
+    scans; the next row is an equi-join on (order, position + 1).  Nothing
+    is grouped by order id alone, so no order can overload a task.
     """
     orders = (
         table(spark, folder, "order_log")
@@ -127,38 +128,58 @@ def order_payment_reconcile(spark: SparkSession, folder: str, timeout_s: int = 5
         F.lit("payment").alias("side"), F.lit(1).alias("side_rank"), F.col("payment_id").alias("id"), "order_id", "ts"
     )
     rows = orders.unionByName(payments)
-    w = Window.partitionBy("order_id").orderBy("ts", "side_rank", "id")
+    order = ["ts", "side_rank", "id"]
+    buckets = order_buckets(rows, "ts")
     within = F.expr(f"INTERVAL {timeout_s} SECOND")
-    rows = rows.withColumns(
-        {
-            "idx": F.row_number().over(w),
-            "prev_side": F.lag("side").over(w),
-            "prev_ts": F.lag("ts").over(w),
-            "prev_id": F.lag("id").over(w),
-            "next_side": F.lead("side").over(w),
-            "next_ts": F.lead("ts").over(w),
-            "next_id": F.lead("id").over(w),
-        }
-    )
-    rows = rows.withColumn(
+    first_pass = running(
+        rows,
+        keys=["order_id"],
+        order=order,
+        aggs=[
+            Running("pos", "count", F.lit(1)),
+            Running("prev_side", "last", F.col("side"), exclusive=True),
+            Running("prev_ts", "last", F.col("ts"), exclusive=True),
+            Running("prev_id", "last", F.col("id"), exclusive=True),
+        ],
+        buckets=buckets,
+    ).withColumn(
         "can_pair",
         F.coalesce((F.col("prev_side") != F.col("side")) & (F.col("ts") - F.col("prev_ts") <= within), F.lit(False)),
     )
-    run_start = F.max(F.when(~F.col("can_pair"), F.col("idx"))).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    rows = rows.withColumn("pairs_prev", F.col("can_pair") & (((F.col("idx") - run_start) % 2) == 1))
-    rows = rows.withColumn("pairs_next", F.coalesce(F.lead("pairs_prev").over(w), F.lit(False)))
+    second_pass = running(
+        first_pass,
+        keys=["order_id"],
+        order=order,
+        aggs=[Running("run_start", "max", F.when(~F.col("can_pair"), F.col("pos")))],
+        buckets=buckets,
+    )
+    scored = materialize(
+        second_pass.withColumn("pairs_prev", F.col("can_pair") & (((F.col("pos") - F.col("run_start")) % 2) == 1))
+    )
+    following = scored.select(
+        F.col("order_id").alias("__order"),
+        (F.col("pos") - 1).alias("__pos"),
+        F.col("side").alias("next_side"),
+        F.col("ts").alias("next_ts"),
+        F.col("id").alias("next_id"),
+        F.col("pairs_prev").alias("next_pairs_prev"),
+    )
+    both = scored.join(
+        following, (scored["order_id"] == following["__order"]) & (scored["pos"] == following["__pos"]), "left"
+    )
+    pairs_next = F.coalesce(F.col("next_pairs_prev"), F.lit(False))
     superseded = (
         F.col("next_side").isNotNull()
         & (F.col("next_side") == F.col("side"))
         & (F.col("next_ts") - F.col("ts") <= within)
     )
     status = (
-        F.when(F.col("pairs_prev") | F.col("pairs_next"), F.lit("matched"))
+        F.when(F.col("pairs_prev") | pairs_next, F.lit("matched"))
         .when(superseded, F.lit("superseded"))
         .otherwise(F.lit("unmatched"))
     )
-    partner = F.when(F.col("pairs_prev"), F.col("prev_id")).when(F.col("pairs_next"), F.col("next_id"))
-    first = F.when(F.col("pairs_prev"), F.col("prev_side")).when(F.col("pairs_next"), F.col("side"))
-    return rows.select(
+    partner = F.when(F.col("pairs_prev"), F.col("prev_id")).when(pairs_next, F.col("next_id"))
+    first = F.when(F.col("pairs_prev"), F.col("prev_side")).when(pairs_next, F.col("side"))
+    return both.select(
         "side", "id", "order_id", status.alias("status"), partner.cast("long").alias("partner_id"), first.alias("first")
     )

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.parse import valid_key_lines
@@ -88,16 +88,30 @@ def order_pay_timeout(spark: SparkSession, folder: str, within_s: int = 5) -> Da
     ``within_s`` is 'paid'; a creation with no next event of that order
     inside the bound (also at the end of input) is 'timeout'; a creation
     followed by anything else inside the bound produces nothing.  Statuses
-    are separate outputs by filtering on ``status``."""
+    are separate outputs by filtering on ``status``.
+
+    Each event's position within its order comes from the ordered scan and
+    the next event is an equi-join on (order, position + 1), so even an
+    order id with a huge share of the events is spread over many tasks."""
     events = table(spark, folder, "order_log").select("event_id", "order_id", "event_type", "ts")
-    w = Window.partitionBy("order_id").orderBy("ts", "event_id")
-    nxt = events.withColumns(
-        {
-            "next_id": F.lead("event_id").over(w),
-            "next_type": F.lead("event_type").over(w),
-            "next_ts": F.lead("ts").over(w),
-        }
-    ).where(F.col("event_type") == "create")
+    placed = running(
+        events,
+        keys=["order_id"],
+        order=["ts", "event_id"],
+        aggs=[Running("pos", "count", F.lit(1))],
+        buckets=order_buckets(events, "ts"),
+    )
+    creates = placed.where(F.col("event_type") == "create")
+    following = placed.select(
+        F.col("order_id").alias("__order"),
+        (F.col("pos") - 1).alias("__pos"),
+        F.col("event_id").alias("next_id"),
+        F.col("event_type").alias("next_type"),
+        F.col("ts").alias("next_ts"),
+    )
+    nxt = creates.join(
+        following, (creates["order_id"] == following["__order"]) & (creates["pos"] == following["__pos"]), "left"
+    )
     bound = F.expr(f"INTERVAL {within_s} SECOND")
     in_time = F.col("next_ts").isNotNull() & (F.col("next_ts") - F.col("ts") < bound)
     paid = in_time & (F.col("next_type") == "pay")
