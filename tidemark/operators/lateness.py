@@ -30,11 +30,24 @@ def one_ms() -> Column:
 
 
 def with_replay_watermark(
-    df: DataFrame, *, seq: str, ts: str, delay_ms: int, name: str = "watermark", keys: list[str] | None = None
+    df: DataFrame,
+    *,
+    seq: str,
+    ts: str,
+    delay_ms: int,
+    name: str = "watermark",
+    keys: list[str] | None = None,
+    buckets: Column | None = None,
 ) -> DataFrame:
     """Add the bounded-disorder watermark: the largest ``ts`` among rows with
     smaller ``seq`` minus ``delay_ms`` minus 1 ms (null for the first row)."""
-    out = running(df, keys=keys or [], order=[seq], aggs=[Running("__max_ts", "max", F.col(ts), exclusive=True)])
+    out = running(
+        df,
+        keys=keys or [],
+        order=[seq],
+        aggs=[Running("__max_ts", "max", F.col(ts), exclusive=True)],
+        buckets=buckets,
+    )
     return out.withColumn(name, F.col("__max_ts") - millis(delay_ms + 1)).drop("__max_ts")
 
 

@@ -3,7 +3,7 @@ diversion and allowed lateness, all replayed exactly from arrival order."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.parse import valid_behavior, valid_key_lines
@@ -15,6 +15,7 @@ from tidemark.operators.lateness import (
     with_marker_watermark,
     with_replay_watermark,
 )
+from tidemark.operators.scan import Running, order_buckets, running
 from tidemark.operators.windows import window_of
 from tidemark.session import lines_table, table
 
@@ -105,11 +106,13 @@ def allowed_lateness_windows(
     the cumulative count.
     """
     lines = valid_key_lines(lines_table(spark, folder, "key_lines")).select("line_id", "key", "ts")
-    wm = with_replay_watermark(lines, seq="line_id", ts="ts", delay_ms=delay_ms)
+    buckets = order_buckets(lines, "line_id")
+    wm = with_replay_watermark(lines, seq="line_id", ts="ts", delay_ms=delay_ms, buckets=buckets)
 
     # A line is diverted when even its latest window has expired.
     t_ms = F.unix_millis("ts")
     last_end = F.timestamp_millis(F.floor(t_ms / slide_ms) * slide_ms + size_ms)
+
     def expired_at(end):
         return end - one_ms() + millis(lateness_ms)
 
@@ -133,19 +136,21 @@ def allowed_lateness_windows(
     update = ~on_time & (F.col("watermark") < expired_at(F.col("window_end")))
     per_window = per_window.withColumns({"on_time": on_time, "update": update}).where("on_time OR update")
 
-    group = Window.partitionBy("key", "window_start")
-    ordered = group.orderBy("line_id").rowsBetween(Window.unboundedPreceding, 0)
-
     def as_int(c):
         return F.when(F.col(c), 1).otherwise(0)
 
-    scored = per_window.withColumns(
-        {
-            "c0": F.sum(as_int("on_time")).over(group),
-            "k_on": F.sum(as_int("on_time")).over(ordered),
-            "k_up": F.sum(as_int("update")).over(ordered),
-        }
+    # Per key and window: the on-time count, and the running numbers of
+    # on-time and update lines in arrival order (an ordered scan, so a busy
+    # key's window is spread over line_id buckets).
+    on_time_counts = per_window.groupBy("key", "window_start").agg(F.sum(as_int("on_time")).alias("c0"))
+    ranked = running(
+        per_window,
+        keys=["key", "window_start"],
+        order=["line_id"],
+        aggs=[Running("k_on", "sum", as_int("on_time")), Running("k_up", "sum", as_int("update"))],
+        buckets=buckets,
     )
+    scored = ranked.join(on_time_counts, ["key", "window_start"])
     first_fire = scored.where(F.col("on_time") & (F.col("k_on") == 1)).select(
         "key", "window_start", "window_end", F.lit("first").alias("kind"),
         F.col("c0").cast("long").alias("n"), F.lit(None).cast("long").alias("line_id"),
