@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.corpus import bounded_sample, documents, free_name, whole_text
+from tidemark.llm.matches import found_matches
 from tidemark.llm.trees import Score, fit_boosted_trees, least_score
 
 # Possessive quantifiers and lookbehinds keep these linear in the text's
@@ -67,30 +68,6 @@ def _is_phone(match: Column) -> Column:
     return F.length(_digits(match)).between(8, 15)
 
 
-def _found(text: Column, hint: Column, pattern: str, kind: str, accept: Callable, build: Callable) -> Column:
-    """What ``build(match, before, after, start, end)`` makes of each accepted
-    match.  ``hint`` is a cheaper test that every text with a match passes.
-
-    The pieces between matches give the positions: one fold over pieces and
-    matches adds up their lengths in code points."""
-    pieces = F.split(text, pattern, -1)
-    parts = F.zip_with(
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), pieces, lambda m, gap: F.struct(m.alias("m"), gap.alias("gap"))
-    )
-    parts = F.transform(parts, lambda p, i: F.struct(p["m"].alias("m"), p["gap"].alias("gap"), i.alias("i")))
-    empty = F.array().cast(f"array<{kind}>")
-
-    def step(seen: Column, part: Column) -> Column:
-        start = seen["at"] + F.length(part["gap"])
-        end = start + F.coalesce(F.length(part["m"]), F.lit(0))
-        made = build(part["m"], part["gap"], F.get(pieces, part["i"] + 1), start, end)
-        found = F.when(part["m"].isNotNull() & accept(part["m"]), F.array_append(seen["found"], made))
-        return F.struct(end.alias("at"), found.otherwise(seen["found"]).alias("found"))
-
-    start = F.struct(F.lit(0).alias("at"), empty.alias("found"))
-    return F.when(hint, F.aggregate(parts, start, step, lambda s: s["found"])).otherwise(empty)
-
-
 def _span(kind: str) -> Callable:
     return lambda match, before, after, start, end: F.struct(
         F.lit(kind).alias("kind"), start.alias("start"), end.alias("end")
@@ -122,17 +99,17 @@ def _candidate(match: Column, before: Column, after: Column, start: Column, end:
 def _always(text: Column) -> list[Column]:
     """Spans of the four formats, one array for each."""
     return [
-        _found(text, F.contains(text, F.lit("@")), EMAIL, SPAN, lambda m: F.lit(True), _span("email")),
-        _found(text, text.rlike(IP), IP, SPAN, _is_ip, _span("ip")),
-        _found(text, text.rlike(r"[0-9](?:[\x20-]?[0-9]){15}"), CARD, SPAN, _is_card, _span("card")),
-        _found(text, F.contains(text, F.lit("+")), PHONE, SPAN, _is_phone, _span("phone")),
+        found_matches(text, F.contains(text, F.lit("@")), EMAIL, SPAN, lambda m: F.lit(True), _span("email")),
+        found_matches(text, text.rlike(IP), IP, SPAN, _is_ip, _span("ip")),
+        found_matches(text, text.rlike(r"[0-9](?:[\x20-]?[0-9]){15}"), CARD, SPAN, _is_card, _span("card")),
+        found_matches(text, F.contains(text, F.lit("+")), PHONE, SPAN, _is_phone, _span("phone")),
     ]
 
 
 def _proposed(text: Column) -> Column:
     """Every chain of at least seven digits with its features."""
     long_enough = rf"[0-9](?:[\x20().:/-]{{0,2}}[0-9]){{{LEAST_DIGITS - 1}}}"
-    return _found(
+    return found_matches(
         text, text.rlike(long_enough), CHAIN, CANDIDATE, lambda m: F.length(_digits(m)) >= LEAST_DIGITS, _candidate
     )
 
