@@ -68,3 +68,12 @@ def test_space_tokens_follow_single_space_split(spark):
     df = spark.createDataFrame([(k,) for k in cases], "value string")
     got = {r[0]: r[1] for r in df.select("value", space_tokens(F.col("value"))).collect()}
     assert got == cases
+
+
+def test_seconds_past_the_last_timestamp_are_quarantined(spark):
+    lines = ["gate-1 1772409600123456", "gate-1 9223372036854775807", "gate-1 253402300799.9", "gate-1 1772409600"]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "id int, value string")
+    f = key_line_fields(F.col("value"))
+    rows = df.select("id", F.unix_seconds(f["ts"]).alias("t"), f["error"].alias("error")).orderBy("id").collect()
+    assert [r.error for r in rows] == ["bad_seconds", "bad_seconds", None, None]
+    assert rows[2].t == 253402300799 and rows[3].t == 1772409600

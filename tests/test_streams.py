@@ -1,5 +1,6 @@
 """Streaming jobs: several micro-batches, stops and restarts."""
 
+import datetime
 import tempfile
 
 from pyspark.sql import functions as F
@@ -57,7 +58,7 @@ def test_dedupe_across_micro_batches_and_restart(spark, sf001):
     write_parts(visits.where(F.col("visit_id") < half), "visit_id", f"{base}/in", 4)
     for run in range(2):
         stream = dedupe_stream(stream_source(spark, f"{base}/in", VISITS_SCHEMA, max_files_per_trigger=1),
-                               key="visit_id", arrival_ts="proc_ts")
+                               key="visit_id")
         run_to_end(ingest_files(stream, output=f"{base}/out", checkpoint=f"{base}/ck", trigger=AVAILABLE_NOW))
         if run == 0:
             # the second half arrives after a stop; copies may straddle the two runs
@@ -228,3 +229,16 @@ def test_approx_visitors_stream_equals_batch(spark, sf001):
     stream = {r.window_start: r.uv for r in log.groupBy("window_start").agg(F.max_by("uv_approx", "batch_id").alias("uv")).collect()}
     batch = {r.window_start: r.uv_approx for r in approx_hourly_visitors(spark, sf001).collect()}
     assert stream == batch
+
+
+def test_rows_that_arrive_hours_late_stay_in_the_result(spark):
+    """Visits, one micro-batch each; the last came two hours behind the others."""
+    base = tempfile.mkdtemp(prefix="late-")
+    start = datetime.datetime(2026, 3, 2, 12, tzinfo=datetime.timezone.utc)
+    times = [start, start + datetime.timedelta(hours=1), start, start - datetime.timedelta(hours=2)]
+    for visit, ts in zip([1, 2, 1, 3], times):
+        row = spark.createDataFrame([(visit, "u", "/", ts, ts)], VISITS_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(f"{base}/in")
+    stream = dedupe_stream(stream_source(spark, f"{base}/in", VISITS_SCHEMA, max_files_per_trigger=1), key="visit_id")
+    run_to_end(ingest_files(stream, output=f"{base}/out", checkpoint=f"{base}/ck", trigger=AVAILABLE_NOW))
+    assert sorted(r.visit_id for r in spark.read.parquet(f"{base}/out").collect()) == [1, 2, 3]

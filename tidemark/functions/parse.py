@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 EPOCH_SECONDS_PATTERN = r"^-?[0-9]{1,11}\z"
 # Second field of a 'key seconds' line: optional minus sign, digits, and an
 # optional fraction.
+END_OF_TIME_SECONDS = 253_402_300_800  # 10000-01-01 00:00 UTC
 DECIMAL_SECONDS_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 BEHAVIOR_FIELDS = ("user_id", "item_id", "category_id", "behavior")
@@ -73,12 +74,13 @@ def decimal_seconds_to_millis(text: Column) -> Column:
     """Decimal seconds text to whole milliseconds, truncated toward zero.
 
     Works on the digits themselves, so '1.001' is 1001 and '1.0009' is 1000
-    exactly, with no floating-point rounding.
+    exactly, with no floating-point rounding.  Null beyond the year 9999,
+    where timestamps end.
     """
     negative = text.startswith("-")
     whole = F.regexp_extract(text, r"^-?([0-9]+)", 1).try_cast("long")
     frac = F.rpad(F.regexp_extract(text, r"\.([0-9]+)", 1), 3, "0").substr(1, 3).try_cast("long")
-    magnitude = whole * 1000 + frac
+    magnitude = F.when(whole < END_OF_TIME_SECONDS, whole) * 1000 + frac
     return F.when(negative, -magnitude).otherwise(magnitude)
 
 

@@ -26,25 +26,6 @@ def table(spark: SparkSession, folder: str, name: str, schema: str | None = None
     return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-LINE_TABLES = ("behavior_lines", "key_lines", "word_lines")
-
-
-def lines_table(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
-    """Read a table of raw text lines that jobs parse row by row.
-
-    Parsing is the costly part of these jobs, so a table stored in fewer
-    splits than the cluster has cores (one small file, one row group) is
-    dealt round-robin over two partitions per core before parsing; filters
-    and column pruning still reach the scan.  Tables that are already split
-    finer are read as they are, with no extra shuffle.
-    """
-    df = table(spark, folder, name, schema)
-    cores = default_parallelism(spark)
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(2 * cores)
-    return df
-
-
 def default_parallelism(spark: SparkSession) -> int:
     """Cores available to the session's tasks."""
     return spark.sparkContext.defaultParallelism

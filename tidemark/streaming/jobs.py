@@ -26,7 +26,6 @@ ORDERS_SCHEMA = "event_id long, order_id string, event_type string, ts timestamp
 PAYMENTS_SCHEMA = "payment_id long, order_id string, channel string, amount long, ts timestamp"
 
 AVAILABLE_NOW = {"availableNow": True}
-WAIT_SECONDS = 1800
 
 
 def stream_source(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -45,13 +44,10 @@ def table_stream(spark: SparkSession, folder: str, name: str, schema: str) -> Da
     return stream_source(spark, f"{folder.rstrip('/')}/{name}.parque[t]", schema)
 
 
-def run_to_end(query: StreamingQuery, timeout_s: int = WAIT_SECONDS) -> None:
-    """Wait for an ``availableNow`` query to finish; fail if it does not."""
-    if not query.awaitTermination(timeout_s):
-        query.stop()
-        raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_s} s")
-    if query.exception() is not None:
-        raise query.exception()
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait for an ``availableNow`` query to finish, however long it takes;
+    its failure is raised here."""
+    query.awaitTermination()
 
 
 # Ingest ---------------------------------------------------------------------
@@ -72,21 +68,18 @@ def ingest_files(
     )
 
 
-def dedupe_stream(source: DataFrame, *, key: str, arrival_ts: str, horizon: str = "10 minutes") -> DataFrame:
-    """Keep the first copy of every ``key``.
-
-    State holds the keys seen within ``horizon`` of the arrival-time
-    watermark.  Redelivered copies are exact copies, so a copy arriving after
-    its key left the state carries an arrival time behind the watermark
-    and is dropped as late: every key is emitted once, with bounded state."""
-    return source.withWatermark(arrival_ts, horizon).dropDuplicatesWithinWatermark([key])
+def dedupe_stream(source: DataFrame, *, key: str) -> DataFrame:
+    """Keep the first copy of every ``key``, however late a copy or a new key
+    arrives.  State holds every key seen, so keep it in a RocksDB state store
+    on large streams."""
+    return source.dropDuplicates([key])
 
 
 def stream_dedupe_visits(spark: SparkSession, folder: str) -> DataFrame:
     """The visit stream with redelivered copies removed, written to a table
     and read back."""
     out = scratch_path(spark, "dedupe-visits")
-    visits = dedupe_stream(table_stream(spark, folder, "url_visits", VISITS_SCHEMA), key="visit_id", arrival_ts="proc_ts")
+    visits = dedupe_stream(table_stream(spark, folder, "url_visits", VISITS_SCHEMA), key="visit_id")
     run_to_end(ingest_files(visits, output=f"{out}/table", checkpoint=f"{out}/checkpoint", trigger=AVAILABLE_NOW))
     return spark.read.schema(VISITS_SCHEMA).parquet(f"{out}/table")
 
@@ -103,7 +96,7 @@ def user_url_counts_stream(
     update log (overwritten on replay); the current value of a key is its
     row in the latest batch (``read_latest_counts``)."""
     counts = (
-        dedupe_stream(visits, key="visit_id", arrival_ts="proc_ts")
+        dedupe_stream(visits, key="visit_id")
         .where(F.col("url").isNotNull())
         .groupBy("user_id", "url")
         .agg(F.count(F.lit(1)).alias("visits"))
@@ -368,13 +361,17 @@ def interval_join_stream(
     *,
     before: str = "10 minutes",
     after: str = "5 minutes",
-    delay: str = "1 hour",
+    delay: str | None = None,
 ) -> DataFrame:
     """Each buy paired with the same user's views from ``before`` before to
-    ``after`` after it (inclusive), over two watermarked streams; state is
-    dropped once the watermark passes a row's range."""
-    b = buys.withWatermark("buy_ts", delay).alias("b")
-    v = views.withWatermark("view_ts", delay).alias("v")
+    ``after`` after it (inclusive).
+
+    By default every row waits for its partners, however late they arrive.
+    With a ``delay``, state is dropped once the watermark passes a row's
+    range, and rows later than that find no partner."""
+    if delay:
+        buys, views = buys.withWatermark("buy_ts", delay), views.withWatermark("view_ts", delay)
+    b, v = buys.alias("b"), views.alias("v")
     cond = F.expr(
         f"b.user_id = v.user_id AND v.view_ts >= b.buy_ts - INTERVAL {before} "
         f"AND v.view_ts <= b.buy_ts + INTERVAL {after}"
@@ -440,7 +437,7 @@ def rule_filter_stream(
         kept.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
     return (
-        dedupe_stream(visits, key="visit_id", arrival_ts="proc_ts").writeStream.foreachBatch(apply)
+        dedupe_stream(visits, key="visit_id").writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "10 seconds"}))
         .start()
