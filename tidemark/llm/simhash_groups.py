@@ -15,7 +15,6 @@ reach so, about 16 of the 2**35, and compared there.
 
 from __future__ import annotations
 
-from functools import cache
 from itertools import combinations, product, repeat
 
 import numpy as np
@@ -74,7 +73,6 @@ def _syndrome_columns(length: int, generator: int) -> list[int]:
     return columns
 
 
-@cache
 def _steps_to_anchors(length: int, generator: int, radius: int, reach: int) -> list[np.ndarray]:
     """For each number of changed bits up to ``reach``, a table: for every
     syndrome, the differences to the code words whose cell the changes enter
