@@ -19,8 +19,6 @@ a third of all documents share gathers nowhere.
 
 from __future__ import annotations
 
-from functools import cache
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -37,17 +35,21 @@ PIECE = 1 << 16  # starts handled at once, whatever the text's length
 BASE = 0x9E3779B97F4A7C15
 RUNS = ArrayType(StructType().add("name", "long").add("whole", "long").add("start", "integer").add("n", "integer"))
 STRINGS = ArrayType(StructType().add("code", "long").add("start", "integer"))
+_tables: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []  # made once in each process
+
 CUT = StructType().add("kept", "binary").add("n_removed", "long").add("n_spans", "long")
 
 
-@cache
 def _powers() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64, and a random
     number for each byte value."""
+    if _tables:
+        return _tables[0]
     factors = np.full((2, PIECE + LENGTH + 1), 1, np.uint64)
     factors[0, 1:], factors[1, 1:] = BASE, pow(BASE, -1, 1 << 64)
     up, down = np.cumprod(factors, axis=1, dtype=np.uint64)
-    return up, down, np.random.default_rng(7).integers(1, 1 << 63, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
+    _tables.append((up, down, np.random.default_rng(7).integers(1, 1 << 63, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)))
+    return _tables[0]
 
 
 def _prefix(data: np.ndarray) -> np.ndarray:
@@ -160,7 +162,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     All strings are judged on the input, so every copy of a passage goes, the
     first included.  Repeated rows are copies of each other; a null text is
     empty.  A cut may fall inside a character, hence the binary result."""
-    texts = docs.select("doc_id", whole_text().alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    # The id with 16 bits of the text's hash tells rows apart and packs well.
+    own = F.shiftleft(F.coalesce("doc_id", F.xxhash64("text")).cast("long"), 16)
+    texts = texts.withColumn("row", own.bitwiseOR(F.xxhash64("text").bitwiseAND(0xFFFF)))
     runs = texts.select("row", F.explode(_runs("text")).alias("run")).select("row", "run.*")
     names = runs.groupBy("name").agg(F.count("*").alias("rows")).filter(F.col("rows") > 1).select("name")
     shared = materialize(runs.join(names, "name", "left_semi"))
