@@ -69,7 +69,7 @@ def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> n
         return quotas[None, :]
     left = shards // 2
     taken = int(quotas.sum()) * left // shards
-    drawn = rng.multivariate_hypergeometric(quotas, taken, method="marginals")
+    drawn = rng.multivariate_hypergeometric(quotas, taken, method="marginals") if len(quotas) else quotas
     return np.concatenate([split_quotas(drawn, left, rng), split_quotas(quotas - drawn, shards - left, rng)])
 
 
@@ -146,22 +146,16 @@ def passes_taken(order: Column, passes: Column, cut: Column) -> Column:
     return passes + (order < cut).cast("int")
 
 
-def mix(docs: DataFrame, shards: int = 64, seed: int = 0, **shares) -> DataFrame:
-    """``docs`` as often as the mix takes each, with their columns unchanged,
-    dealt over ``shards`` partitions and shuffled within each.
-
-    Identical rows are taken or left together.  Documents without words have
-    no size and stay out unless their source is taken whole."""
-    sources = plan_mix(measured(docs), **shares)
-    if not sources:
-        return docs
+def _drawn(docs: DataFrame, order: Column, sources: list[Source], shards: int, seed: int) -> DataFrame:
+    """``row``, a struct of the columns of ``docs``, and ``pass`` for each time
+    that the mix takes a row, dealt over the shards by the splitting tree."""
     last = [int(s.cut * s.blocks // HASH_RANGE) + 1 if s.cut else 0 for s in sources]
     quotas = np.array([s.passes * s.blocks + n for s, n in zip(sources, last)], np.int64)
     ends = np.cumsum(split_quotas(quotas, shards, np.random.default_rng(seed)), axis=0)
     rows = [
         (_name(s), s.passes, s.cut, s.blocks, n, ends[:, i].tolist()) for i, (s, n) in enumerate(zip(sources, last))
     ]
-    whole = docs.select(F.struct(*docs.columns).alias("row"), _key().alias("key"), _order().alias("order"))
+    whole = docs.select(F.struct(*docs.columns).alias("row"), _key().alias("key"), order.alias("order"))
     known = _with_sources(whole, "key", rows, "passes int, cut long, blocks long, last long, ends array<long>")
     times = passes_taken(F.col("order"), F.col("passes"), F.col("cut"))
     taken = known.withColumn("pass", F.explode(F.when(times > 0, F.sequence(F.lit(0), times - 1))))
@@ -169,14 +163,28 @@ def mix(docs: DataFrame, shards: int = 64, seed: int = 0, **shares) -> DataFrame
     place = F.col("pass") * F.col("blocks") + _block(F.col("order"), F.col("blocks")) * STRIDE % among
     shard = F.size(F.filter("ends", lambda end: end <= place))
     shuffled = taken.withColumns({"shard": shard, "turn": F.xxhash64("order", "pass", F.lit(seed))})
-    return shuffled.repartitionById(shards, F.col("shard")).sortWithinPartitions("turn").select("row.*")
+    return shuffled.repartitionById(shards, F.col("shard")).sortWithinPartitions("turn").select("row", "pass")
+
+
+def mix(docs: DataFrame, shards: int = 64, seed: int = 0, **shares) -> DataFrame:
+    """``docs`` as often as the mix takes each, with their columns unchanged,
+    dealt over ``shards`` partitions and shuffled within each.
+
+    Identical rows are taken or left together.  Documents without words have
+    no size and stay out unless their source is taken whole."""
+    return _drawn(docs, _order(), plan_mix(measured(docs), **shares), shards, seed).select("row.*")
 
 
-def document_mix(spark: SparkSession, folder: str) -> DataFrame:
+def document_mix(spark: SparkSession, folder: str, shards: int = 64) -> DataFrame:
     """For every document its size in words, the size and target of its source
-    and the words that the mix takes of it."""
+    and the words that the mix takes of it, counted in the drawn shards."""
     sized = measured(documents(spark, folder))
-    rows = [(_name(s), s.size, s.target, s.passes, s.cut) for s in plan_mix(sized)]
-    known = _with_sources(sized, "key", rows, "source_size long, target double, passes int, cut long")
-    taken = F.col("size") * passes_taken(F.col("order"), F.col("passes"), F.col("cut"))
-    return known.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+    sources = plan_mix(sized)
+    drawn = _drawn(sized.select("doc_id", "source", "order"), F.col("order"), sources, shards, seed=0)
+    times = drawn.groupBy("row").agg((F.max("pass") + 1).alias("times"))
+    times = times.select(F.col("row.order").alias("order"), F.col("row.doc_id").alias("drawn_id"), "times")
+    rows = [(_name(s), s.size, s.target) for s in sources]
+    known = _with_sources(sized, "key", rows, "source_size long, target double")
+    same = (known["order"] == times["order"]) & known["doc_id"].eqNullSafe(times["drawn_id"])
+    taken = F.col("size") * F.coalesce("times", F.lit(0))
+    return known.join(times, same, "left").select("doc_id", "size", "source_size", "target", taken.alias("taken"))
