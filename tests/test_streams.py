@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from tidemark.plans import correlation, sequences, traffic
+from tidemark.plans import correlation, lateness, sequences, traffic
 from tidemark.sinks.commit import deliver_groups, read_committed
 from tidemark.sources.kafka import parse_messages
 from tidemark.sources.text import read_text_folder, stream_text_folder, write_text_folder
@@ -19,6 +19,7 @@ from tidemark.streaming.jobs import (
     run_to_end,
     split_late_stream,
     stream_source,
+    stream_split_late,
     user_url_counts_stream,
 )
 
@@ -99,10 +100,17 @@ def test_split_late_stream_routes_every_row(spark, sf001):
     readings = spark.read.parquet(f"{sf001}/sensor_readings.parquet")
     write_parts(readings, "reading_id", f"{base}/in", 5)
     src = stream_source(spark, f"{base}/in", READINGS_SCHEMA, max_files_per_trigger=1)
-    run_to_end(split_late_stream(src, ts="ts", output=f"{base}/out", checkpoint=f"{base}/ck", trigger=AVAILABLE_NOW))
+    run_to_end(split_late_stream(src, seq="reading_id", ts="ts", output=f"{base}/out", checkpoint=f"{base}/ck", trigger=AVAILABLE_NOW))
     out = spark.read.parquet(f"{base}/out")
-    assert out.count() == readings.count() == out.select("reading_id").distinct().count()
-    assert out.where("status = 'late'").count() > 0
+    want = {r.reading_id: r.late for r in lateness.flag_late_readings(spark, sf001).collect()}
+    assert out.count() == len(want)
+    assert {r.reading_id: r.status == "late" for r in out.collect()} == want and any(want.values())
+
+
+def test_late_readings_of_a_single_batch(spark, sf001):
+    want = {r.reading_id: r.late for r in lateness.flag_late_readings(spark, sf001).collect()}
+    got = {r.reading_id: r.status == "late" for r in stream_split_late(spark, sf001).collect()}
+    assert got == want
 
 
 def test_kafka_messages_parse_like_ingest(spark, sf001):

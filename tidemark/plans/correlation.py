@@ -12,6 +12,7 @@ from tidemark.operators.lateness import millis
 from tidemark.operators.scan import Running, order_buckets, running
 from tidemark.plans.traffic import distinct_visits
 from tidemark.session import materialize, table
+from tidemark.sinks.files import deliver_split
 
 
 def order_view_interval_join(
@@ -118,6 +119,9 @@ def order_payment_reconcile(spark: SparkSession, folder: str, timeout_s: int = 5
     Positions, the previous row and the start of each run come from ordered
     scans; the next row is an equi-join on (order, position + 1).  Nothing
     is grouped by order id alone, so no order can overload a task.
+
+    Each status is written to an output of its own; the result is all of
+    them, read back.
     """
     orders = (
         table(spark, folder, "order_log")
@@ -180,6 +184,7 @@ def order_payment_reconcile(spark: SparkSession, folder: str, timeout_s: int = 5
     )
     partner = F.when(F.col("pairs_prev"), F.col("prev_id")).when(pairs_next, F.col("next_id"))
     first = F.when(F.col("pairs_prev"), F.col("prev_side")).when(pairs_next, F.col("side"))
-    return both.select(
+    settled = both.select(
         "side", "id", "order_id", status.alias("status"), partner.cast("long").alias("partner_id"), first.alias("first")
     )
+    return deliver_split(settled, status="status", name="reconciled")

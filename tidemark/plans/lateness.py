@@ -17,6 +17,7 @@ from tidemark.operators.lateness import (
 )
 from tidemark.operators.windows import window_of
 from tidemark.session import table
+from tidemark.sinks.files import deliver_split
 
 
 def replay_watermark(spark: SparkSession, folder: str, delay_ms: int = 5000) -> DataFrame:
@@ -45,17 +46,19 @@ def flag_late_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_late_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Readings behind the producer's marker watermark get status 'late', the
-    rest 'main'.  ``tidemark.sinks.files.write_split`` writes the two
-    outputs from this one result."""
+    rest 'main'.  Each status is written to an output of its own; the result
+    is both, read back."""
     readings = table(spark, folder, "sensor_readings").select("reading_id", "sensor_id", "value", "ts", "marker")
     wm = with_marker_watermark(readings, seq="reading_id", marker="marker")
     status = F.when(is_late("ts"), F.lit("late")).otherwise(F.lit("main"))
-    return wm.select("reading_id", "sensor_id", "value", "ts", status.alias("status"))
+    split = wm.select("reading_id", "sensor_id", "value", "ts", status.alias("status"))
+    return deliver_split(split, status="status", name="late-readings")
 
 
 def window_late_output(spark: SparkSession, folder: str, size: str = "5 seconds") -> DataFrame:
     """Tumbling count per sensor that diverts readings whose window had
-    already fired under the marker watermark when they arrived."""
+    already fired under the marker watermark when they arrived.  Counts and
+    diverted readings are separate outputs, read back."""
     readings = table(spark, folder, "sensor_readings").select("reading_id", "sensor_id", "ts", "marker")
     wm = with_marker_watermark(readings, seq="reading_id", marker="marker")
     w = window_of("ts", size)
@@ -83,7 +86,7 @@ def window_late_output(spark: SparkSession, folder: str, size: str = "5 seconds"
         F.lit(None).cast("long").alias("n"),
         "reading_id",
     )
-    return counts.unionByName(diverted)
+    return deliver_split(counts.unionByName(diverted), status="kind", name="late-window-readings")
 
 
 def allowed_lateness_windows(
@@ -102,7 +105,8 @@ def allowed_lateness_windows(
     time if ``W < e - 1 ms``, an update if ``W < e - 1 ms + lateness``, else
     expired.  A window fires 'first' with its on-time count, or, with none,
     at its first update line; each further update line fires 'update' with
-    the cumulative count.
+    the cumulative count.  First firings, updates and diverted lines are
+    separate outputs, read back.
     """
     lines = valid_key_lines(table(spark, folder, "key_lines")).select("line_id", "key", "ts")
     wm = with_replay_watermark(lines, seq="line_id", ts="ts", delay_ms=delay_ms)
@@ -158,7 +162,8 @@ def allowed_lateness_windows(
         (F.col("c0") + F.col("k_up")).cast("long").alias("n"),
         "line_id",
     )
-    return first_fire.unionByName(updates).unionByName(diverted)
+    fired = first_fire.unionByName(updates).unionByName(diverted)
+    return deliver_split(fired, status="kind", name="allowed-lateness")
 
 
 def late_rows_by_hour(spark: SparkSession, folder: str, delay_ms: int = 5000) -> DataFrame:

@@ -14,6 +14,7 @@ from tidemark.operators.scan import DEFAULT_ROWS_PER_BUCKET, Running, order_buck
 from tidemark.operators.stateful import anchored_windows, per_segment, rising_alerts
 from tidemark.plans.traffic import distinct_visits
 from tidemark.session import materialize, table
+from tidemark.sinks.files import deliver_split
 
 
 def failure_runs(attempts: DataFrame, *, fail: str = "fail") -> DataFrame:
@@ -87,8 +88,8 @@ def order_pay_timeout(spark: SparkSession, folder: str, within_s: int = 5) -> Da
     """An order creation directly followed by its payment within
     ``within_s`` is 'paid'; a creation with no next event of that order
     inside the bound (also at the end of input) is 'timeout'; a creation
-    followed by anything else inside the bound produces nothing.  Statuses
-    are separate outputs by filtering on ``status``.
+    followed by anything else inside the bound produces nothing.  Paid and
+    timed-out attempts are separate outputs, read back.
 
     Each event's position within its order comes from the ordered scan and
     the next event is an equi-join on (order, position + 1), so even an
@@ -116,7 +117,7 @@ def order_pay_timeout(spark: SparkSession, folder: str, within_s: int = 5) -> Da
     in_time = F.col("next_ts").isNotNull() & (F.col("next_ts") - F.col("ts") < bound)
     paid = in_time & (F.col("next_type") == "pay")
     status = F.when(paid, F.lit("paid")).when(~in_time, F.lit("timeout"))
-    return nxt.withColumn("status", status).where(F.col("status").isNotNull()).select(
+    attempts = nxt.withColumn("status", status).where(F.col("status").isNotNull()).select(
         "order_id",
         F.col("event_id").alias("create_id"),
         F.col("ts").alias("create_ts"),
@@ -125,6 +126,7 @@ def order_pay_timeout(spark: SparkSession, folder: str, within_s: int = 5) -> Da
         F.when(paid, F.col("next_ts")).alias("pay_ts"),
         F.when(~in_time, F.col("ts") + bound).alias("timeout_at"),
     )
+    return deliver_split(attempts, status="status", name="order-payments")
 
 
 def sensor_rising_alert(

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.session import scratch_path
+
 
 def write_with_quarantine(
     parsed: DataFrame,
@@ -37,8 +39,17 @@ def write_split(df: DataFrame, *, status: str, path: str) -> dict[str, str]:
     becomes its own output folder ``path/<status>=<value>``.  Returns the
     folder of each value seen."""
     df.write.mode("overwrite").partitionBy(status).parquet(path)
-    values = [r[0] for r in df.sparkSession.read.parquet(path).select(status).distinct().collect()]
-    return {v: f"{path}/{status}={v}" for v in values}
+    written = df.sparkSession.read.schema(df.schema).parquet(path)
+    return {v: f"{path}/{status}={v}" for (v,) in written.select(status).distinct().collect()}
+
+
+def deliver_split(df: DataFrame, *, status: str, name: str) -> DataFrame:
+    """Write each ``status`` of ``df`` to an output of its own, in a fresh
+    folder ``name`` of the shared scratch space, and return all outputs read
+    back."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.partitionBy(status).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
 
 
 def write_labelled(df: DataFrame, *, label: str, path: str, column: str = "label") -> None:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.parse import page_views, parse_key_lines
+from tidemark.operators.lateness import is_late, millis, with_replay_watermark
 from tidemark.operators.ranking import top_n
 from tidemark.session import ensure_utc, path_exists, scratch_path
 from tidemark.sinks.commit import deliver_groups, read_committed
@@ -212,6 +213,7 @@ def stream_keyed_tumbling_count(spark: SparkSession, folder: str) -> DataFrame:
 def split_late_stream(
     readings: DataFrame,
     *,
+    seq: str,
     ts: str,
     output: str,
     checkpoint: str,
@@ -220,27 +222,26 @@ def split_late_stream(
 ) -> StreamingQuery:
     """Route each micro-batch's rows to a 'main' or a 'late' output.
 
-    The watermark of a batch is the largest event time of all earlier
-    batches minus ``delay_ms`` (as Spark advances watermarks between
-    batches).  Each batch records its largest event time in a progress log
-    next to the output, so a restart continues from the same watermark;
-    a replayed batch overwrites its own folders."""
+    A row is late when its event time lies behind the watermark it meets: the
+    largest event time of all earlier batches and of the rows with smaller
+    ``seq`` in its own, minus ``delay_ms`` and 1 ms.  Each batch records the
+    largest event time so far next to the output, so a restart continues
+    from the same watermark; a replayed batch overwrites its own folders."""
     progress = f"{output}/_progress"
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        wm = None
-        if path_exists(spark, progress):
-            done = spark.read.schema("max_ts timestamp, batch_id long").parquet(progress)
-            wm = done.where(F.col("batch_id") < batch_id).agg(F.max("max_ts")).first()[0]
+        spark, before = batch.sparkSession, None
+        if batch_id:
+            before = spark.read.schema("max_ts timestamp").parquet(f"{progress}/batch_id={batch_id - 1}").first()[0]
         batch = batch.persist()
-        late = F.lit(False) if wm is None else F.coalesce(
-            F.col(ts) < F.lit(wm) - F.expr(f"INTERVAL {delay_ms / 1000:.3f} SECOND"), F.lit(False)
-        )
-        batch.withColumn("status", F.when(late, "late").otherwise("main")).write.mode("overwrite").partitionBy(
-            "status"
-        ).parquet(f"{output}/batch_id={batch_id}")
-        batch.agg(F.max(ts).alias("max_ts")).write.mode("overwrite").parquet(f"{progress}/batch_id={batch_id}")
+        before = F.lit(before).cast("timestamp")
+        rows = with_replay_watermark(batch, seq=seq, ts=ts, delay_ms=delay_ms, name="__watermark")
+        late = is_late(ts, "__met")
+        rows.withColumn("__met", F.greatest("__watermark", before - millis(delay_ms + 1))).withColumn(
+            "status", F.when(late, "late").otherwise("main")
+        ).drop("__watermark", "__met").write.mode("overwrite").partitionBy("status").parquet(f"{output}/batch_id={batch_id}")
+        so_far = batch.agg(F.greatest(F.max(ts), before).alias("max_ts"))
+        so_far.write.mode("overwrite").parquet(f"{progress}/batch_id={batch_id}")
         batch.unpersist()
 
     return (
@@ -256,7 +257,7 @@ def stream_split_late(spark: SparkSession, folder: str) -> DataFrame:
     output; returns both outputs with their status."""
     out = scratch_path(spark, "stream-split-late")
     readings = table_stream(spark, folder, "sensor_readings", READINGS_SCHEMA)
-    run_to_end(split_late_stream(readings, ts="ts", output=f"{out}/routed", checkpoint=f"{out}/checkpoint",
+    run_to_end(split_late_stream(readings, seq="reading_id", ts="ts", output=f"{out}/routed", checkpoint=f"{out}/checkpoint",
                                  trigger=AVAILABLE_NOW))
     return spark.read.schema(f"{READINGS_SCHEMA}, batch_id long, status string").parquet(f"{out}/routed").select(
         "reading_id", "sensor_id", "value", "ts", "status"
