@@ -5,10 +5,12 @@ import os
 import tempfile
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.tables import at, folder_with
 from tidemark.plans import delivery, ingest, lateness
+from tidemark.operators.rowfn import map_with_resource
 from tidemark.sinks.files import write_split
 from tidemark.sinks.kv import hash_upsert
 from tidemark.sources.partitioned import read_partitioned
@@ -111,3 +113,21 @@ def test_ingest_quarantine_covers_every_line(spark, sf001):
     out = ingest.behavior_csv_ingest(spark, sf001)
     lines = spark.read.parquet(f"{sf001}/behavior_lines.parquet")
     assert out.count() == lines.count() == out.select("line_id").distinct().count()
+
+
+def test_teardown_runs_after_a_failed_task(spark):
+    marks = tempfile.mkdtemp(prefix="teardown-")
+
+    def fail(batch, mark, task):
+        raise ValueError("made up for the test")
+
+    def mark(name):
+        open(os.path.join(marks, f"{name}-{uuid.uuid4().hex}"), "w").close()
+
+    rows = map_with_resource(
+        spark.range(10).repartition(1), fail, schema="id long", setup=lambda task: mark("open"), teardown=lambda _: mark("close")
+    )
+    with pytest.raises(Exception, match="made up for the test"):
+        rows.collect()
+    names = [n.split("-")[0] for n in os.listdir(marks)]
+    assert names.count("open") == names.count("close") > 0

@@ -8,6 +8,7 @@ after its last one, also when the task fails.
 from __future__ import annotations
 
 import sys
+import time
 from collections.abc import Callable, Iterator
 from typing import Any
 
@@ -47,9 +48,20 @@ def map_with_resource(
     return df.mapInPandas(run, schema=schema)
 
 
-def square_values(batch: pd.DataFrame, resource: Any, task: int) -> pd.DataFrame:
+class TaskLog:
+    """A task's entry in its executor's log: rows processed and time taken."""
+
+    def __init__(self, task: int) -> None:
+        self.task, self.rows, self.since = task, 0, time.monotonic()
+
+    def close(self) -> None:
+        print(f"task {self.task}: {self.rows} rows in {time.monotonic() - self.since:.1f} s", file=sys.stderr)
+
+
+def square_values(batch: pd.DataFrame, log: TaskLog, task: int) -> pd.DataFrame:
     """``value * value`` as a 64-bit integer (null stays null), tagged with
     the task index."""
+    log.rows += len(batch)
     value = batch["value"].astype("Int64")
     return pd.DataFrame(
         {

@@ -1,9 +1,8 @@
 """Delivery jobs: key/value upserts and labelled file output.
 
-The upsert jobs return the state the target holds after the run; the
-writers themselves (``tidemark.sinks.jdbc.jdbc_upsert`` and
-``tidemark.sinks.kv.hash_upsert``) take the database URL or client factory
-from the caller.
+The upsert jobs return the state the target holds after the run.  The hash
+is written and read back; ``tidemark.sinks.jdbc.jdbc_upsert`` writes the
+relational table and takes the database URL from the caller.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.session import scratch_path, table
 from tidemark.sinks.files import write_labelled
 from tidemark.sinks.jdbc import latest_per_key, split_by_key_length
-from tidemark.sinks.kv import latest_fields
+from tidemark.sinks.kv import FolderHashes, hash_upsert, read_hash
 
 SPEND_SCHEMA = "spend_id long, user_id string, amount long, proc_ts timestamp"
 
@@ -34,10 +33,13 @@ def kv_jdbc_quarantine(spark: SparkSession, folder: str, max_key_length: int = 1
 
 
 def kv_hash_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The hash after setting field k to the text of v for every non-null
-    update (latest by arrival wins)."""
+    """The hash, read back, after setting field k to the text of v for every
+    non-null update (latest by arrival wins)."""
     updates = table(spark, folder, "kv_updates").select("update_id", "k", "v")
-    return latest_fields(updates)
+    store = scratch_path(spark, "hashes")
+    FolderHashes(store).hset("updates", {})  # so that a hash without fields can be read
+    hash_upsert(updates, hash_name="updates", client_factory=lambda: FolderHashes(store), batch_size=100_000)
+    return read_hash(spark, store, "updates")
 
 
 def labelled_output(spark: SparkSession, folder: str, label: str = "spend") -> DataFrame:

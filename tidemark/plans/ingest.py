@@ -13,7 +13,7 @@ from tidemark.operators.distribution import (
     spread_random,
     spread_round_robin,
 )
-from tidemark.operators.rowfn import map_with_resource, square_values
+from tidemark.operators.rowfn import TaskLog, map_with_resource, square_values
 from tidemark.session import scratch_path, table
 from tidemark.sinks.files import write_with_quarantine
 
@@ -105,5 +105,9 @@ def square_readings(spark: SparkSession, folder: str) -> DataFrame:
     teardown, with the index of the task that processed it."""
     readings = table(spark, folder, "sensor_readings").select("reading_id", "value")
     return map_with_resource(
-        readings, square_values, schema="reading_id long, value int, squared long, task int"
+        readings,
+        square_values,
+        schema="reading_id long, value int, squared long, task int",
+        setup=TaskLog,
+        teardown=TaskLog.close,
     )

@@ -10,11 +10,15 @@ by a caller-supplied factory inside each task, pipelined in batches.
 from __future__ import annotations
 
 import sys
+import uuid
 from collections.abc import Callable
 from typing import Any
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Functions of this module run inside Python workers; ship them by value so
@@ -22,6 +26,26 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+class FolderHashes:
+    """A client that keeps hashes as Parquet files in a shared folder, for
+    jobs without a key-value server.  The folder is a path or URI that Arrow
+    can open from every executor.  Each call adds a file; fields written again
+    by a retried task hold the same values."""
+
+    def __init__(self, folder: str) -> None:
+        self.files, self.folder = FileSystem.from_uri(folder)
+
+    def hset(self, name: str, mapping: dict[str, str]) -> None:
+        self.files.create_dir(f"{self.folder}/{name}")
+        fields = pa.table({"field": pa.array(mapping, pa.string()), "value": pa.array(mapping.values(), pa.string())})
+        pq.write_table(fields, f"{self.folder}/{name}/{uuid.uuid4().hex}.parquet", filesystem=self.files)
+
+
+def read_hash(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """``field`` and ``value`` of a hash kept by ``FolderHashes``."""
+    return spark.read.schema("field string, value string").parquet(f"{folder}/{name}").distinct()
+
+
 def latest_fields(updates: DataFrame, *, key: str = "k", value: str = "v", seq: str = "update_id") -> DataFrame:
     """``field``/``value`` text pairs: per key, the decimal text of the
     non-null value with the largest ``seq``."""
