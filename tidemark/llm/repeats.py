@@ -13,8 +13,7 @@ compared by prefix polynomial hashes, and only where copies are possible:
 3. Where runs of one name differ, at the edges of copied passages, the strings
    of one copy of each run are hashed and counted one by one.
 
-All groups are counted with partial sums before the shuffle, so a passage that
-a third of all documents share gathers nowhere.
+All groups are counted with partial sums before the shuffle.
 """
 
 from __future__ import annotations
@@ -33,8 +32,11 @@ PART = 256
 PIECE = 1 << 16  # starts handled at once, whatever the text's length
 
 BASE = 0x9E3779B97F4A7C15
-RUNS = ArrayType(StructType().add("name", "long").add("whole", "long").add("start", "integer").add("n", "integer"))
-STRINGS = ArrayType(StructType().add("code", "long").add("start", "integer"))
+# A span is a first start and a number of starts in one number, which packs
+# better in the shuffles; a run has at most LENGTH - PART + 1 starts.
+SPAN_BITS = 8
+RUNS = ArrayType(StructType().add("name", "long").add("whole", "long").add("span", "long"))
+STRINGS = ArrayType(StructType().add("code", "long").add("span", "long"))
 _tables: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []  # made once in each process
 
 CUT = StructType().add("kept", "binary").add("n_removed", "long").add("n_spans", "long")
@@ -111,6 +113,16 @@ def text_strings(raw: bytes, starts: np.ndarray) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
+def _span(start: np.ndarray, n: np.ndarray | int) -> pa.Array:
+    return pa.array(start.astype(np.int64) << SPAN_BITS | n)
+
+
+def _unpacked(spans: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+    """First starts and numbers of starts of a list of spans; none for null."""
+    packed = np.array(spans.as_py() or [], np.int64)
+    return packed >> SPAN_BITS, packed & ((1 << SPAN_BITS) - 1)
+
+
 def _lists(sizes: list[int], columns: dict[str, pa.Array]) -> pa.Array:
     ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
     return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(list(columns.values()), list(columns)))
@@ -121,32 +133,33 @@ def _runs(texts: pa.Array) -> pa.Array:
     rows = [text_runs(t.as_py().encode("utf-8")) for t in texts]
     name, whole, start, n = (np.concatenate([r[i] for r in rows]) if rows else np.zeros(0, np.uint64) for i in range(4))
     columns = {"name": pa.array(name.view(np.int64)), "whole": pa.array(whole.view(np.int64))}
-    columns |= {"start": pa.array(start.astype(np.int32)), "n": pa.array(n.astype(np.int32))}
+    columns["span"] = _span(start, n.astype(np.int64))
     return _lists([len(r[0]) for r in rows], columns)
 
 
-def _starts(runs: list[dict]) -> np.ndarray:
-    return np.unique(np.concatenate([np.arange(r["start"], r["start"] + r["n"]) for r in runs]))
+def _starts(spans: pa.Scalar) -> np.ndarray:
+    """All starts of the spans, sorted, each once."""
+    return np.unique(np.concatenate([np.arange(a, a + n) for a, n in zip(*_unpacked(spans))]))
 
 
 @F.arrow_udf(STRINGS)
-def _strings(texts: pa.Array, runs: pa.Array) -> pa.Array:
-    starts = [_starts(r) for r in runs.to_pylist()]
+def _strings(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    starts = [_starts(s) for s in spans]
     codes = [text_strings(t.as_py().encode("utf-8"), s) for t, s in zip(texts, starts)]
     code = np.concatenate(codes) if codes else np.zeros(0, np.uint64)
     start = np.concatenate(starts) if starts else np.zeros(0)
-    return _lists([len(s) for s in starts], {"code": pa.array(code.view(np.int64)), "start": pa.array(start.astype(np.int32))})
+    return _lists([len(s) for s in starts], {"code": pa.array(code.view(np.int64)), "span": _span(start, 1)})
 
 
 @F.arrow_udf(CUT)
-def _cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
+def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     rows = []
-    for text, repeated in zip(texts, runs.to_pylist()):
+    for text, repeated in zip(texts, spans):
         data = np.frombuffer(text.as_py().encode("utf-8"), np.uint8)
         change = np.zeros(len(data) + 1, np.int64)
-        for run in repeated or ():
-            change[run["start"]] += 1
-            change[run["start"] + run["n"] - 1 + LENGTH] -= 1
+        start, n = _unpacked(repeated)
+        np.add.at(change, start, 1)
+        np.subtract.at(change, start + n - 1 + LENGTH, 1)
         gone = np.cumsum(change)[:-1] > 0
         begins = gone & ~np.concatenate([[False], gone[:-1]])
         rows.append((data[~gone].tobytes(), int(gone.sum()), int(begins.sum())))
@@ -169,19 +182,19 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     runs = texts.select("row", F.explode(_runs("text")).alias("run")).select("row", "run.*")
     names = runs.groupBy("name").agg(F.count("*").alias("rows")).filter(F.col("rows") > 1).select("name")
     shared = materialize(runs.join(names, "name", "left_semi"))
-    first = F.min(F.struct("row", "start"))
-    wholes = materialize(shared.groupBy("name", "whole", "n").agg(F.count("*").alias("times"), first.alias("first")))
-    twice = wholes.filter("times > 1").select("whole", "n")
-    repeated = shared.join(twice, ["whole", "n"], "left_semi").select("row", F.struct("start", "n").alias("run"))
+    # Any copy will do, as long as its row and span belong together.
+    copy = [F.first("row").alias("row"), F.first("span").alias("span")]
+    wholes = materialize(shared.groupBy("name", "whole").agg(F.count("*").alias("times"), *copy))
+    twice = wholes.filter("times > 1").select("name", "whole")
+    repeated = shared.join(twice, ["name", "whole"], "left_semi").select("row", "span")
     # Different runs of one name may share strings; one copy of each shows it.
     mixed = wholes.groupBy("name").agg(F.count("*").alias("runs")).filter("runs > 1").select("name")
-    edges = wholes.join(mixed, "name", "left_semi").select("first.row", F.struct("first.start", "n").alias("run"))
-    edges = edges.groupBy("row").agg(F.collect_list("run").alias("runs"))
-    strings = texts.join(edges, "row").select("row", F.explode(_strings("text", "runs")).alias("s")).select("row", "s.*")
+    edges = wholes.join(mixed, "name", "left_semi").groupBy("row").agg(F.collect_list("span").alias("spans"))
+    strings = texts.join(edges, "row").select("row", F.explode(_strings("text", "spans")).alias("s")).select("row", "s.*")
     often = strings.groupBy("code").agg(F.count("*").alias("times")).filter("times > 1").select("code")
-    single = strings.join(often, "code", "left_semi").select("row", F.struct("start", F.lit(1).alias("n")).alias("run"))
-    gone = repeated.union(single).groupBy("row").agg(F.collect_set("run").alias("runs"))
-    cut = texts.join(gone, "row", "left").select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), _cut("text", "runs").alias("cut"))
+    single = strings.join(often, "code", "left_semi").select("row", "span")
+    gone = repeated.union(single).groupBy("row").agg(F.collect_set("span").alias("spans"))
+    cut = texts.join(gone, "row", "left").select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), _cut("text", "spans").alias("cut"))
     return cut.select("doc_id", "n_bytes", "cut.*")
 
 
