@@ -1,6 +1,7 @@
 """Streaming jobs: several micro-batches, stops and restarts."""
 
 import datetime
+import random
 import tempfile
 
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from tidemark.sources.kafka import parse_messages
 from tidemark.sources.text import read_text_folder, stream_text_folder, write_text_folder
 from tidemark.streaming.jobs import (
     AVAILABLE_NOW,
+    ORDERS_SCHEMA,
+    PAYMENTS_SCHEMA,
     READINGS_SCHEMA,
     VISITS_SCHEMA,
     dedupe_stream,
@@ -22,6 +25,7 @@ from tidemark.streaming.jobs import (
     stream_split_late,
     user_url_counts_stream,
 )
+from tidemark.streaming.stateful import pay_timeouts, reconcile_stream
 
 
 def write_parts(df, order, folder, parts):
@@ -134,12 +138,58 @@ def test_stream_and_batch_agree(spark, sf001):
     batch = {(r.window_start, r.rank): (r.item_id, r.views) for r in traffic.hot_items(spark, sf001).collect()}
     assert len(stream) > 0.9 * len(batch)
     assert sum(batch.get(k) == v for k, v in stream.items()) >= 0.9 * len(stream)
-    paid = {r.create_id: r.status for r in jobs.stream_order_pay_timeout(spark, sf001).collect()}
-    batch_paid = {r.create_id: r.status for r in sequences.order_pay_timeout(spark, sf001).collect()}
-    assert sum(paid[k] == batch_paid.get(k) for k in paid) >= 0.95 * len(paid)
-    rec = {(r.side, r.id): r.status for r in jobs.stream_reconcile(spark, sf001).collect()}
-    batch_rec = {(r.side, r.id): r.status for r in correlation.order_payment_reconcile(spark, sf001).collect()}
-    assert sum(rec[k] == batch_rec.get(k) for k in rec) >= 0.95 * len(rec)
+
+
+def test_order_streams_report_closed_deadlines_as_the_batch_jobs_do(spark, sf001):
+    from tidemark.streaming import jobs
+
+    for stream, batch in [
+        (jobs.stream_order_pay_timeout, sequences.order_pay_timeout),
+        (jobs.stream_reconcile, correlation.order_payment_reconcile),
+    ]:
+        got, want = stream(spark, sf001), batch(spark, sf001)
+        rows, expected = set(got.collect()), set(want.select(got.columns).collect())
+        assert rows <= expected and len(rows) >= 0.9 * len(expected)
+
+
+def test_order_streams_equal_batch_jobs_when_rows_arrive_out_of_order(spark):
+    """Made-up orders and payments, dealt over four micro-batches so that most
+    orders meet their payments in the wrong order; all stay within the delay."""
+    base = tempfile.mkdtemp(prefix="orders-")
+    start = datetime.datetime(2026, 3, 2, 12, tzinfo=datetime.timezone.utc)
+    big = 2**53 + 1  # the first whole number that a float cannot hold
+
+    def at(seconds):
+        return start + datetime.timedelta(seconds=seconds)
+
+    rng = random.Random(5)
+    events = [(big + 2 * i, f"o{i % 40}", rng.choice(["create", "create", "pay", "other"]), at(rng.randrange(90))) for i in range(400)]
+    payments = [(big + 2 * i, f"o{i % 40}", "card", 1, at(rng.randrange(90))) for i in range(200)]
+    # One row far ahead moves the watermark past every deadline.
+    events.append((1, "last", "create", at(10_000)))
+    payments.append((2, "last", "card", 1, at(10_000)))
+    for name, rows, schema in [("order_log", events, ORDERS_SCHEMA), ("payment_log", payments, PAYMENTS_SCHEMA)]:
+        spark.createDataFrame(rows, schema).write.parquet(f"{base}/{name}.parquet")
+        for part in range(4):
+            some = rows[part:-1:4] + (rows[-1:] if part == 3 else [])
+            spark.createDataFrame(some, schema).coalesce(1).write.mode("append").parquet(f"{base}/{name}-parts")
+
+    def streamed(results, name):
+        run_to_end(ingest_files(results, output=f"{base}/{name}", checkpoint=f"{base}/{name}-ck", trigger=AVAILABLE_NOW))
+        return spark.read.parquet(f"{base}/{name}")
+
+    def parts(name, schema):
+        return stream_source(spark, f"{base}/{name}-parts", schema, max_files_per_trigger=1)
+
+    def rows_of(df, columns):
+        return sorted(map(str, df.where("order_id != 'last'").select(columns).collect()))
+
+    paid = streamed(pay_timeouts(parts("order_log", ORDERS_SCHEMA), delay="2 minutes"), "paid")
+    want = rows_of(sequences.order_pay_timeout(spark, base), paid.columns)
+    assert rows_of(paid, paid.columns) == want and any("paid" in r for r in want) and any("'timeout'" in r for r in want)
+    both = reconcile_stream(parts("order_log", ORDERS_SCHEMA), parts("payment_log", PAYMENTS_SCHEMA), delay="2 minutes")
+    matched = streamed(both, "matched")
+    assert rows_of(matched, matched.columns) == rows_of(correlation.order_payment_reconcile(spark, base), matched.columns)
 
 
 def test_stream_interval_join_equals_batch_without_late_rows(spark, sf001):

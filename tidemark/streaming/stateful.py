@@ -1,10 +1,10 @@
 """Keyed stateful stream operators built on ``applyInPandasWithState``.
 
-The payment-timeout and reconciliation operators keep at most one pending
-row per key in Spark's state store and register an event-time timeout at
-that row's deadline, so state stays bounded by the keys with an open
-deadline; within a micro-batch a key's rows are sorted by (time,
-tie-breakers) before they are applied, the same order the batch jobs use.
+The payment-timeout and reconciliation operators hold each key's rows until
+the watermark passes them and then apply them in the order of their event
+times, as the batch jobs do, so rows may arrive in any order within the
+allowed delay.  State holds those rows and at most one row that waits for a
+partner; an event-time timeout wakes the key when the next of them is due.
 The follow-up operator keeps a user's pending due times and wakes the user
 with a processing-time timeout.
 """
@@ -12,7 +12,7 @@ with a processing-time timeout.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -27,13 +27,74 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PAY_OUTPUT = (
     "order_id string, create_id long, create_us long, status string, pay_id long, pay_us long, timeout_us long"
 )
-RECONCILE_OUTPUT = "side string, id long, order_id string, status string, partner_id long, first string"
+RECONCILE_OUTPUT = "order_id string, side string, id long, status string, partner_id long, first string"
 
 
 def _timestamp(col: str) -> F.Column:
     return F.timestamp_micros(F.col(col))
 
 
+# Rows held back, column by column, then the row that waits for a partner.
+HELD_STATE = (
+    "times array<long>, ranks array<long>, ids array<long>, kinds array<string>, "
+    "waiting_us long, waiting_id long, waiting_kind string"
+)
+
+
+def _in_time_order(
+    rows: DataFrame, *, bound_us: int, settle: Callable, expire: Callable, output: str
+) -> DataFrame:
+    """Apply ``settle`` to each order's rows by (``ts_us``, ``rank``, ``id``)
+    once the watermark has passed them.
+
+    ``settle(waiting, row)`` takes the waiting row, if any, and the next one,
+    both (time, id, kind), and returns the row that waits from then on and
+    the output rows without their order id.  A row that still waits when the
+    watermark reaches ``bound_us`` after it goes to ``expire``.  Rows without
+    an event time have no place in the order and are left out."""
+    columns = [field.split()[0] for field in output.split(", ")]
+    whole = {field.split()[0]: "Int64" for field in output.split(", ") if field.endswith(" long")}
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        held, waiting = [], None
+        if state.exists:
+            *lists, at, waiting_id, kind = state.get
+            held = list(zip(*lists))
+            waiting = None if at is None else (at, waiting_id, kind)
+        if not state.hasTimedOut:
+            for batch in batches:
+                held.extend(zip(*(batch[c].tolist() for c in ("ts_us", "rank", "id", "kind"))))
+        held.sort(key=lambda row: row[:3])
+        passed_us = max(0, state.getCurrentWatermarkMs()) * 1000
+        due = sum(row[0] <= passed_us for row in held)
+        out = []
+        for at, _, row_id, kind in held[:due]:
+            waiting, settled = settle(waiting, (at, row_id, kind))
+            out.extend(settled)
+        held = held[due:]
+        if waiting and waiting[0] + bound_us <= passed_us:
+            out.extend(expire(waiting))
+            waiting = None
+        if held or waiting:
+            state.update((*([row[i] for row in held] for i in range(4)), *(waiting or (None, None, None))))
+            wake_us = min([row[0] for row in held[:1]] + ([waiting[0] + bound_us] if waiting else []))
+            # A timeout fires once the watermark is past it.
+            state.setTimeoutTimestamp(-(-wake_us // 1000) - 1)
+        else:
+            state.remove()
+        if out:
+            # As objects first: pandas would turn a column of numbers and nulls into floats.
+            yield pd.DataFrame([(key[0], *row) for row in out], columns=columns, dtype=object).astype(whole)
+
+    return rows.where("ts_us is not null").groupBy("order_id").applyInPandasWithState(
+        step,
+        outputStructType=output,
+        stateStructType=HELD_STATE,
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.EventTimeTimeout,
+    )
+
+
 def pay_timeouts(events: DataFrame, *, within_s: int = 5, delay: str = "5 seconds") -> DataFrame:
     """Streaming form of the order payment timeout: a creation directly
     followed by 'pay' within the bound is 'paid'; a creation whose deadline
@@ -41,52 +102,23 @@ def pay_timeouts(events: DataFrame, *, within_s: int = 5, delay: str = "5 second
     silently."""
     bound_us = within_s * 1_000_000
     rows = events.withWatermark("ts", delay).select(
-        "order_id", "event_id", "event_type", F.unix_micros("ts").alias("ts_us"), "ts"
+        "order_id", F.unix_micros("ts").alias("ts_us"), F.lit(0).alias("rank"), F.col("event_id").alias("id"),
+        F.col("event_type").alias("kind"), "ts",
     )
 
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        order_id = key[0]
-        out: list[tuple] = []
-        pending = state.get if state.exists else None
-        if state.hasTimedOut:
-            if pending is not None:
-                out.append((order_id, pending[0], pending[1], "timeout", None, None, pending[1] + bound_us))
-            state.remove()
-            pending = None
-        else:
-            frame = pd.concat(list(batches), ignore_index=True)
-            frame = frame.sort_values(["ts_us", "event_id"], kind="mergesort")
-            for event_id, event_type, ts_us in zip(frame["event_id"], frame["event_type"], frame["ts_us"]):
-                if pending is not None:
-                    if ts_us - pending[1] < bound_us:
-                        if event_type == "pay":
-                            out.append((order_id, pending[0], pending[1], "paid", int(event_id), int(ts_us), None))
-                    else:
-                        out.append((order_id, pending[0], pending[1], "timeout", None, None, pending[1] + bound_us))
-                    pending = None
-                if event_type == "create":
-                    pending = (int(event_id), int(ts_us))
-            if pending is None:
-                state.remove()
-            else:
-                deadline_ms = (pending[1] + bound_us) // 1000
-                watermark = state.getCurrentWatermarkMs()
-                if watermark is not None and watermark > 0 and deadline_ms <= watermark:
-                    out.append((order_id, pending[0], pending[1], "timeout", None, None, pending[1] + bound_us))
-                    state.remove()
-                else:
-                    state.update(pending)
-                    state.setTimeoutTimestamp(deadline_ms)
-        if out:
-            yield pd.DataFrame(out, columns=["order_id", "create_id", "create_us", "status", "pay_id", "pay_us", "timeout_us"])
+    def expire(create: tuple) -> list[tuple]:
+        return [(create[1], create[0], "timeout", None, None, create[0] + bound_us)]
 
-    results = rows.groupBy("order_id").applyInPandasWithState(
-        step,
-        outputStructType=PAY_OUTPUT,
-        stateStructType="create_id long, create_us long",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
+    def settle(create: tuple | None, row: tuple) -> tuple[tuple | None, list[tuple]]:
+        at, event_id, kind = row
+        out = []
+        if create and at - create[0] >= bound_us:
+            out = expire(create)
+        elif create and kind == "pay":
+            out = [(create[1], create[0], "paid", event_id, at, None)]
+        return row if kind == "create" else None, out
+
+    results = _in_time_order(rows, bound_us=bound_us, settle=settle, expire=expire, output=PAY_OUTPUT)
     return results.select(
         "order_id",
         "create_id",
@@ -101,66 +133,37 @@ def pay_timeouts(events: DataFrame, *, within_s: int = 5, delay: str = "5 second
 def reconcile_stream(orders: DataFrame, payments: DataFrame, *, timeout_s: int = 5, delay: str = "5 seconds") -> DataFrame:
     """Streaming reconciliation of order creations and payments by order id.
 
-    Matches are emitted as they form; a waiting row is reported
+    Both rows of a match are reported together; a waiting row is reported
     'superseded' or 'unmatched' when a row of the same order replaces it,
     or 'unmatched' once the watermark passes its deadline."""
     bound_us = timeout_s * 1_000_000
     o = (
         orders.where(F.col("event_type") == "create")
         .withWatermark("ts", delay)
-        .select(F.lit("order").alias("side"), F.lit(0).alias("rank"), F.col("event_id").alias("id"), "order_id", "ts")
+        .select(F.lit("order").alias("kind"), F.lit(0).alias("rank"), F.col("event_id").alias("id"), "order_id", "ts")
     )
     p = payments.withWatermark("ts", delay).select(
-        F.lit("payment").alias("side"), F.lit(1).alias("rank"), F.col("payment_id").alias("id"), "order_id", "ts"
+        F.lit("payment").alias("kind"), F.lit(1).alias("rank"), F.col("payment_id").alias("id"), "order_id", "ts"
     )
     rows = o.unionByName(p).withColumn("ts_us", F.unix_micros("ts"))
 
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        order_id = key[0]
-        out: list[tuple] = []
-        waiting = state.get if state.exists else None
-        if state.hasTimedOut:
-            if waiting is not None:
-                out.append((waiting[0], waiting[1], order_id, "unmatched", None, None))
-            state.remove()
-            waiting = None
-        else:
-            frame = pd.concat(list(batches), ignore_index=True)
-            frame = frame.sort_values(["ts_us", "rank", "id"], kind="mergesort")
-            for side, rid, ts_us in zip(frame["side"], frame["id"], frame["ts_us"]):
-                rid, ts_us = int(rid), int(ts_us)
-                if waiting is not None:
-                    w_side, w_id, w_ts = waiting
-                    within = ts_us - w_ts <= bound_us
-                    if w_side != side and within:
-                        out.append((w_side, w_id, order_id, "matched", rid, w_side))
-                        out.append((side, rid, order_id, "matched", w_id, w_side))
-                        waiting = None
-                        continue
-                    status = "superseded" if (w_side == side and within) else "unmatched"
-                    out.append((w_side, w_id, order_id, status, None, None))
-                waiting = (side, rid, ts_us)
-            if waiting is None:
-                state.remove()
-            else:
-                state.update(waiting)
-                deadline_ms = (waiting[2] + bound_us) // 1000
-                watermark = state.getCurrentWatermarkMs()
-                if watermark is not None and watermark > 0 and deadline_ms <= watermark:
-                    out.append((waiting[0], waiting[1], order_id, "unmatched", None, None))
-                    state.remove()
-                else:
-                    state.setTimeoutTimestamp(deadline_ms)
-        if out:
-            yield pd.DataFrame(out, columns=["side", "id", "order_id", "status", "partner_id", "first"])
+    def expire(first: tuple) -> list[tuple]:
+        return [(first[2], first[1], "unmatched", None, None)]
 
-    return rows.groupBy("order_id").applyInPandasWithState(
-        step,
-        outputStructType=RECONCILE_OUTPUT,
-        stateStructType="side string, id long, ts_us long",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
+    def settle(first: tuple | None, row: tuple) -> tuple[tuple | None, list[tuple]]:
+        if not first:
+            return row, []
+        if row[0] - first[0] > bound_us:
+            return row, expire(first)
+        if row[2] == first[2]:
+            return row, [(first[2], first[1], "superseded", None, None)]
+        return None, [
+            (first[2], first[1], "matched", row[1], first[2]),
+            (row[2], row[1], "matched", first[1], first[2]),
+        ]
+
+    results = _in_time_order(rows, bound_us=bound_us, settle=settle, expire=expire, output=RECONCILE_OUTPUT)
+    return results.select("side", "id", "order_id", "status", "partner_id", "first")
 
 
 FOLLOWUP_OUTPUT = "user_id string, kind string, at_ms long, visit_id long"
@@ -195,7 +198,8 @@ def followups_stream(visits: DataFrame, *, delay_s: int = 10) -> DataFrame:
         else:
             state.remove()
         if out:
-            yield pd.DataFrame(out, columns=["user_id", "kind", "at_ms", "visit_id"])
+            frame = pd.DataFrame(out, columns=["user_id", "kind", "at_ms", "visit_id"], dtype=object)
+            yield frame.astype({"at_ms": "Int64", "visit_id": "Int64"})
 
     results = rows.groupBy("user_id").applyInPandasWithState(
         step,
