@@ -201,7 +201,7 @@ def test_stream_interval_join_equals_batch_without_late_rows(spark, sf001):
     assert len(stream) >= 0.95 * len(batch)
 
 
-def test_live_processing_time_windows_count_every_visit(spark, sf001):
+def test_live_processing_time_windows_count_every_visit_once(spark, sf001):
     from tidemark.streaming.jobs import live_user_views
 
     base = tempfile.mkdtemp(prefix="live-")
@@ -215,7 +215,8 @@ def test_live_processing_time_windows_count_every_visit(spark, sf001):
     run_to_end(query)
     out = spark.read.parquet(f"{base}/out")
     latest = out.groupBy("user_id", "window_start").agg(F.max_by("views", "batch_id").alias("views"))
-    assert latest.agg(F.sum("views")).first()[0] == spark.read.parquet(f"{sf001}/url_visits.parquet").count()
+    delivered = spark.read.parquet(f"{sf001}/url_visits.parquet").select("visit_id")
+    assert latest.agg(F.sum("views")).first()[0] == delivered.distinct().count() < delivered.count()
 
 
 def test_rule_filter_stream_matches_batch_when_rules_are_known(spark, sf001):

@@ -406,10 +406,11 @@ def stream_order_view_interval_join(spark: SparkSession, folder: str) -> DataFra
 
 def live_user_views(visits: DataFrame, size: str = "5 seconds") -> DataFrame:
     """Visits per user in processing-time windows for live runs: each
-    micro-batch stamps its rows with the current time on arrival."""
+    micro-batch stamps its rows with the current time on arrival.  A visit
+    delivered again is not counted again."""
     from tidemark.operators.udf import stamp_processing_time
 
-    stamped = stamp_processing_time(visits.drop("proc_ts"), name="proc_ts")
+    stamped = stamp_processing_time(dedupe_stream(visits, key="visit_id").drop("proc_ts"), name="proc_ts")
     return stamped.groupBy("user_id", F.window("proc_ts", size).alias("w")).agg(F.count(F.lit(1)).alias("views")).select(
         "user_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "views"
     )
