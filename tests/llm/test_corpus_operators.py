@@ -120,6 +120,23 @@ def test_secrets_without_forest_are_assigned_values(spark):
     assert rows[1].found == []
 
 
+@pytest.fixture(scope="module")
+def secret_forest(docs):
+    return secrets.fit_findings(docs, [])
+
+
+def found_secrets(spark, forest, text):
+    frame = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    return [text[s.start : s.end] for s in secrets.add_secrets(frame, forest, [], "found").first().found]
+
+
+def test_forest_finds_unnamed_keys_and_leaves_hashes(spark, secret_forest):
+    # made-up keys and hashes
+    key, token, digest = "q7RzX2mVb9LkT4wYc8NdJ3sPf6HgA1uE", "5be1c07d92fa4386e0b7d14c98a3f26510e7bd4a", "0d9a3c71e5b84f26a7c0e19d53b8f4621ce7a05d"
+    text = f'we used {key} here; see {digest} and /usr/share/fonts/truetype2 too, token = "{token}", file hash token = "{digest}"'
+    assert found_secrets(spark, secret_forest, text) == [key, token]
+
+
 def test_targets_are_capped_and_shared():
     sources = mixing.share_targets([("b", 1000), (None, 10), ("a", 100), ("c", 0)])
     assert [s.name for s in sources] == ["a", "b", "c", None]

@@ -4,9 +4,12 @@ A generator with high recall proposes every token of 16 or more characters
 that mixes letters and digits.  A random forest then removes false positives,
 judging by the token's length, its changes between kinds of characters, how
 much of it common words cover, whether it belongs to a path, and the words
-around it.  The forest is trained on labelled findings; without any, findings
-are labelled by how they are written: a value assigned to a name such as
-``password`` is a secret, anything else is not.
+around it.  The forest is trained on labelled findings; without any, it learns
+from made-up secrets and look-alikes planted in texts of the corpus.
+
+A random string is a secret wherever it stands.  Hexadecimal digits may as well
+be a file's hash: they are a secret after a name such as ``token``, unless a
+word such as ``checksum`` stands there too.
 
 Everything is column expressions, so each text is read once, in place, with
 no shuffle.
@@ -19,16 +22,41 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.corpus import bounded_sample, documents, free_name, whole_text
 from tidemark.llm.matches import found_matches
+from tidemark.llm.planting import planted
 from tidemark.llm.trees import Score, fit_forest
 
 TOKEN = r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{16,}+"
 NAMES = r"(?i)(?:pass(?:word|wd|phrase)?|pwd|secret|token|api.?key|access.?key|private.?key|credentials?|auth)"
 ASSIGNED = NAMES + r"[\"']?\s{0,3}[=:]\s{0,3}[\"']?$"
 NAMED_NEAR = NAMES + r"[^A-Za-z0-9]{0,6}$"
+DIGEST = r"(?i)(?:\bsha-?\d|\bmd5|checksum|digest|\bhash|commit|revision|etag|integrity|fingerprint)"
 
-FEATURES = ["length", "digits", "capitals", "changes", "covered", "path", "named", "quoted"]
+FEATURES = ["length", "digits", "capitals", "changes", "distinct", "hex", "covered", "path", "named", "digest", "quoted"]
 FINDING = f"struct<start:int,end:int,assigned:int,{','.join(f'{f}:double' for f in FEATURES)}>"
 
+CHOICES = {
+    "name": ["password", "passwd", "pwd", "secret", "client_secret", "token", "access_token", "api_key", "API_KEY", "apikey", "auth"],
+    "digest": ["sha1", "sha256", "SHA-256", "md5", "checksum", "digest", "file hash", "commit", "revision", "etag"],
+}
+NAMED = ['{name} = "<<%s>>"', "{name}: <<%s>>", "{name}='<<%s>>'", '{"{name}": "<<%s>>"}', "https://{word}.example.org/?{name}=<<%s>>"]
+BARE = ["<<%s>>", '"<<%s>>",', "- <<%s>>\n", "{word}: <<%s>>", "https://{word}.example.org/{word}/<<%s>>", "https://{word}.example.org/?{word}=<<%s>>"]
+DIGESTS = ["{digest}: <<%s>>", '{digest} = "<<%s>>"', '{digest} {name} = "<<%s>>"', "{digest} {name}: <<%s>>"]
+
+RANDOM = ["{any:20}", "{any:32}", "{any:40}", "{any:64}", "AKIA{upper:16}", "ghp_{any:36}", "sk_live_{any:24}", "xoxb-{digit:11}-{any:24}"]
+HEX = ["{hex:32}", "{hex:40}", "{hex:64}", "{hex:8}-{hex:4}-{hex:4}-{hex:4}-{hex:12}"]
+PATHS = ["/{word}/{word}/{word}/{word}{digit:2}", "{word}/{word}{digit:1}/{word}/{word}_{word}", "/{word}/{word}-{digit:1}/{word}/{word}"]
+IDS = ["{word}-{word}-{word}-{digit:6}", "{word}_{word}_{word}{digit:4}", "{capital:3}-{digit:4}-{digit:10}", "{digit:8}T{digit:6}Z-{digit:4}"]
+
+
+def _forms(contexts: list[str], values: list[str]) -> list[str]:
+    return [c.replace("%s", v) for c in contexts for v in values]
+
+
+PLANTED = {
+    1: _forms(NAMED + BARE, RANDOM) + _forms(NAMED, HEX),
+    0: _forms(BARE + DIGESTS, HEX) + _forms(NAMED + BARE, PATHS) + _forms(BARE, IDS),
+}
+
 
 def common_words(docs: DataFrame, words: int = 100, sample_rows: int = 2000) -> list[str]:
     """The most frequent words of four or more letters in a bounded sample of
@@ -44,6 +72,7 @@ def _finding(words: list[str]):
     def build(match: Column, before: Column, after: Column, start: Column, end: Column) -> Column:
         length = F.length(match)
         near = F.right(before, F.lit(24))
+        digest = F.right(before, F.lit(48)).rlike(DIGEST + r"[^\n]{0,24}$")
 
         def count(kind: str) -> Column:
             return length - F.length(F.regexp_replace(match, kind, ""))
@@ -54,9 +83,12 @@ def _finding(words: list[str]):
             "digits": count("[0-9]") / length,
             "capitals": count("[A-Z]") / length,
             "changes": (F.length(F.regexp_replace(match, borders, " ")) - length) / length,
+            "distinct": F.size(F.array_distinct(F.split(match, ""))),
+            "hex": match.rlike("^(?:[0-9a-f-]+|[0-9A-F-]+)$").cast("int"),
             "covered": (length - F.length(F.regexp_replace(F.lower(match), covering, ""))) / length,
             "path": (F.contains(match, F.lit("/")) | before.rlike(r"[./\\]$")).cast("int"),
-            "named": near.rlike(NAMED_NEAR).cast("int") + near.rlike(ASSIGNED).cast("int"),
+            "named": F.when(digest, 0).otherwise(near.rlike(NAMED_NEAR).cast("int") + near.rlike(ASSIGNED).cast("int")),
+            "digest": digest.cast("int"),
             "quoted": (near.rlike("[\"'=]$") | after.rlike("^[\"']")).cast("int"),
         }
         assigned = near.rlike(ASSIGNED).cast("int").alias("assigned")
@@ -72,16 +104,24 @@ def _findings(text: Column, words: list[str]) -> Column:
     return found_matches(text, text.rlike(TOKEN), TOKEN, FINDING, mixed, _finding(words))
 
 
-def fit_findings(docs: DataFrame, words: list[str], sample_rows: int = 20000, labels: DataFrame | None = None) -> Score | None:
-    """Fit the forest on the findings in at most ``sample_rows`` texts.
-
-    ``labels`` (``doc_id``, ``start``, ``secret`` 0 or 1) names reviewed
-    findings.  None is returned where the findings are all of one kind."""
+def planted_findings(docs: DataFrame, words: list[str], sample_rows: int = 300) -> DataFrame:
+    """The features of made-up secrets (``secret`` 1) and look-alikes (0),
+    each planted in at most ``sample_rows`` texts."""
     sample = bounded_sample(docs.select("doc_id", "text"), "doc_id", sample_rows)
-    rows = sample.select("doc_id", F.explode(_findings(whole_text(), words)).alias("f")).select("doc_id", "f.*")
+    rows = planted(sample, PLANTED, CHOICES).withColumn("f", F.explode(_findings(F.col("text"), words)))
+    meets = (F.col("f.start") < F.col("planted_end")) & (F.col("planted_start") < F.col("f.end"))
+    return rows.filter(meets).select("doc_id", F.col("label").alias("secret"), "f.*")
+
+
+def fit_findings(docs: DataFrame, words: list[str], sample_rows: int = 20000, labels: DataFrame | None = None) -> Score | None:
+    """Fit the forest on ``labels`` (``doc_id``, ``start``, ``secret`` 0 or 1),
+    reviewed findings in at most ``sample_rows`` texts, or else on planted
+    ones.  None is returned where the findings are all of one kind."""
     if labels is None:
-        rows = rows.withColumn("secret", F.col("assigned"))
+        rows = planted_findings(docs, words)
     else:
+        sample = bounded_sample(docs.select("doc_id", "text"), "doc_id", sample_rows)
+        rows = sample.select("doc_id", F.explode(_findings(whole_text(), words)).alias("f")).select("doc_id", "f.*")
         rows = rows.join(labels.select("doc_id", "start", "secret"), ["doc_id", "start"])
     rows = rows.withColumn("secret", F.col("secret").cast("double")).persist()
     try:
