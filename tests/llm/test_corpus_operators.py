@@ -137,6 +137,13 @@ def test_forest_finds_unnamed_keys_and_leaves_hashes(spark, secret_forest):
     assert found_secrets(spark, secret_forest, text) == [key, token]
 
 
+def test_assigned_values_of_any_form_are_judged(spark, secret_forest):
+    # made-up passwords
+    text = """password = "Tr0ub4dor&3" passphrase: 'wobbly otter paints fences' https://a.example/?pwd=k!7&z&page=2
+    password = os.environ["PASSWORD"], token: None"""
+    assert found_secrets(spark, secret_forest, text) == ["Tr0ub4dor&3", "wobbly otter paints fences", "k!7&z"]
+
+
 def test_targets_are_capped_and_shared():
     sources = mixing.share_targets([("b", 1000), (None, 10), ("a", 100), ("c", 0)])
     assert [s.name for s in sources] == ["a", "b", "c", None]

@@ -1,8 +1,9 @@
 """Secret scan: credentials left in texts.
 
-A generator with high recall proposes every token of 16 or more characters
-that mixes letters and digits.  A random forest then removes false positives,
-judging by the token's length, its changes between kinds of characters, how
+Two generators with high recall propose every token of 16 or more characters
+that mixes letters and digits, and every value assigned to a name such as
+``password``, whatever its length and characters.  A random forest then removes
+false positives, judging by the value's length, its changes between kinds of characters, how
 much of it common words cover, whether it belongs to a path, and the words
 around it.  The forest is trained on labelled findings; without any, it learns
 from made-up secrets and look-alikes planted in texts of the corpus.
@@ -29,13 +30,24 @@ TOKEN = r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{16,}+"
 NAMES = r"(?i)(?:pass(?:word|wd|phrase)?|pwd|secret|token|api.?key|access.?key|private.?key|credentials?|auth)"
 ASSIGNED = NAMES + r"[\"']?\s{0,3}[=:]\s{0,3}[\"']?$"
 NAMED_NEAR = NAMES + r"[^A-Za-z0-9]{0,6}$"
+ASSIGNMENT = NAMES + r"[\"']?\s{0,3}[=:]\s{0,3}"
+# A value in quotes ends at the closing one.  Any other ends at white space, the
+# next assignment, a tag, or the punctuation before one of them.
+VALUE = (
+    r"""(?:"(?:[^"\\\n]|\\.)++(?=")|'(?:[^'\\\n]|\\.)++(?=')|["']?+"""
+    r"""(?:[^\s"'<>&,;.)\]}]|&(?![\w.-]{1,40}=)|<(?![/A-Za-z])"""
+    r"""|["'>,;.)\]}](?!\s?[\w.-]{1,40}[=:]|["'<>)\]},;.]{0,8}(?:\s|$)))++)"""
+)
+REFERENCE = r"""^[$%]?[{(<]|\w[(\[]|^[A-Za-z_]+\.[A-Za-z_.]+$|^(.)\1*$|^(?i:none|null|nil|true|false|undefined|str|string|required|optional)$"""
 DIGEST = r"(?i)(?:\bsha-?\d|\bmd5|checksum|digest|\bhash|commit|revision|etag|integrity|fingerprint)"
 
-FEATURES = ["length", "digits", "capitals", "changes", "distinct", "hex", "covered", "path", "named", "digest", "quoted"]
+FEATURES = ["length", "digits", "capitals", "changes", "distinct", "hex", "covered", "path", "named", "digest", "quoted", "equals", "reference"]
 FINDING = f"struct<start:int,end:int,assigned:int,{','.join(f'{f}:double' for f in FEATURES)}>"
 
 CHOICES = {
     "name": ["password", "passwd", "pwd", "secret", "client_secret", "token", "access_token", "api_key", "API_KEY", "apikey", "auth"],
+    "reference": ["None", "null", "true", "undefined", "string", "required", "${PASSWORD}", "{{ password }}", "<password>", "********", "xxxxxxxx"]
+    + ["os.environ['PASSWORD']", "getpass()", "self.password", "config.auth.token", "request.form['pwd']", "get_token(user)"],
     "digest": ["sha1", "sha256", "SHA-256", "md5", "checksum", "digest", "file hash", "commit", "revision", "etag"],
 }
 NAMED = ['{name} = "<<%s>>"', "{name}: <<%s>>", "{name}='<<%s>>'", '{"{name}": "<<%s>>"}', "https://{word}.example.org/?{name}=<<%s>>"]
@@ -47,14 +59,19 @@ HEX = ["{hex:32}", "{hex:40}", "{hex:64}", "{hex:8}-{hex:4}-{hex:4}-{hex:4}-{hex
 PATHS = ["/{word}/{word}/{word}/{word}{digit:2}", "{word}/{word}{digit:1}/{word}/{word}_{word}", "/{word}/{word}-{digit:1}/{word}/{word}"]
 IDS = ["{word}-{word}-{word}-{digit:6}", "{word}_{word}_{word}{digit:4}", "{capital:3}-{digit:4}-{digit:10}", "{digit:8}T{digit:6}Z-{digit:4}"]
 
+PASSWORDS = ["{sign:6}", "{sign:9}", "{sign:12}", "{sign:20}", "{word}{digit:2}", "{word}&{word}{digit:1}!", "{capital:1}{word}{digit:4}"]
+QUOTED = ['{name} = "<<%s>>"', "{name}: '<<%s>>'", '{"{name}": "<<%s>>"}']
+PHRASES = ["{word}", "{word}{word}", "{word} {word} {word} {word}", "{word}-{word}-{word}"]
+PROSE = ["{name}: <<{word}>> {word} {word}", "{word} {name}: <<{word}>>, {word}", "{name}: <<{word}>>."]
+
 
 def _forms(contexts: list[str], values: list[str]) -> list[str]:
     return [c.replace("%s", v) for c in contexts for v in values]
 
 
 PLANTED = {
-    1: _forms(NAMED + BARE, RANDOM) + _forms(NAMED, HEX),
-    0: _forms(BARE + DIGESTS, HEX) + _forms(NAMED + BARE, PATHS) + _forms(BARE, IDS),
+    1: _forms(NAMED + BARE, RANDOM) + _forms(NAMED, HEX + PASSWORDS) + _forms(QUOTED, PHRASES),
+    0: _forms(BARE + DIGESTS, HEX) + _forms(NAMED + BARE, PATHS) + _forms(BARE, IDS) + _forms(NAMED, ["{reference}"] * 3) + PROSE * 3,
 }
 
 
@@ -90,6 +107,8 @@ def _finding(words: list[str]):
             "named": F.when(digest, 0).otherwise(near.rlike(NAMED_NEAR).cast("int") + near.rlike(ASSIGNED).cast("int")),
             "digest": digest.cast("int"),
             "quoted": (near.rlike("[\"'=]$") | after.rlike("^[\"']")).cast("int"),
+            "equals": near.rlike("=\\s{0,3}[\"']?$").cast("int"),
+            "reference": match.rlike(REFERENCE).cast("int"),
         }
         assigned = near.rlike(ASSIGNED).cast("int").alias("assigned")
         return F.struct(
@@ -100,8 +119,30 @@ def _finding(words: list[str]):
 
 
 def _findings(text: Column, words: list[str]) -> Column:
+    """What both generators propose; their findings may overlap."""
     mixed = lambda m: m.rlike("[0-9]") & m.rlike("[A-Za-z]")
-    return found_matches(text, text.rlike(TOKEN), TOKEN, FINDING, mixed, _finding(words))
+    finding = _finding(words)
+
+    def assigned(match: Column, before: Column, after: Column, start: Column, end: Column) -> Column:
+        value = F.regexp_replace(match, f"^{ASSIGNMENT}[\"']?", "")
+        name = F.left(match, F.length(match) - F.length(value))
+        return finding(value, F.concat(before, name), after, end - F.length(value), end)
+
+    return F.concat(
+        found_matches(text, text.rlike(TOKEN), TOKEN, FINDING, mixed, finding),
+        found_matches(text, text.rlike(ASSIGNMENT), ASSIGNMENT + VALUE, FINDING, lambda m: F.lit(True), assigned),
+    )
+
+
+def _outermost(spans: Column) -> Column:
+    """The spans that lie in no other one, in order."""
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("back"))))
+
+    def step(kept: Column, s: Column) -> Column:
+        span = F.struct(s["start"].alias("start"), (-s["back"]).alias("end"))
+        return F.when(-s["back"] > F.coalesce(F.get(kept, F.size(kept) - 1)["end"], F.lit(0)), F.array_append(kept, span)).otherwise(kept)
+
+    return F.aggregate(ordered, F.array().cast("array<struct<start:int,end:int>>"), step)
 
 
 def planted_findings(docs: DataFrame, words: list[str], sample_rows: int = 300) -> DataFrame:
@@ -141,8 +182,7 @@ def add_secrets(docs: DataFrame, score: Score | None, words: list[str], into: st
     def is_secret(f: Column) -> Column:
         return f["assigned"] == 1 if score is None else score([f[n] for n in FEATURES]) >= threshold
 
-    spans = F.transform(F.filter(F.col(name), is_secret), lambda f: F.struct(f["start"], f["end"]))
-    return found.withColumn(into, spans).drop(name)
+    return found.withColumn(into, _outermost(F.filter(F.col(name), is_secret))).drop(name)
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
