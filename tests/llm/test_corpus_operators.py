@@ -144,6 +144,13 @@ def test_assigned_values_of_any_form_are_judged(spark, secret_forest):
     assert found_secrets(spark, secret_forest, text) == ["Tr0ub4dor&3", "wobbly otter paints fences", "k!7&z"]
 
 
+def test_common_words_cover_every_language(spark):
+    texts = ["".join(f" {a}{b}house" for a in "abcdefghijk" for b in "abcdefghijk")] * 95 + ["überall größe"] * 4 + ["rarely", None]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    words = secrets.common_words(frame, share=0.03)
+    assert {"überall", "größe", "aahouse"} < set(words) and "rarely" not in words
+
+
 def test_targets_are_capped_and_shared():
     sources = mixing.share_targets([("b", 1000), (None, 10), ("a", 100), ("c", 0)])
     assert [s.name for s in sources] == ["a", "b", "c", None]

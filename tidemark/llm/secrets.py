@@ -75,16 +75,17 @@ PLANTED = {
 }
 
 
-def common_words(docs: DataFrame, words: int = 100, sample_rows: int = 2000) -> list[str]:
-    """The most frequent words of four or more letters in a bounded sample of
-    the texts."""
-    sample = bounded_sample(docs.select("doc_id", "text"), "doc_id", sample_rows)
-    seen = sample.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit("[a-z]{4,}"), F.lit(0))).alias("word"))
-    return [r.word for r in seen.groupBy("word").count().orderBy(F.desc("count"), "word").limit(words).collect()]
+def common_words(docs: DataFrame, share: float = 0.01) -> list[str]:
+    """The words of four or more letters that stand in at least ``share`` of
+    all texts, longest first."""
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{4,}+"), F.lit(0)))
+    least = share * docs.filter("text is not null").count()
+    seen = docs.select(F.explode(words).alias("word")).groupBy("word").count().filter(F.col("count") >= least)
+    return sorted((r.word for r in seen.collect()), key=lambda w: (-len(w), w))
 
 
 def _finding(words: list[str]):
-    covering = "|".join(words) or "$^"
+    known = F.lit(",".join(words))
 
     def build(match: Column, before: Column, after: Column, start: Column, end: Column) -> Column:
         length = F.length(match)
@@ -102,7 +103,12 @@ def _finding(words: list[str]):
             "changes": (F.length(F.regexp_replace(match, borders, " ")) - length) / length,
             "distinct": F.size(F.array_distinct(F.split(match, ""))),
             "hex": match.rlike("^(?:[0-9a-f-]+|[0-9A-F-]+)$").cast("int"),
-            "covered": (length - F.length(F.regexp_replace(F.lower(match), covering, ""))) / length,
+            "covered": F.aggregate(
+                F.regexp_extract_all(match, F.lit(r"\p{Lu}{4,}+|\p{Lu}?\p{Ll}{3,}+"), F.lit(0)),
+                F.lit(0),
+                lambda n, word: n + F.when(F.find_in_set(F.lower(word), known) > 0, F.length(word)).otherwise(0),
+            )
+            / length,
             "path": (F.contains(match, F.lit("/")) | before.rlike(r"[./\\]$")).cast("int"),
             "named": F.when(digest, 0).otherwise(near.rlike(NAMED_NEAR).cast("int") + near.rlike(ASSIGNED).cast("int")),
             "digest": digest.cast("int"),
@@ -145,7 +151,7 @@ def _outermost(spans: Column) -> Column:
     return F.aggregate(ordered, F.array().cast("array<struct<start:int,end:int>>"), step)
 
 
-def planted_findings(docs: DataFrame, words: list[str], sample_rows: int = 300) -> DataFrame:
+def planted_findings(docs: DataFrame, words: list[str], sample_rows: int = 100) -> DataFrame:
     """The features of made-up secrets (``secret`` 1) and look-alikes (0),
     each planted in at most ``sample_rows`` texts."""
     sample = bounded_sample(docs.select("doc_id", "text"), "doc_id", sample_rows)
