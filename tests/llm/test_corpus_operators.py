@@ -112,6 +112,14 @@ def test_personal_data_formats_and_redaction(spark):
     assert clean[1].text is None and clean[2].text == "1" * 50000 and clean[0].spans == "k"
 
 
+def test_trees_add_personal_data_outside_the_formats(spark, docs):
+    # made-up numbers and addresses
+    text = "phone (200) 555-0147 or jane [at] mail [dot] org, IBAN GB00 ABCD 1234 5678 9012 34; on 2021-03-04 order 48213377 came"
+    frame = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    clean = pii.redact(frame, pii.fit_numbers(docs)).first().text
+    assert clean == "phone [NUMBER] or [ADDRESS], IBAN [ACCOUNT]; on 2021-03-04 order 48213377 came"
+
+
 def test_secrets_without_forest_are_assigned_values(spark):
     text = 'see /usr/lib/python3.11/site-packages1 password=0123abcd4567ef89ab token = "a1b2c3d4e5f6a7b8c9d0"'
     frame = spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")
