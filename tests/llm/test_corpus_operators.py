@@ -48,6 +48,13 @@ def test_quality_classifier_learns_and_keeps_columns(spark, docs):
     assert kept.columns == docs.columns and 0 < kept.count() < docs.count()
 
 
+def test_quality_with_three_labelled_rows_accepts_texts(spark):
+    rng = random.Random(2)
+    rows = spark.createDataFrame([(i, words(rng, 60), i % 2) for i in range(3)], "doc_id long, text string, quality int")
+    model = quality.fit_quality(rows.select("doc_id", "text"), rows.select("doc_id", "quality"))
+    assert quality.keep_good(rows, model).count() == 3
+
+
 def test_anchors_are_shared_by_close_fingerprints():
     rng = np.random.default_rng(2)
     a = rng.integers(0, 1 << 63, 500).astype(np.uint64)

@@ -143,8 +143,8 @@ def fit_quality(
 
     The n-grams are counted on the executors; the bounded sample's counts
     are what the driver sees.  Every fifth row is held out for calibration.
-    Without both labels in the sample nothing can be learned, and the model
-    accepts every text."""
+    Without both labels in the sample, or with fewer than five rows, nothing
+    can be learned or calibrated, and the model accepts every text."""
 
     @F.arrow_udf("slot array<int>, share array<float>")
     def counted(texts: pa.Array) -> pa.Array:
@@ -163,13 +163,13 @@ def fit_quality(
     texts = docs.select("doc_id", "text").join(sample, "doc_id").dropDuplicates(["doc_id"])
     rows = texts.select("doc_id", "quality", counted("text").alias("x")).toArrow().sort_by("doc_id")
     y = rows.column("quality").to_numpy().astype(np.float64)
-    if len(np.unique(y)) < 2:
+    held = np.arange(len(y)) % 5 == 4
+    if len(np.unique(y)) < 2 or not held.any():
         return QualityModel(np.zeros(SLOTS, np.float32), 0.0, 50.0, threshold)
     x = rows.column("x").combine_chunks()
     slot = np.concatenate([v.values.to_numpy() for v in x.field("slot")])
     share = np.concatenate([v.values.to_numpy() for v in x.field("share")])
     row = np.repeat(np.arange(len(y)), [len(v) for v in x.field("slot")])
-    held = np.arange(len(y)) % 5 == 4
     weights = _descend(slot, share, row, y, ~held, rounds)
     score = np.bincount(row, share * weights[slot], len(y))
     scale, shift = _calibrate(score[held], y[held])
