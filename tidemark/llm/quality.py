@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.corpus import bounded_sample, documents, free_name
@@ -28,6 +28,7 @@ MAX_REPEATED_PERCENT = 30
 
 SLOT_BITS = 16  # hash slots of each of the three kinds of n-grams
 SLOTS = 3 << SLOT_BITS
+ACCEPTING = 0.0, 50.0  # scale and shift that accept every text
 
 MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -136,13 +137,19 @@ def add_quality(docs: DataFrame, model: QualityModel, into: str, text: str = "te
 
 
 def fit_quality(
-    docs: DataFrame, labels: DataFrame, threshold: float = 0.1, sample_rows: int = 2000, rounds: int = 60
+    docs: DataFrame,
+    labels: DataFrame,
+    threshold: float = 0.1,
+    sample_rows: int = 2000,
+    rounds: int = 60,
+    sample_chars: int = 20_000_000,
 ) -> QualityModel:
     """Fit the classifier on the texts of at most ``sample_rows`` rows of
-    ``labels`` (``doc_id``, ``quality`` 0 or 1; other labels are ignored).
+    ``labels`` (``doc_id``, ``quality`` 0 or 1; other labels are ignored),
+    fewer where their texts exceed ``sample_chars``.
 
-    The n-grams are counted on the executors; the bounded sample's counts
-    are what the driver sees.  Every fifth row is held out for calibration.
+    One task fits the bounded sample; the driver gets the weights only.
+    Every fifth row is held out for calibration.
     Without both labels in the sample, or with fewer than five rows, nothing
     can be learned or calibrated, and the model accepts every text."""
 
@@ -161,19 +168,34 @@ def fit_quality(
     known = labels.select("doc_id", "quality").filter("quality in (0, 1)").dropDuplicates(["doc_id"])
     sample = F.broadcast(bounded_sample(known, "doc_id", sample_rows))  # at most sample_rows small rows
     texts = docs.select("doc_id", "text").join(sample, "doc_id").dropDuplicates(["doc_id"])
-    rows = texts.select("doc_id", "quality", counted("text").alias("x")).toArrow().sort_by("doc_id")
+    order = Window.orderBy(F.xxhash64("doc_id"), "doc_id")  # over the sample's sizes only
+    sized = texts.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("size"))
+    before = sized.select("doc_id", (F.sum("size").over(order) - F.col("size")).alias("before"))
+    fitting = texts.join(F.broadcast(before.filter(F.col("before") < sample_chars)), "doc_id")
+
+    def fitted(rows: pa.Table) -> pa.Table:
+        weights, scale, shift = _fit(rows.sort_by("doc_id"), rounds)
+        return pa.table({"weights": [weights.astype(np.float32).tobytes()], "scale": [scale], "shift": [shift]})
+
+    counts = fitting.select("doc_id", "quality", counted("text").alias("x"))
+    found = counts.groupBy().applyInArrow(fitted, "weights binary, scale double, shift double").first()
+    if found is None:
+        return QualityModel(np.zeros(SLOTS, np.float32), *ACCEPTING, threshold)
+    return QualityModel(np.frombuffer(found.weights, np.float32), found.scale, found.shift, threshold)
+
+
+def _fit(rows: pa.Table, rounds: int) -> tuple[np.ndarray, float, float]:
+    """Weights, scale and shift from the counted n-grams of labelled rows."""
     y = rows.column("quality").to_numpy().astype(np.float64)
     held = np.arange(len(y)) % 5 == 4
     if len(np.unique(y)) < 2 or not held.any():
-        return QualityModel(np.zeros(SLOTS, np.float32), 0.0, 50.0, threshold)
+        return np.zeros(SLOTS), *ACCEPTING
     x = rows.column("x").combine_chunks()
-    slot = np.concatenate([v.values.to_numpy() for v in x.field("slot")])
-    share = np.concatenate([v.values.to_numpy() for v in x.field("share")])
-    row = np.repeat(np.arange(len(y)), [len(v) for v in x.field("slot")])
+    slot, share = (x.field(name).flatten().to_numpy() for name in ("slot", "share"))
+    row = np.repeat(np.arange(len(y), dtype=np.int32), x.field("slot").value_lengths().to_numpy())
     weights = _descend(slot, share, row, y, ~held, rounds)
     score = np.bincount(row, share * weights[slot], len(y))
-    scale, shift = _calibrate(score[held], y[held])
-    return QualityModel(weights.astype(np.float32), scale, shift, threshold)
+    return weights, *_calibrate(score[held], y[held])
 
 
 def _descend(slot, share, row, y, use, rounds) -> np.ndarray:
