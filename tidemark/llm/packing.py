@@ -68,7 +68,12 @@ def _bits(values: pa.ChunkedArray, shared_only: bool) -> list[int]:
 
 
 def pack(
-    docs: DataFrame, into: str = "packed", capacity: int = CAPACITY, copies: Column | None = None, size: Column | None = None
+    docs: DataFrame,
+    into: str = "packed",
+    capacity: int = CAPACITY,
+    copies: Column | None = None,
+    size: Column | None = None,
+    cut: bool = False,
 ) -> DataFrame:
     """The rows of ``docs``, once per piece, with the struct column ``into``:
     ``sequence``, ``offset`` in the sequence, and ``start`` and ``length`` of
@@ -76,6 +81,8 @@ def pack(
 
     ``copies`` names a document's group of copies; by default documents with
     equal texts are copies.  ``size`` is the length of the text unless given.
+    With ``cut``, ``text`` holds only the piece (a null text: the empty one);
+    otherwise every piece carries a copy of the whole row.
     Rows are packed in random groups of about four thousand, few enough for
     one task whatever the corpus holds.  A null source or an empty text
     conflicts with nothing; an empty text is a piece of length 0."""
@@ -125,7 +132,13 @@ def pack(
             pa.array(start.astype(np.int32)),
             pa.array(np.where(last, sizes[row] - start, capacity).astype(np.int32)),
         ]
+        texts = table.column("text").to_pylist() if cut else []
+        if cut:  # before rows are repeated, which would copy a long text for every piece
+            table = table.drop_columns("text").append_column("text", pa.nulls(len(sizes), pa.string()))
         kept = table.select(columns).take(pa.array(row))
+        if cut:
+            pieces = [(texts[r] or "")[a : a + capacity] for r, a in zip(row.tolist(), start.tolist())]
+            kept = kept.set_column(columns.index("text"), "text", pa.array(pieces, pa.string()))
         return kept.append_column(into, pa.StructArray.from_arrays(places, fields))
 
     schema = StructType([*docs.schema.fields]).add(into, place)
@@ -148,7 +161,5 @@ def packed_texts(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     ``start``, ``length``, ``source`` and ``text``.  Joined in order of
     ``offset``, the texts of a sequence are one training sequence."""
     place = free_name(docs, "packed")
-    piece = F.substring(whole_text(), F.col(f"{place}.start") + 1, F.col(f"{place}.length"))
-    return pack(docs, into=place, capacity=capacity).select(
-        *[f"{place}.{n}" for n in ("sequence", "offset")], "doc_id", *[f"{place}.{n}" for n in ("start", "length")], "source", piece.alias("text")
-    )
+    packed = pack(docs.select("doc_id", "source", "text"), into=place, capacity=capacity, cut=True)
+    return packed.select(f"{place}.sequence", f"{place}.offset", "doc_id", f"{place}.start", f"{place}.length", "source", "text")
