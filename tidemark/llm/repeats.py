@@ -199,6 +199,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document is repeated, and a digest of the rest."""
+    """How much of each document is repeated, a digest of the rest, and the
+    rest as text; a character that a cut has split shows as a replacement."""
     cut = remove_repeats(documents(spark, folder))
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    text = F.make_valid_utf8(F.col("kept").cast("string")).alias("kept_text")
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), text)
