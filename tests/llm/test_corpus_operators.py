@@ -236,3 +236,30 @@ def test_shards_hold_equal_bytes(spark):
     assert len(placed) == 3000 and len(sizes) == 5 and sizes.max() < 1.02 * sizes.mean()
     assert all(sorted(slots) == list(range(len(slots))) for _, slots in placed.groupby("shard").slot)
     assert sharding.assign_shards(spark.createDataFrame([], DOCS), 5).count() == 0
+
+
+def test_a_very_long_text_is_packed_in_pieces(spark):
+    text = "".join(chr(97 + i % 26) for i in range(10_000_019))
+    frame = spark.createDataFrame([(1, "a", text), (2, "b", None)], "doc_id long, source string, text string")
+    pieces = packing.packed_texts(frame).withColumn("size", F.length("text")).orderBy("doc_id", "start")
+    rows = pieces.select("doc_id", "start", "length", "size", F.left("text", F.lit(1)).alias("first")).collect()
+    assert len(rows) == -(-len(text) // packing.CAPACITY) + 1 and rows[-1].size == 0
+    assert all(r.size == r.length and r.first == text[r.start] for r in rows[:-1])
+    assert sum(r.size for r in rows) == len(text)
+
+
+def test_formats_equal_a_search_with_plain_patterns(spark):
+    """Many matches in one text, more than are folded at once."""
+    rng = random.Random(12)
+    parts = ["a.b@c.de", "x@y", "10.0.0.1", "999.1.1.1", "4111 1111 1111 1111", "+49 30 1234567", "+1", "ü", " ", "mail", "@"]
+    texts = [" ".join(rng.choice(parts) for _ in range(n)) for n in (0, 5, 300, 3000)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = pii.add_personal_spans(rows, pii.NumberModel(None, None), "s").orderBy("doc_id").collect()
+    email = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
+    for text, row in zip(texts, found):
+        assert [(s.start, s.end) for s in row.s.email] == [m.span() for m in re.finditer(email, text)]
+        ips = [m for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text)]
+        assert [(s.start, s.end) for s in row.s.ip] == [m.span() for m in ips if max(map(int, m[0].split("."))) < 256]
+        phones = [m for m in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text)]
+        phones = [m for m in phones if 8 <= len(re.sub("[^0-9]", "", m[0])) <= 15]
+        assert [(s.start, s.end) for s in row.s.phone] == [m.span() for m in phones]

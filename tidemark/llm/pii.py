@@ -221,7 +221,8 @@ def fit_numbers(docs: DataFrame, sample_rows: int = 150, precision: float = 0.99
 def add_personal_spans(docs: DataFrame, model: NumberModel, into: str, text: str = "text") -> DataFrame:
     """``docs`` with the personal data of each text in the column ``into``, a
     struct of arrays of spans (``kind``, ``start``, ``end`` in code points):
-    one for each format, and ``other`` for what the trees add.
+    one for each format in order of ``start``, and ``other`` for what the
+    trees add, in order of ``kind`` and ``start``.
 
     Spans of one format never overlap; others may.  A null
     text has none."""
@@ -234,7 +235,7 @@ def add_personal_spans(docs: DataFrame, model: NumberModel, into: str, text: str
     )
     known = F.flatten(F.array(*[F.col(f"{sure}.{k}") for k in KINDS]))
     added = F.filter(F.col(chains), lambda c: model.takes(c) & ~_meets(known, c["start"], c["end"]))
-    other = F.array_distinct(F.transform(added, lambda c: F.struct(c["kind"], c["start"], c["end"])))
+    other = F.array_sort(F.array_distinct(F.transform(added, lambda c: F.struct(c["kind"], c["start"], c["end"]))))
     spans = F.struct(*[F.col(f"{sure}.{k}").alias(k) for k in KINDS], other.cast(f"array<{SPAN}>").alias("other"))
     return found.withColumn(into, spans).drop(sure, chains)
 
