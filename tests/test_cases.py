@@ -3,7 +3,7 @@
 import datetime
 
 from tests.tables import at, folder_with
-from tidemark.plans import correlation, delivery, ingest, lateness, running, sequences, traffic
+from tidemark.plans import correlation, custom, delivery, ingest, lateness, running, sequences, traffic
 
 
 def epoch(ts):
@@ -253,3 +253,17 @@ def test_union_progress_needs_both_sources(spark):
     )
     got = [(r.source, r.id, r.watermark and secs(r.watermark)) for r in correlation.visit_spend_union_progress(spark, folder).collect()]
     assert sorted(got) == sorted([("visit", 1, None), ("spend", 7, None), ("visit", 2, 4.999)])
+
+
+def test_large_amounts_stay_exact_next_to_nulls(spark):
+    """Made-up amounts beyond what a float can hold."""
+    large = 2**53 + 1
+    folder = folder_with(
+        spark,
+        spend_log=[(1, "a", large, at(0)), (2, "a", None, at(1)), (3, "b", None, at(2))],
+        order_log=[(1, "o", "create", at(0)), (2, "p", "pay", at(1))],
+        payment_log=[(1, "o", "card", large, at(0)), (2, "o", None, None, at(1)), (3, "q", "card", None, at(2))],
+    )
+    assert {(r.user_id, r.n, r.total) for r in custom.user_spend_stats(spark, folder).collect()} == {("a", 1, large), ("b", 0, 0)}
+    totals = {tuple(r) for r in custom.order_payment_totals(spark, folder).collect()}
+    assert totals == {("o", 1, 2, large), ("p", 0, 0, 0), ("q", 0, 1, 0)}

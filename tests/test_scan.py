@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import Running, running, segments, with_position
+from tidemark.operators.scan import DEFAULT_ROWS_PER_BUCKET, SEGMENTS, Running, order_buckets, running, segments, with_position
 
 
 def brute(rows, key_of, order_of, value_of):
@@ -81,3 +81,17 @@ def test_position_and_segments(spark):
     seg = segments(df, keys=["k"], order=["ts", "id"], ts="ts", gap_at_least="1 SECOND", rows_per_bucket=2)
     got = {r["id"]: r["segment"] for r in seg.collect()}
     assert got == {1: 1, 2: 1, 3: 2, 4: 2, 5: 1, 6: 3}
+
+
+def test_stray_values_leave_buckets_bounded(spark):
+    rows = spark.range(7000).select((F.col("id") + 10**12).alias("at")).unionByName(
+        spark.createDataFrame([(0,), (5 * 10**15,), (None,)], "at long")
+    )
+    for per_bucket in (DEFAULT_ROWS_PER_BUCKET, 500, 20):
+        bucketed = rows.withColumn("bucket", order_buckets(rows, "at", per_bucket)).where("at is not null")
+        found = bucketed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("at").alias("a"), F.max("at").alias("b"))
+        found = found.orderBy("bucket").collect()
+        assert all(x.b < y.a for x, y in zip(found, found[1:]))
+        # A stray value costs its segment its even split, not the others theirs.
+        assert max(r.n for r in found) <= 7000 / 16 * 1.3
+        assert sorted(r.n for r in found)[len(found) // 2] <= max(per_bucket, 7000 / SEGMENTS) * 1.3

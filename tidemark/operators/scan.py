@@ -8,7 +8,7 @@ holds a third of the data.  This module computes the same result in two
 levels:
 
 1. Rows are cut into *order buckets*: contiguous ranges of the first order
-   column, sized from the data so a bucket holds about ``rows_per_bucket``
+   column, cut at its quantiles so a bucket holds about ``rows_per_bucket``
    rows in total.  Every (key, bucket) group is therefore bounded no matter
    how skewed the key is.
 2. Each (key, bucket) is reduced to one row of partial aggregates (a
@@ -35,6 +35,7 @@ from pyspark.sql.types import TimestampNTZType, TimestampType
 from tidemark.session import default_parallelism
 
 DEFAULT_ROWS_PER_BUCKET = 1 << 20
+SEGMENTS = 64
 
 _KINDS = ("sum", "count", "max", "min", "last")
 
@@ -69,27 +70,37 @@ def _numeric(df: DataFrame, col: str) -> Column:
 def order_buckets(df: DataFrame, by: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Column:
     """A bucket number that rises with ``by``.
 
-    Buckets are equal ranges of ``by`` sized so that one holds about
-    ``rows_per_bucket`` rows (the memory bound of one window task), and there
-    are at least two per core so small inputs still scan in parallel.  Runs
-    one small aggregate job (min, max and count of one column).
+    The range of ``by`` is cut at quantiles into up to ``SEGMENTS`` segments of
+    about equally many rows, and each segment into equal ranges, so that a
+    bucket holds about ``rows_per_bucket`` rows (the memory bound of one window
+    task).  A stray value far from the others widens only its own segment.
+    There are at least two buckets per core so small inputs still scan in
+    parallel.  Rows that share a value share a bucket.  Runs one small
+    aggregate job over one column.
     """
     num = _numeric(df, by)
-    stats = df.agg(F.min(num).alias("lo"), F.max(num).alias("hi"), F.count(num).alias("n")).first()
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
+    shares = [i / SEGMENTS for i in range(1, SEGMENTS)]
+    cuts = F.percentile_approx(num, shares, 20 * SEGMENTS)
+    lo, hi, n, cuts = df.agg(F.min(num), F.max(num), F.count(num), cuts).first()
     if not n:
         return F.lit(0).cast("long")
-    cores = default_parallelism(df.sparkSession)
-    buckets = max(1, math.ceil(n / rows_per_bucket), min(n, 2 * cores))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    return F.expr(f"({_sql_numeric(df, by)} - ({lo})) div {width}").cast("long")
-
-
-def _sql_numeric(df: DataFrame, col: str) -> str:
-    dtype = df.schema[col].dataType
-    if isinstance(dtype, (TimestampType, TimestampNTZType)):
-        return f"unix_micros(cast(`{col}` as timestamp))"
-    return f"cast(`{col}` as bigint)"
+    buckets = max(1, math.ceil(n / rows_per_bucket), min(n, 2 * default_parallelism(df.sparkSession)))
+    step = max(1, SEGMENTS // buckets)
+    edges = [*sorted({lo, *cuts[step - 1 :: step]}), hi + 1]
+    parts = math.ceil(buckets / SEGMENTS)
+    widths = [max(1, math.ceil((b - a) / parts)) for a, b in zip(edges, edges[1:])]
+
+    def segment(first: int, last: int) -> Column:
+        if first == last:
+            return F.lit(first)
+        middle = (first + last + 1) // 2
+        return F.when(num < edges[middle], segment(first, middle - 1)).otherwise(segment(middle, last))
+
+    at = segment(0, len(widths) - 1)
+    if parts == 1:
+        return F.when(num.isNotNull(), at.cast("long"))
+    start, width = (F.get(F.lit(values).cast("array<bigint>"), at) for values in (edges[:-1], widths))
+    return at * F.lit(parts).cast("long") + F.call_function("div", num - start, width)
 
 
 def running(

@@ -60,8 +60,7 @@ def _spend_zero():
 
 
 def _spend_add(state, rows: pd.DataFrame):
-    amounts = rows["amount"].dropna()
-    return [state[0] + int(amounts.count()), state[1] + int(amounts.sum())]
+    return [state[0] + int(rows["known"].sum()), state[1] + int(rows["amount"].sum())]
 
 
 def _spend_merge(a, b):
@@ -79,7 +78,9 @@ SPEND_STATS = Accumulator(zero=_spend_zero, add=_spend_add, merge=_spend_merge,
 def user_spend_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per user: count, total and mean of non-null spends, through a
     user-defined accumulator merged from per-task partial states."""
-    spend = table(spark, folder, "spend_log").select("user_id", "amount")
+    # Amounts stay whole numbers: next to a null, pandas would turn them into floats.
+    amount = F.coalesce("amount", F.lit(0)).alias("amount")
+    spend = table(spark, folder, "spend_log").select("user_id", amount, F.col("amount").isNotNull().alias("known"))
     return accumulate(spend, ["user_id"], SPEND_STATS, schema="user_id string, n long, total long, mean double")
 
 
@@ -112,18 +113,18 @@ def sensor_window_range(spark: SparkSession, folder: str) -> DataFrame:
 
 def _order_totals(orders: pd.DataFrame, payments: pd.DataFrame) -> pd.DataFrame:
     key = orders["order_id"].iloc[0] if len(orders) else payments["order_id"].iloc[0]
-    creates = int((orders["event_type"] == "create").sum()) if len(orders) else 0
-    paid = payments["amount"].dropna()
-    return pd.DataFrame(
-        {"order_id": [key], "creates": [creates], "payments": [len(payments)], "paid_amount": [int(paid.sum())]}
-    )
+    totals = [orders["creates"].sum(), payments["payments"].sum(), payments["paid_amount"].sum()]
+    return pd.DataFrame([[key, *map(int, totals)]], columns=["order_id", "creates", "payments", "paid_amount"])
 
 
 def order_payment_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per order id, order events and payments processed together by one
-    user function: creations, payments and the total paid."""
-    orders = table(spark, folder, "order_log").select("order_id", "event_type")
-    payments = table(spark, folder, "payment_log").select("order_id", "amount")
+    user function: creations, payments and the total paid.  Each side is
+    reduced to one row per order id first, so no order id can crowd a task."""
+    created = F.count(F.when(F.col("event_type") == "create", 1)).alias("creates")
+    paid = F.coalesce(F.sum("amount"), F.lit(0)).alias("paid_amount")
+    orders = table(spark, folder, "order_log").groupBy("order_id").agg(created)
+    payments = table(spark, folder, "payment_log").groupBy("order_id").agg(F.count("*").alias("payments"), paid)
     return co_process(
         orders, payments, "order_id", _order_totals,
         schema="order_id string, creates long, payments long, paid_amount long",
