@@ -164,7 +164,7 @@ def test_rule_filter_scan_path_matches_broadcast(spark):
                                   "rule_id long, url string, ts timestamp")
     kw = dict(row_ts="ts", row_value="url", rule_ts="ts", rule_id="rule_id", rule_value="url", initial="")
     small = sorted(tuple(r) for r in filter_by_rule_in_force(visits, rules, **kw).collect())
-    large = sorted(tuple(r) for r in filter_by_rule_in_force(visits, rules, broadcast_limit=0, **kw).collect())
+    large = sorted(tuple(r) for r in filter_by_rule_in_force(visits, rules, broadcast_bytes=0, **kw).collect())
     assert small == large and len(small) > 0
 
 

@@ -1,11 +1,4 @@
-"""Redistributing rows over tasks: round-robin, random and broadcast copies.
-
-Rows are placed with an ordinary hash exchange on a *slot* column: slot
-``s_p`` is a number whose partition under Spark's hash partitioning
-(``pmod(hash(s), n)``) is ``p``.  Assigning target ``p`` the slot ``s_p``
-therefore puts exactly the rows meant for task ``p`` into task ``p``, and
-``spark_partition_id()`` afterwards reports the task holding each row.
-"""
+"""Redistributing rows over tasks: round-robin, random and broadcast copies."""
 
 from __future__ import annotations
 
@@ -13,31 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def partition_slots(df: DataFrame, n: int) -> Column:
-    """Map a target index column ``__target`` (0..n-1) to its slot value."""
-    spark = df.sparkSession
-    probe = (
-        spark.range(0, 64 * n)
-        .select("id", F.pmod(F.hash("id"), F.lit(n)).alias("p"))
-        .groupBy("p")
-        .agg(F.min("id").alias("slot"))
-        .collect()
-    )
-    slots = {r["p"]: r["slot"] for r in probe}
-    missing = set(range(n)) - set(slots)
-    if missing:
-        raise RuntimeError(f"no slot found for partitions {sorted(missing)}")
-    pairs = [x for p in range(n) for x in (F.lit(p), F.lit(slots[p]).cast("long"))]
-    return F.element_at(F.create_map(*pairs), F.col("__target").cast("int"))
-
-
 def place_on_targets(df: DataFrame, n: int, target: Column, name: str = "task") -> DataFrame:
-    """Move each row to task ``target`` (0..n-1) of an ``n``-task exchange
-    and record the task index in ``name``."""
-    staged = df.withColumn("__target", target)
-    staged = staged.withColumn("__slot", partition_slots(staged, n))
-    placed = staged.repartition(n, "__slot")
-    return placed.withColumn(name, F.spark_partition_id()).drop("__target", "__slot")
+    """Move each row to task ``target`` (0..n-1) of ``n`` and record the index
+    of the task that holds it in ``name``."""
+    placed = df.withColumn("__target", target.cast("int")).repartitionById(n, F.col("__target"))
+    return placed.withColumn(name, F.spark_partition_id()).drop("__target")
 
 
 def spread_round_robin(df: DataFrame, n: int, name: str = "task") -> DataFrame:

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.scan import Running, running
 
-# Rule tables up to this many rows are broadcast; larger ones take the scan.
-BROADCAST_RULES_LIMIT = 1_000_000
+# Rule tables up to this many bytes are broadcast; larger ones take the scan.
+BROADCAST_RULES_BYTES = 64 << 20
+RULE_BYTES = 64  # of a broadcast rule besides its value
 
 
 def interval_join(
@@ -80,7 +81,7 @@ def filter_by_rule_in_force(
     rule_id: str,
     rule_value: str,
     initial: str,
-    broadcast_limit: int = BROADCAST_RULES_LIMIT,
+    broadcast_bytes: int = BROADCAST_RULES_BYTES,
 ) -> DataFrame:
     """Keep the rows whose ``row_value`` equals the value of the rule in force
     at ``row_ts`` (the rule with the largest (ts, rule_id) among those with
@@ -88,13 +89,14 @@ def filter_by_rule_in_force(
     that rule's ``rule_id`` (null before the first rule).  Null values never
     match.
 
-    A rule table of at most ``broadcast_limit`` rows is turned into validity
+    A rule table of at most ``broadcast_bytes`` is turned into validity
     ranges, split by day and broadcast; the join is then a hash join on
     (value, day) with a range check, and the rows are not shuffled.  Larger
     rule tables use an ordered scan over rows and rules together.
     """
-    n_rules = rules.count()
-    if n_rules > broadcast_limit:
+    text = F.coalesce(F.sum(F.octet_length(rule_value)), F.lit(0))
+    n_rules, value_bytes = rules.agg(F.count("*"), text).first()
+    if value_bytes + RULE_BYTES * n_rules > broadcast_bytes:
         return _filter_by_scan(rows, rules, row_ts=row_ts, row_value=row_value, rule_ts=rule_ts,
                                rule_id=rule_id, rule_value=rule_value, initial=initial)
     if n_rules == 0:

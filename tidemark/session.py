@@ -66,6 +66,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` as a URI with the scheme that Spark would read it with, for
+    readers and writers that would otherwise take the local disk."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    whole = place.getFileSystem(conf).makeQualified(place).toString()
+    return whole.replace("file:/", "file:///", 1) if not whole.startswith("file://") else whole
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and continue from
     the written copy.

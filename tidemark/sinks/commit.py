@@ -57,4 +57,4 @@ def read_committed(spark: SparkSession, sink: str, schema: str, group_column: st
         group_column
     )
     rows = spark.read.schema(f"{schema}, {group_column} long").parquet(sink)
-    return rows.join(F.broadcast(committed.distinct()), group_column, "left_semi")
+    return rows.join(committed, group_column, "left_semi")

@@ -27,6 +27,16 @@ def split_by_key_length(updates: DataFrame, *, key: str = "k", max_length: int =
     return updates.where(fits), updates.where(~fits)
 
 
+def write_quarantine(
+    updates: DataFrame, *, path: str, key: str = "k", value: str = "v", seq: str = "update_id", max_key_length: int = 10
+) -> DataFrame:
+    """Write the updates whose key is too long to ``path``; returns the
+    others."""
+    fits, too_long = split_by_key_length(updates, key=key, max_length=max_key_length)
+    too_long.select(seq, key, value).write.mode("overwrite").parquet(path)
+    return fits
+
+
 def latest_per_key(updates: DataFrame, *, key: str = "k", value: str = "v", seq: str = "update_id") -> DataFrame:
     """Per key, the value (null included) of the update with the largest
     ``seq``."""
@@ -50,8 +60,9 @@ def jdbc_upsert(
     """Upsert the latest value of every key into ``target``; returns the rows
     written to staging.  ``merge_sql`` can be swapped for databases without
     ``MERGE`` (for example ``INSERT ... ON DUPLICATE KEY UPDATE``)."""
-    fits, too_long = split_by_key_length(updates, key=key, max_length=max_key_length)
-    too_long.select(seq, key, value).write.mode("overwrite").parquet(quarantine_path)
+    fits = write_quarantine(
+        updates, path=quarantine_path, key=key, value=value, seq=seq, max_key_length=max_key_length
+    )
     latest = latest_per_key(fits, key=key, value=value, seq=seq)
     latest.write.jdbc(url, staging, mode="overwrite", properties=properties)
     spark = updates.sparkSession

@@ -18,6 +18,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from tidemark.session import qualified_path
+
 # Classes of this module run inside Python workers; ship them by value so
 # executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -39,7 +41,7 @@ def _plan_units(path: str) -> list[tuple[str, int, int, int]]:
     import pyarrow.fs as pafs
     import pyarrow.parquet as pq
 
-    fs, root = pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
+    fs, root = pafs.FileSystem.from_uri(path)
     info = fs.get_file_info(root)
     if info.type == pafs.FileType.Directory:
         files = sorted(
@@ -91,11 +93,11 @@ class _Reader(DataSourceReader):
         import pyarrow.parquet as pq
 
         share = partition
+        fs, _ = pafs.FileSystem.from_uri(self.path)
         resource = self.open_hook(share.index) if self.open_hook else None
         try:
             for f, rg, start, count in share.units:
-                fs, real = pafs.FileSystem.from_uri(f) if "://" in f else (pafs.LocalFileSystem(), f)
-                with fs.open_input_file(real) as handle:
+                with fs.open_input_file(f) as handle:
                     table = pq.ParquetFile(handle).read_row_group(rg, columns=["line_id", "value"])
                 part = table.slice(start, count)
                 idx = pa.array([share.index] * part.num_rows, pa.int32())
@@ -139,7 +141,7 @@ def read_partitioned(
     """Read a Parquet table of (line_id, value) through ``partitions``
     parallel readers with the given hooks."""
     spark.dataSource.register(line_table_source(open_hook, close_hook))
-    return spark.read.format(SOURCE_NAME).option("path", path).option("partitions", str(partitions)).load()
+    return spark.read.format(SOURCE_NAME).option("path", qualified_path(spark, path)).option("partitions", str(partitions)).load()
 
 
 def partitioned_source(spark: SparkSession, folder: str, partitions: int = 4) -> DataFrame:
