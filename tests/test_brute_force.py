@@ -111,6 +111,26 @@ def test_anchored_windows_match_sequential(spark, folder, chunk):
     assert got == anchored_sequential(folder)
 
 
+def test_a_sensor_that_never_pauses_is_split(spark):
+    """Made-up readings every second or so: windows cross the blocks."""
+    import random
+
+    from tidemark.operators.stateful import anchored_windows
+
+    rng = random.Random(9)
+    ts = sorted(rng.randrange(0, 600) * 700_000 for _ in range(500))
+    rows = [("s", t, rng.randrange(100), t // 17_000_000) for t in ts]
+    want, end = {}, None
+    for _, t, value, _ in rows:
+        if end is None or t >= end:
+            start, end = t, t + 10_000_000
+        total, n = want.get(start, (0, 0))
+        want[start] = (total + value, n + 1)
+    frame = spark.createDataFrame(rows, "sensor_id string, ts_us long, value int, block long")
+    got = {r.start_us: (r.total, r.n) for r in anchored_windows(frame, 10_000_000).collect()}
+    assert got == want
+
+
 def test_visitor_estimates_within_bounds(spark, folder):
     exact = {r.window_start: r.uv for r in traffic.hourly_unique_visitors(spark, folder).collect()}
     bloom = {r.window_start: r.uv_bloom for r in traffic.bloom_hourly_visitors(spark, folder).collect()}

@@ -67,15 +67,17 @@ def _numeric(df: DataFrame, col: str) -> Column:
     return F.col(col).cast("long")
 
 
-def order_buckets(df: DataFrame, by: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Column:
+def order_buckets(
+    df: DataFrame, by: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, at_least: int | None = None
+) -> Column:
     """A bucket number that rises with ``by``.
 
     The range of ``by`` is cut at quantiles into up to ``SEGMENTS`` segments of
     about equally many rows, and each segment into equal ranges, so that a
     bucket holds about ``rows_per_bucket`` rows (the memory bound of one window
     task).  A stray value far from the others widens only its own segment.
-    There are at least two buckets per core so small inputs still scan in
-    parallel.  Rows that share a value share a bucket.  Runs one small
+    There are ``at_least`` so many buckets, by default two per core so small
+    inputs still scan in parallel.  Rows that share a value share a bucket.  Runs one small
     aggregate job over one column.
     """
     num = _numeric(df, by)
@@ -84,7 +86,7 @@ def order_buckets(df: DataFrame, by: str, rows_per_bucket: int = DEFAULT_ROWS_PE
     lo, hi, n, cuts = df.agg(F.min(num), F.max(num), F.count(num), cuts).first()
     if not n:
         return F.lit(0).cast("long")
-    buckets = max(1, math.ceil(n / rows_per_bucket), min(n, 2 * default_parallelism(df.sparkSession)))
+    buckets = max(1, math.ceil(n / rows_per_bucket), min(n, at_least or 2 * default_parallelism(df.sparkSession)))
     step = max(1, SEGMENTS // buckets)
     edges = [*sorted({lo, *cuts[step - 1 :: step]}), hi + 1]
     parts = math.ceil(buckets / SEGMENTS)

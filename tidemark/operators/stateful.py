@@ -13,9 +13,11 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Functions of this module run inside Python workers; ship them by value so
 # executors need not have the package installed.
@@ -74,27 +76,73 @@ def rising_alerts(pdf: pd.DataFrame, hold_us: int) -> pd.DataFrame:
     ).astype({"alert_us": "int64", "started_by": "int64"})
 
 
-def anchored_windows(pdf: pd.DataFrame, length_us: int) -> pd.DataFrame:
-    """Windows of one segment of readings (sorted by time, then id): a reading
-    that finds no open window opens ``[ts, ts + length)``; later readings
-    before its end join it; the first reading at or after the end closes it
-    and opens the next."""
-    starts, totals, counts = [], [], []
-    end = None
-    for ts, value in zip(pdf["ts_us"].tolist(), pdf["value"].tolist()):
-        if end is None or ts >= end:
-            starts.append(ts)
-            totals.append(0)
-            counts.append(0)
-            end = ts + length_us
-        totals[-1] += int(value)
-        counts[-1] += 1
-    return pd.DataFrame(
-        {
-            "sensor_id": pdf["sensor_id"].iloc[0],
-            "start_us": starts,
-            "total": totals,
-            "n": counts,
-        },
-        columns=["sensor_id", "start_us", "total", "n"],
-    ).astype({"start_us": "int64", "total": "int64", "n": "int64"})
+def _following_windows(ts: np.ndarray, length_us: int) -> np.ndarray:
+    """For each reading, the one that opens the next window if this one opens
+    a window; past the end if none does."""
+    return np.searchsorted(ts, ts + length_us)
+
+
+def _window_passage(rows: pd.DataFrame, length_us: int) -> pd.DataFrame:
+    """How a block of one sensor's readings passes an open window on: for each
+    reading that can open the block's first window, the start of its last."""
+    ts = np.sort(rows["ts_us"].to_numpy())
+    following = _following_windows(ts, length_us)
+    last = np.where(following < len(ts), following, np.arange(len(ts)))
+    while (last != last[last]).any():  # each round follows twice as many windows
+        last = last[last]
+    first = ts[: following[0] + 1]
+    block = rows[["sensor_id", "block"]].head(1).copy()
+    return block.assign(first=[first.tolist()], last=[ts[last[: len(first)]].tolist()])
+
+
+def _open_on_entry(blocks: pd.DataFrame, length_us: int) -> pd.DataFrame:
+    """The start of the window that is open when each block of a sensor
+    begins, null for none."""
+    blocks = blocks.sort_values("block")
+    opened, found = None, []
+    for first, last in zip(blocks["first"], blocks["last"]):
+        found.append(opened)
+        place = 0 if opened is None else int(np.searchsorted(first, opened + length_us))
+        opened = opened if place == len(first) else int(last[place])
+    return blocks[["sensor_id", "block"]].assign(open_us=pd.array(found, "Int64"))
+
+
+def _block_windows(rows: pd.DataFrame, entry: pd.DataFrame, length_us: int) -> pd.DataFrame:
+    """Sum and number of a block's readings in each window."""
+    rows = rows.sort_values("ts_us")
+    ts, values = rows["ts_us"].to_numpy(), rows["value"].to_numpy().astype(np.int64)
+    opened = entry["open_us"].iloc[0]
+    starts, edges = ([], []) if pd.isna(opened) else ([int(opened)], [0])
+    following = _following_windows(ts, length_us)
+    at = 0 if pd.isna(opened) else int(np.searchsorted(ts, opened + length_us))
+    if at == 0:
+        starts, edges = [], []
+    while at < len(ts):
+        starts.append(int(ts[at]))
+        edges.append(at)
+        at = int(following[at])
+    counts = np.diff([*edges, len(ts)])
+    sums = np.add.reduceat(values, edges)
+    return pd.DataFrame({"sensor_id": rows["sensor_id"].iloc[0], "start_us": starts, "total": sums, "n": counts})
+
+
+def anchored_windows(readings: DataFrame, length_us: int) -> DataFrame:
+    """``sensor_id``, ``start_us``, ``total`` and ``n`` of the windows that a
+    sensor's first reading outside a window opens.
+
+    ``readings`` holds ``sensor_id``, ``ts_us``, ``value`` and ``block``, which
+    rises with time.  Where a window begins depends on all windows before it,
+    so each block is first reduced to what it makes of a window open on entry.
+    These few numbers are followed from block to block, and then all blocks are
+    counted at once; a sensor that never pauses is spread like any other."""
+    blocks = readings.groupBy("sensor_id", "block")
+    passages = blocks.applyInPandas(
+        lambda rows: _window_passage(rows, length_us), "sensor_id string, block long, first array<long>, last array<long>"
+    )
+    entries = passages.groupBy("sensor_id").applyInPandas(
+        lambda rows: _open_on_entry(rows, length_us), "sensor_id string, block long, open_us long"
+    )
+    parts = blocks.cogroup(entries.groupBy("sensor_id", "block")).applyInPandas(
+        lambda rows, entry: _block_windows(rows, entry, length_us), "sensor_id string, start_us long, total long, n long"
+    )
+    return parts.groupBy("sensor_id", "start_us").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))

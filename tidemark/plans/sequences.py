@@ -181,27 +181,12 @@ def sensor_anchored_windows(
     sum, count and mean are emitted and the next reading opens a new one.
     Open windows are emitted at the end of input.
 
-    A pause of at least the window length always closes the open window,
-    so chunks cut at such pauses are processed independently."""
-    readings = table(spark, folder, "sensor_readings").select("reading_id", "sensor_id", "value", "ts").where(
-        F.col("value").isNotNull()
-    )
-    cut = reset_chunks(
-        readings,
-        keys=["sensor_id"],
-        order=["ts", "reading_id"],
-        ts="ts",
-        gap_at_least=f"{length_s} SECOND",
-        rows_per_chunk=rows_per_chunk,
-    )
-    rows = cut.select("sensor_id", "chunk", "reading_id", "value", F.unix_micros("ts").alias("ts_us"))
-    windows = per_segment(
-        rows,
-        keys=["sensor_id", "chunk"],
-        order=["ts_us", "reading_id"],
-        fn=partial(anchored_windows, length_us=length_s * 1_000_000),
-        schema="sensor_id string, start_us long, total long, n long",
-    )
+    Readings are taken in blocks of time of about ``rows_per_chunk`` rows, and
+    a window may span several."""
+    readings = table(spark, folder, "sensor_readings").select("sensor_id", "value", "ts").where(F.col("value").isNotNull())
+    block = order_buckets(readings, "ts", rows_per_chunk, at_least=1)
+    rows = readings.select("sensor_id", "value", F.unix_micros("ts").alias("ts_us"), block.alias("block"))
+    windows = anchored_windows(rows, length_s * 1_000_000)
     start = F.timestamp_micros("start_us")
     return windows.select(
         "sensor_id",
