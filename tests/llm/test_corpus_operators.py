@@ -263,3 +263,20 @@ def test_formats_equal_a_search_with_plain_patterns(spark):
         phones = [m for m in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text)]
         phones = [m for m in phones if 8 <= len(re.sub("[^0-9]", "", m[0])) <= 15]
         assert [(s.start, s.end) for s in row.s.phone] == [m.span() for m in phones]
+
+
+def test_bisection_counts_the_ends_reached(spark):
+    for ends in ([0, 0, 3, 3, 9], [1], [2, 4, 4, 4, 4, 8, 8]):
+        rows = spark.range(11).select(mixing._reached(F.lit(ends), F.col("id"), len(ends)).alias("n"), "id").collect()
+        assert all(r.n == sum(e <= r.id for e in ends) for r in rows)
+
+
+def test_many_empty_texts_are_shared_out(spark, tmp_path):
+    rows = [(i, None if i % 2 else f"text number {i}", "en", "s", None, "x") for i in range(2000)]
+    docs = spark.createDataFrame(rows, DOCS).withColumnRenamed("kept", "shard")
+    placed = sharding.assign_shards(docs, 4).toPandas()
+    sizes = placed.groupby("shard")["size"].sum()
+    assert len(placed) == 2000 and len(sizes) == 4 and sizes.max() < 1.1 * sizes.min()
+    sharding.write_shards(docs, f"{tmp_path}/out", 4000)
+    back = spark.read.parquet(f"{tmp_path}/out")
+    assert back.count() == 2000 and back.select("_shard").distinct().count() > 1

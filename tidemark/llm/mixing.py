@@ -15,6 +15,7 @@ documents locally.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +27,8 @@ from tidemark.session import materialize
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_PASSES = 3
+LEAST_SHARDS = 64
+SHARD_WORDS = 50_000_000  # a few hundred megabytes of text
 
 
 @dataclass
@@ -146,9 +149,20 @@ def passes_taken(order: Column, passes: Column, cut: Column) -> Column:
     return passes + (order < cut).cast("int")
 
 
-def _drawn(docs: DataFrame, order: Column, sources: list[Source], shards: int, seed: int) -> DataFrame:
+def _reached(ends: Column, place: Column, shards: int) -> Column:
+    """How many of the rising ``ends`` are at most ``place``, by bisection."""
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(shards.bit_length()))])
+
+    def step(found: Column, more: Column) -> Column:
+        return F.when(F.get(ends, found + more - 1) <= place, found + more).otherwise(found)
+
+    return F.aggregate(steps, F.lit(0), step)
+
+
+def _drawn(docs: DataFrame, order: Column, sources: list[Source], shards: int | None, seed: int) -> DataFrame:
     """``row``, a struct of the columns of ``docs``, and ``pass`` for each time
     that the mix takes a row, dealt over the shards by the splitting tree."""
+    shards = shards or max(LEAST_SHARDS, math.ceil(sum(s.target for s in sources) / SHARD_WORDS))
     last = [int(s.cut * s.blocks // HASH_RANGE) + 1 if s.cut else 0 for s in sources]
     quotas = np.array([s.passes * s.blocks + n for s, n in zip(sources, last)], np.int64)
     ends = np.cumsum(split_quotas(quotas, shards, np.random.default_rng(seed)), axis=0)
@@ -161,21 +175,22 @@ def _drawn(docs: DataFrame, order: Column, sources: list[Source], shards: int, s
     taken = known.withColumn("pass", F.explode(F.when(times > 0, F.sequence(F.lit(0), times - 1))))
     among = F.when(F.col("pass") < F.col("passes"), F.col("blocks")).otherwise(F.col("last"))
     place = F.col("pass") * F.col("blocks") + _block(F.col("order"), F.col("blocks")) * STRIDE % among
-    shard = F.size(F.filter("ends", lambda end: end <= place))
+    shard = _reached(F.col("ends"), place, shards)
     shuffled = taken.withColumns({"shard": shard, "turn": F.xxhash64("order", "pass", F.lit(seed))})
     return shuffled.repartitionById(shards, F.col("shard")).sortWithinPartitions("turn").select("row", "pass")
 
 
-def mix(docs: DataFrame, shards: int = 64, seed: int = 0, **shares) -> DataFrame:
+def mix(docs: DataFrame, shards: int | None = None, seed: int = 0, **shares) -> DataFrame:
     """``docs`` as often as the mix takes each, with their columns unchanged,
-    dealt over ``shards`` partitions and shuffled within each.
+    dealt over ``shards`` partitions and shuffled within each.  By default their
+    number grows with the mix, so that each stays small enough to sort.
 
     Identical rows are taken or left together.  Documents without words have
     no size and stay out unless their source is taken whole."""
     return _drawn(docs, _order(), plan_mix(measured(docs), **shares), shards, seed).select("row.*")
 
 
-def document_mix(spark: SparkSession, folder: str, shards: int = 64) -> DataFrame:
+def document_mix(spark: SparkSession, folder: str, shards: int | None = None) -> DataFrame:
     """For every document its size in words, the size and target of its source
     and the words that the mix takes of it, counted in the drawn shards."""
     sized = measured(documents(spark, folder))

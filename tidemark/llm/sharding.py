@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.corpus import documents, whole_text
+from tidemark.llm.corpus import documents, free_name, whole_text
 from tidemark.session import materialize
 
 DIMENSIONS = ("source", "lang", "length")
@@ -46,12 +46,14 @@ def _units(docs: DataFrame, shards: int) -> DataFrame:
         )
     )
     total = light.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    sums = light.groupBy("copies").agg(F.sum("size").alias("bytes"))
-    large = sums.filter(F.col("bytes") * SPREAD * shards > total).select("copies", F.lit(True).alias("large"))
-    marked = light.join(F.broadcast(large), "copies", "left")  # fewer than SPREAD * shards rows
-    unit = F.when(F.col("large"), F.xxhash64("copies", "doc_id")).otherwise(F.col("copies"))
-    first = F.min(F.struct("doc_id", "source", "lang")).over(Window.partitionBy("unit"))
-    placed = marked.withColumn("unit", unit).withColumn("first", first)
+    own = F.struct("doc_id", "source", "lang")
+    groups = light.groupBy("copies").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"), F.min(own).alias("member"))
+    # Written first, so that the join can split a group of very many rows.
+    groups = materialize(groups.filter("rows > 1").drop("rows"))
+    large = F.coalesce(F.col("bytes") * SPREAD * shards > total, F.lit(False))
+    unit = F.when(large, F.xxhash64("copies", "doc_id")).otherwise(F.col("copies"))
+    first = F.when(large, own).otherwise(F.coalesce("member", own))
+    placed = light.join(groups, "copies", "left").withColumns({"unit": unit, "first": first})
     values = {
         "source": F.pmod(F.hash("first.source"), F.lit(1 << 30)),
         "lang": F.pmod(F.hash("first.lang"), F.lit(1 << 30)),
@@ -137,11 +139,13 @@ def _with_slots(units: DataFrame) -> DataFrame:
 def write_shards(docs: DataFrame, path: str, target_bytes: int) -> None:
     """Write ``docs`` to one folder per shard of about ``target_bytes`` bytes,
     each in one file unless the writer's own limits split it.  Rows need
-    distinct ids."""
+    distinct ids.  The folders are named for a column ``shard``, or ``_shard``
+    where ``docs`` has such a column."""
     total = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     shards = max(1, -(-total // target_bytes))
-    places = assign_shards(docs, shards).select("doc_id", "shard")
-    docs.join(places, "doc_id").repartition(shards, "shard").write.partitionBy("shard").parquet(path)
+    name = free_name(docs, "shard")
+    places = assign_shards(docs, shards).select("doc_id", F.col("shard").alias(name))
+    docs.join(places, "doc_id").repartitionById(shards, F.col(name)).write.partitionBy(name).parquet(path)
 
 
 def document_shards(spark: SparkSession, folder: str, shards: int = 8) -> DataFrame:
