@@ -2,8 +2,12 @@
 
 import datetime
 
+from pyspark.sql import functions as F
+
 from tests.tables import at, folder_with
-from tidemark.plans import correlation, custom, delivery, ingest, lateness, running, sequences, traffic
+from tidemark.plans import accounts, correlation, custom, customers, delivery, ingest, lateness, running
+from tidemark.plans import sequences, traffic
+from tidemark.session import table
 
 
 def epoch(ts):
@@ -267,3 +271,101 @@ def test_large_amounts_stay_exact_next_to_nulls(spark):
     assert {(r.user_id, r.n, r.total) for r in custom.user_spend_stats(spark, folder).collect()} == {("a", 1, large), ("b", 0, 0)}
     totals = {tuple(r) for r in custom.order_payment_totals(spark, folder).collect()}
     assert totals == {("o", 1, 2, large), ("p", 0, 0, 0), ("q", 0, 1, 0)}
+
+
+def test_category_funnel_needs_every_step_in_order(spark):
+    folder = folder_with(spark, behavior_lines=[
+        (1, "a,1,c,pv,100"), (2, "a,1,c,cart,100"), (3, "a,2,c,buy,100"),  # one second holds all steps
+        (4, "b,1,c,cart,50"), (5, "b,1,c,pv,60"), (6, "b,1,c,cart,90"), (7, "b,1,c,buy,80"),  # bought too early
+        (8, "d,1,c,cart,10"), (9, "d,1,c,pv,20"), (10, "d,1,c,buy,30"),  # cart only before the view
+        (11, "e,1,c,buy,10"), (12, "e,1,x,cart,10"),
+    ])
+    got = [tuple(r) for r in customers.category_funnel(spark, folder).collect()]
+    assert got == [("c", 3, 2, 1, 1 / 3)]
+
+
+def test_page_transitions_bounds_the_pause(spark):
+    half_hour = 1800
+    folder = folder_with(spark, url_visits=[
+        (1, "u", "/a", at(0), at(0)), (1, "u", "/a", at(0), at(0)), (2, "u", None, at(1), at(1)),
+        (3, "u", "/b", at(half_hour), at(9)), (4, "u", "/c", at(2 * half_hour + 0.001), at(9)),
+        (5, "v", "/a", at(0), at(0)), (6, "v", "/a", at(0), at(0)),
+    ])
+    got = sorted(tuple(r) for r in customers.page_transitions(spark, folder).collect())
+    assert got == [("/a", "/a", 1, 1, 0.5), ("/a", "/b", 1, 1, 0.5)]
+
+
+def test_related_items_links_over_block_borders(spark):
+    lines = []
+    for user in ("u", "v"):
+        lines += [f"{user},a,c,pv,599", f"{user},b,c,pv,1199", f"{user},c,c,pv,1800"]  # 600 s, then 601 s apart
+    folder = folder_with(spark, behavior_lines=list(enumerate([*lines, "w,a,c,pv,0"])))
+    got = sorted(tuple(r) for r in customers.related_items(spark, folder).collect())
+    assert got == [("a", 1, "b", 2, 2 / 3), ("b", 1, "a", 2, 2 / 3)]
+
+
+def test_profile_scores_share_ties(spark):
+    spends = [(i, f"u{i}", 5, at(i)) for i in range(5)] + [(9, "none", None, at(9))]
+    folder = folder_with(spark, spend_log=spends, url_visits=[(1, "guest", None, at(0), at(0))],
+                         login_log=[(1, "u0", "fail", at(0)), (1, "u0", "fail", at(0)), (2, "u0", None, at(1))])
+    rows = {r.user_id: r for r in customers.customer_profiles(spark, folder).collect()}
+    assert [rows[f"u{i}"].recency_score for i in range(5)] == [1, 2, 3, 4, 5]
+    assert {(rows[f"u{i}"].frequency_score, rows[f"u{i}"].value_score) for i in range(5)} == {(1, 1)}
+    assert rows["u0"].failed_logins == 1
+    assert (rows["none"].spends, rows["none"].last_spend, rows["none"].value_score) == (0, None, None)
+    assert (rows["guest"].visits, rows["guest"].spent) == (1, 0)
+
+
+def test_purchase_prediction_beats_the_average_and_ignores_the_day(spark, sf001, tmp_path):
+    day = datetime.date(2026, 3, 8)
+    scores = {r.user_id: r for r in customers.purchase_prediction(spark, sf001, day).collect()}
+    share = sum(r.bought for r in scores.values()) / len(scores)
+    error = sum((r.score - r.bought) ** 2 for r in scores.values()) / len(scores)
+    assert error < share * (1 - share)
+
+    lines = table(spark, sf001, "behavior_lines")
+    seconds = F.get(F.split("value", ","), F.lit(4)).try_cast("long")
+    before = lines.where(F.coalesce(seconds < at(6 * 86_400).timestamp(), F.lit(True)))
+    before.write.parquet(f"{tmp_path}/behavior_lines.parquet")
+    again = {r.user_id: r.score for r in customers.purchase_prediction(spark, str(tmp_path), day).collect()}
+    assert again.keys() == scores.keys()
+    assert all(abs(again[u] - scores[u].score) < 1e-6 for u in again)
+
+
+def test_purchase_prediction_without_buyers(spark):
+    folder = folder_with(spark, behavior_lines=[(1, f"u,i,c,pv,{int(at(0).timestamp())}")])
+    assert [tuple(r) for r in customers.purchase_prediction(spark, folder).collect()] == [("u", 1 / 3, False)]
+
+
+def test_account_takeover_counts_spends_of_the_hour(spark):
+    folder = folder_with(
+        spark,
+        login_log=[(i, "u", "fail", at(i)) for i in range(4)] + [(4, "u", "success", at(4)), (5, "u", "success", at(5))]
+        + [(i, "v", "fail", at(i)) for i in range(10, 13)] + [(13, "v", "FAIL", at(13)), (14, "v", "success", at(14))]
+        + [(i, "w", "fail", at(i)) for i in range(20, 23)] + [(23, "w", "success", at(23))],
+        spend_log=[(1, "u", 7, at(4)), (2, "u", -2, at(3604)), (3, "u", 9, at(3604.001)), (4, "u", None, at(60))],
+    )
+    got = {r.login_id: (r.user_id, r.fails, secs(r.attack_start), r.spends, r.spent)
+           for r in accounts.account_takeovers(spark, folder).collect()}
+    assert got == {4: ("u", 4, 0, 3, 5), 23: ("w", 3, 20, 0, None)}
+
+
+def test_order_status_history_periods_join_up(spark):
+    folder = folder_with(spark, order_log=[
+        (1, "o", "create", at(0)), (3, "o", "pay", at(5)), (2, "o", "modify", at(5)), (4, "o", "pay", at(6)),
+        (5, "o", "cancel", at(7)), (6, "p", "PAY", at(1)),
+    ])
+    got = sorted((r.order_id, secs(r.valid_from), r.valid_to and secs(r.valid_to), r.status, r.event_id)
+                 for r in accounts.order_status_history(spark, folder).collect())
+    assert got == [("o", 0, 5, "create", 1), ("o", 5, 7, "pay", 3), ("o", 7, None, "cancel", 5), ("p", 1, None, "PAY", 6)]
+
+
+def test_daily_settlement_counts_everything_once(spark):
+    folder = folder_with(
+        spark,
+        order_log=[(1, "a", "create", at(0)), (2, "a", "create", at(90_000)), (3, "b", "create", at(0)), (4, "c", "pay", at(0))],
+        payment_log=[(1, "a", "card", 5, at(10)), (2, "a", "card", None, at(10)), (3, "c", None, 7, at(90_000))],
+    )
+    got = {(r.day.day, r.channel, r.outcome): (r.n, r.amount) for r in accounts.daily_settlement(spark, folder).collect()}
+    assert got == {(2, "card", "settled"): (1, 5), (2, "card", "repeated"): (1, None), (3, None, "no_order"): (1, 7),
+                   (2, None, "unpaid"): (1, None)}

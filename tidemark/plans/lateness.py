@@ -183,6 +183,20 @@ def late_rows_by_hour(spark: SparkSession, folder: str, delay_ms: int = 5000) ->
     )
 
 
+def late_rows_by_sensor(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor and event-time hour: readings, how many arrived behind the
+    producers' marker watermark, and the largest lag in milliseconds."""
+    readings = table(spark, folder, "sensor_readings").select("reading_id", "sensor_id", "ts", "marker")
+    wm = with_marker_watermark(readings, seq="reading_id", marker="marker")
+    late = is_late("ts")
+    lag_us = F.when(late, F.unix_micros("watermark") - F.unix_micros("ts"))
+    return wm.groupBy("sensor_id", F.window("ts", "1 hour").start.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(late).alias("late"),
+        F.call_function("div", F.max(lag_us), F.lit(1000)).alias("max_lag_ms"),
+    )
+
+
 def key_sliding_contents(spark: SparkSession, folder: str, delay_ms: int = 5000) -> DataFrame:
     """Lists and counts the on-time lines of each five-second window sliding
     by two seconds, per key, rejecting lines behind the watermark."""
