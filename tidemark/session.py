@@ -66,6 +66,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern on its file system."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
+    return [status.getPath().toString() for status in found or []]
+
+
 def qualified_path(spark: SparkSession, path: str) -> str:
     """``path`` as a URI with the scheme that Spark would read it with, for
     readers and writers that would otherwise take the local disk."""
