@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tidemark.llm.corpus import documents, whole_text
-from tidemark.session import materialize
+from tidemark.session import scratch_path
 
 LENGTH = 400
 PART = 256
@@ -168,6 +168,14 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["kept", "n_removed", "n_spans"])
 
 
+def _written(df: DataFrame) -> DataFrame:
+    """``df`` as a table.  Unlike a checkpoint it keeps no partitioning by key,
+    so a join with it shuffles both sides and can split a very common name."""
+    path = scratch_path(df.sparkSession, "repeats")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``kept`` (the bytes that stay), ``n_removed``
     and ``n_spans`` (removed runs of bytes) for every row of ``docs``.
@@ -180,11 +188,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     own = F.shiftleft(F.coalesce("doc_id", F.xxhash64("text")).cast("long"), 16)
     texts = texts.withColumn("row", own.bitwiseOR(F.xxhash64("text").bitwiseAND(0xFFFF)))
     runs = texts.select("row", F.explode(_runs("text")).alias("run")).select("row", "run.*")
-    names = runs.groupBy("name").agg(F.count("*").alias("rows")).filter(F.col("rows") > 1).select("name")
-    shared = materialize(runs.join(names, "name", "left_semi"))
+    names = _written(runs.groupBy("name").agg(F.count("*").alias("rows")).filter(F.col("rows") > 1).select("name"))
+    shared = _written(runs.join(names, "name", "left_semi"))
     # Any copy will do, as long as its row and span belong together.
     copy = [F.first("row").alias("row"), F.first("span").alias("span")]
-    wholes = materialize(shared.groupBy("name", "whole").agg(F.count("*").alias("times"), *copy))
+    wholes = _written(shared.groupBy("name", "whole").agg(F.count("*").alias("times"), *copy))
     twice = wholes.filter("times > 1").select("name", "whole")
     repeated = shared.join(twice, ["name", "whole"], "left_semi").select("row", "span")
     # Different runs of one name may share strings; one copy of each shows it.
