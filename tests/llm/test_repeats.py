@@ -2,7 +2,9 @@ import hashlib
 import random
 from collections import Counter
 
-from tidemark.llm.repeats import LENGTH, remove_repeats
+import numpy as np
+
+from tidemark.llm.repeats import CHECK, LENGTH, remove_repeats, repeated_strings, text_strings
 
 
 def expected(texts):
@@ -43,3 +45,13 @@ def test_repeated_rows_are_copies_and_empty_tables_stay_empty(spark):
     docs = spark.createDataFrame([(1, "word " * 200), (1, "word " * 200), (None, "short")], "doc_id long, text string")
     assert sorted((r.n_bytes, r.n_removed) for r in remove_repeats(docs).collect()) == [(5, 0), (1000, 1000), (1000, 1000)]
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_different_strings_with_one_hash_stay(spark):
+    # To base 1 a hash only sums the bytes, so made-up anagrams collide.
+    texts = [b"ab" * (LENGTH // 2), b"ba" * (LENGTH // 2), b"ab" * (LENGTH // 2)]
+    hashes = [[int(text_strings(t, np.array([0]), base).view(np.int64)[0]) for base in (1, CHECK)] for t in texts]
+    assert hashes[0][0] == hashes[1][0]
+    strings = spark.createDataFrame([(i, *h, 1) for i, h in enumerate(hashes)], "row long, code long, check long, span long")
+    assert sorted(r.row for r in repeated_strings(strings).collect()) == [0, 2]
+    assert repeated_strings(strings.where("row < 2")).count() == 0

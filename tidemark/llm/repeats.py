@@ -13,6 +13,10 @@ compared by prefix polynomial hashes, and only where copies are possible:
 3. Where runs of one name differ, at the edges of copied passages, the strings
    of one copy of each run are hashed and counted one by one.
 
+Different strings can share a 64-bit hash once there are billions of them.  Two
+strings therefore count as equal only if hashes to two unrelated bases agree; for
+whole runs, the name is one of the two.
+
 All groups are counted with partial sums before the shuffle.
 """
 
@@ -32,37 +36,39 @@ PART = 256
 PIECE = 1 << 16  # starts handled at once, whatever the text's length
 
 BASE = 0x9E3779B97F4A7C15
+CHECK = 0xC2B2AE3D27D4EB4F  # base of the hashes that confirm equal ones
 # A span is a first start and a number of starts in one number, which packs
 # better in the shuffles; a run has at most LENGTH - PART + 1 starts.
 SPAN_BITS = 8
 RUNS = ArrayType(StructType().add("name", "long").add("whole", "long").add("span", "long"))
-STRINGS = ArrayType(StructType().add("code", "long").add("span", "long"))
-_tables: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []  # made once in each process
+STRINGS = ArrayType(StructType().add("code", "long").add("check", "long").add("span", "long"))
+_tables: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}  # made once in each process
 
 CUT = StructType().add("kept", "binary").add("n_removed", "long").add("n_spans", "long")
 
 
-def _powers() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _powers(base: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64, and a random
     number for each byte value."""
-    if _tables:
-        return _tables[0]
+    if base in _tables:
+        return _tables[base]
     factors = np.full((2, PIECE + LENGTH + 1), 1, np.uint64)
-    factors[0, 1:], factors[1, 1:] = BASE, pow(BASE, -1, 1 << 64)
+    factors[0, 1:], factors[1, 1:] = base, pow(base, -1, 1 << 64)
     up, down = np.cumprod(factors, axis=1, dtype=np.uint64)
-    _tables.append((up, down, np.random.default_rng(7).integers(1, 1 << 63, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)))
-    return _tables[0]
+    values = np.random.default_rng(base).integers(1, 1 << 63, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
+    _tables[base] = up, down, values
+    return _tables[base]
 
 
-def _prefix(data: np.ndarray) -> np.ndarray:
-    up, _, values = _powers()
+def _prefix(data: np.ndarray, base: int) -> np.ndarray:
+    up, _, values = _powers(base)
     return np.concatenate([np.zeros(1, np.uint64), np.cumsum(values[data] * up[: len(data)])])
 
 
-def _hash(prefix: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def _hash(prefix: np.ndarray, start: np.ndarray, end: np.ndarray, base: int) -> np.ndarray:
     """Hashes of the strings between ``start`` and ``end``, equal for equal
     strings wherever they lie."""
-    h = (prefix[end] - prefix[start]) * _powers()[1][start]
+    h = (prefix[end] - prefix[start]) * _powers(base)[1][start]
     h = (h ^ h >> np.uint64(31)) * np.uint64(0xD6E8FEB86659FD93)
     return h ^ h >> np.uint64(32)
 
@@ -91,25 +97,25 @@ def text_runs(raw: bytes) -> list[np.ndarray]:
     run of a text."""
     found = []
     for at, data in _pieces(raw):
-        prefix = _prefix(data)
         parts = np.arange(len(data) - PART + 1)
-        hashes = _hash(prefix, parts, parts + PART)
+        hashes = _hash(_prefix(data, BASE), parts, parts + PART, BASE)
         names = _smallest(hashes, LENGTH - PART + 1)
         # A run ends where its smallest part leaves the string, even if an
         # equal part follows, as in a text that repeats itself.
         left = hashes[: len(names) - 1] == names[:-1]
         first = np.flatnonzero(np.concatenate([[True], left | (names[1:] != names[:-1])]))
         end = np.concatenate([first[1:], [len(names)]])
-        found.append((names[first], _hash(prefix, first, end - 1 + LENGTH), at + first, end - first))
+        wholes = _hash(_prefix(data, CHECK), first, end - 1 + LENGTH, CHECK)
+        found.append((names[first], wholes, at + first, end - first))
     return [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.uint64)] * 4
 
 
-def text_strings(raw: bytes, starts: np.ndarray) -> np.ndarray:
+def text_strings(raw: bytes, starts: np.ndarray, base: int) -> np.ndarray:
     """Hash of the string at each of the sorted ``starts``."""
     found = []
     for at, data in _pieces(raw):
         near = starts[np.searchsorted(starts, at) : np.searchsorted(starts, at + PIECE)] - at
-        found.append(_hash(_prefix(data), near, near + LENGTH))
+        found.append(_hash(_prefix(data, base), near, near + LENGTH, base))
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
@@ -145,10 +151,13 @@ def _starts(spans: pa.Scalar) -> np.ndarray:
 @F.arrow_udf(STRINGS)
 def _strings(texts: pa.Array, spans: pa.Array) -> pa.Array:
     starts = [_starts(s) for s in spans]
-    codes = [text_strings(t.as_py().encode("utf-8"), s) for t, s in zip(texts, starts)]
-    code = np.concatenate(codes) if codes else np.zeros(0, np.uint64)
-    start = np.concatenate(starts) if starts else np.zeros(0)
-    return _lists([len(s) for s in starts], {"code": pa.array(code.view(np.int64)), "span": _span(start, 1)})
+    raws = [t.as_py().encode("utf-8") for t in texts]
+    columns = {}
+    for name, base in (("code", BASE), ("check", CHECK)):
+        hashes = [text_strings(r, s, base) for r, s in zip(raws, starts)]
+        columns[name] = pa.array(np.concatenate(hashes or [np.zeros(0, np.uint64)]).view(np.int64))
+    columns["span"] = _span(np.concatenate(starts or [np.zeros(0)]), 1)
+    return _lists([len(s) for s in starts], columns)
 
 
 @F.arrow_udf(CUT)
@@ -176,6 +185,15 @@ def _written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def repeated_strings(strings: DataFrame) -> DataFrame:
+    """``row`` and ``span`` of strings that another one equals in both hashes."""
+    # One hash rules out nearly all strings, so few are shuffled with both.
+    often = strings.groupBy("code").agg(F.count("*").alias("times")).filter("times > 1").select("code")
+    alike = _written(strings.join(often, "code", "left_semi"))
+    same = alike.groupBy("code", "check").agg(F.count("*").alias("times")).filter("times > 1").select("code", "check")
+    return alike.join(same, ["code", "check"], "left_semi").select("row", "span")
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``kept`` (the bytes that stay), ``n_removed``
     and ``n_spans`` (removed runs of bytes) for every row of ``docs``.
@@ -199,9 +217,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     mixed = wholes.groupBy("name").agg(F.count("*").alias("runs")).filter("runs > 1").select("name")
     edges = wholes.join(mixed, "name", "left_semi").groupBy("row").agg(F.collect_list("span").alias("spans"))
     strings = texts.join(edges, "row").select("row", F.explode(_strings("text", "spans")).alias("s")).select("row", "s.*")
-    often = strings.groupBy("code").agg(F.count("*").alias("times")).filter("times > 1").select("code")
-    single = strings.join(often, "code", "left_semi").select("row", "span")
-    gone = repeated.union(single).groupBy("row").agg(F.collect_set("span").alias("spans"))
+    gone = repeated.union(repeated_strings(strings)).groupBy("row").agg(F.collect_set("span").alias("spans"))
     cut = texts.join(gone, "row", "left").select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), _cut("text", "spans").alias("cut"))
     return cut.select("doc_id", "n_bytes", "cut.*")
 
