@@ -4,7 +4,7 @@ many tasks."""
 import pandas as pd
 from pyspark.sql import functions as F
 
-from tidemark.operators.udf import Accumulator, accumulate, stamp_processing_time, union_all
+from tidemark.operators.udf import Accumulator, accumulate, co_process, stamp_processing_time, union_all
 
 
 def test_accumulator_merges_partial_states_of_a_hot_key(spark):
@@ -26,3 +26,18 @@ def test_union_keeps_duplicates_and_clock_is_injectable(spark):
     assert merged.count() == 3
     stamped = stamp_processing_time(merged, clock=F.lit("2026-03-02 00:00:00").cast("timestamp"))
     assert {r.proc_ts for r in stamped.collect()} == {pd.Timestamp("2026-03-02").to_pydatetime()}
+
+
+def test_co_process_gives_each_of_many_keys_both_sides(spark):
+    """Rows stay exact next to nulls, and keys of one side only are served."""
+    big = 2**53 + 1
+    left = spark.range(50_000).select(F.col("id").alias("k"), (F.col("id") + big).alias("v"))
+    right = spark.range(25_000, 75_000).select(F.lit(None).cast("string").alias("w"), F.col("id").alias("k"))
+
+    def sizes(key, lefts, rights):
+        return [(key, lefts[0][0] if lefts else None, len(lefts), len(rights))]
+
+    got = co_process(left, right, "k", sizes, "k long, v long, lefts long, rights long")
+    assert got.count() == 75_000
+    assert got.where("v = k + 9007199254740993").groupBy("lefts", "rights").count().count() == 2
+    assert {tuple(r) for r in got.where("k in (0, 30000, 74999)").collect()} == {(0, big, 1, 0), (30_000, big + 30_000, 1, 1), (74_999, None, 0, 1)}

@@ -13,12 +13,14 @@ from __future__ import annotations
 import json
 import sys
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby, islice
 from typing import Any
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +31,8 @@ from tidemark.operators.windows import window_of
 # executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+OUTPUT_ROWS = 10_000  # rows that a task hands back at once
+
 
 def union_all(*frames: DataFrame) -> DataFrame:
     """Merge same-typed frames by column name, keeping duplicates."""
@@ -94,6 +98,26 @@ def accumulate(df: DataFrame, keys: list[str], acc: Accumulator, schema: str) ->
     return partials.groupBy(*keys).applyInPandas(final, schema=schema)
 
 
+def _over_keys(df: DataFrame, n: int, fn: Callable[[tuple, Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
+    """Run ``fn(key, rows)`` over the rows of each key, the first ``n``
+    columns, in the order of the remaining ones that ``df`` is sorted by.
+
+    A task reads its rows as one sorted stream and cuts it where the key
+    changes, so a key costs no more than its rows and is never held whole
+    here."""
+    kinds = df.sparkSession.createDataFrame([], schema).toArrow().schema
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        groups = groupby(rows, key=lambda row: row[:n])
+        results = (result for key, group in groups for result in fn(key, (row[n:] for row in group)))
+        while some := list(islice(results, OUTPUT_ROWS)):
+            columns = [pa.array(values, kind) for values, kind in zip(zip(*some), kinds.types)]
+            yield pa.RecordBatch.from_arrays(columns, schema=kinds)
+
+    return df.mapInArrow(run, schema=schema)
+
+
 def window_apply(
     df: DataFrame,
     keys: list[str],
@@ -117,9 +141,25 @@ def co_process(
     left: DataFrame,
     right: DataFrame,
     key: str,
-    fn: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
+    fn: Callable[[Any, list[tuple], list[tuple]], Iterable[tuple]],
     schema: str,
 ) -> DataFrame:
-    """Run ``fn(left_rows, right_rows)`` per key over two differently typed
-    inputs that share the key (a co-grouped ``applyInPandas``)."""
-    return left.groupBy(key).cogroup(right.groupBy(key)).applyInPandas(fn, schema=schema)
+    """Run ``fn(key, left_rows, right_rows)`` per key over two differently
+    typed inputs that share the key.
+
+    Rows are tuples of the columns other than the key; ``fn`` returns rows of
+    ``schema``."""
+    sides = []
+    for side, df in enumerate((left, right)):
+        values = [F.col(c).alias(f"__{side}_{i}") for i, c in enumerate(c for c in df.columns if c != key)]
+        sides.append(df.select(key, F.lit(side).alias("__side"), *values))
+    n_left = len(left.columns) - 1
+    ordered = sides[0].unionByName(sides[1], allowMissingColumns=True).repartition(key).sortWithinPartitions(key, "__side")
+
+    def both(name: tuple, rows: Iterator[tuple]) -> Iterable[tuple]:
+        held: tuple[list, list] = ([], [])
+        for side, *values in rows:
+            held[side].append(tuple(values[n_left:] if side else values[:n_left]))
+        return fn(name[0], *held)
+
+    return _over_keys(ordered, 1, both, schema)

@@ -111,10 +111,9 @@ def sensor_window_range(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _order_totals(orders: pd.DataFrame, payments: pd.DataFrame) -> pd.DataFrame:
-    key = orders["order_id"].iloc[0] if len(orders) else payments["order_id"].iloc[0]
-    totals = [orders["creates"].sum(), payments["payments"].sum(), payments["paid_amount"].sum()]
-    return pd.DataFrame([[key, *map(int, totals)]], columns=["order_id", "creates", "payments", "paid_amount"])
+def _order_totals(order_id: str, orders: list[tuple], payments: list[tuple]) -> list[tuple]:
+    paid = [sum(column) for column in zip(*payments)] or [0, 0]
+    return [(order_id, sum(creates for (creates,) in orders), *paid)]
 
 
 def order_payment_totals(spark: SparkSession, folder: str) -> DataFrame:
