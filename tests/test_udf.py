@@ -4,7 +4,7 @@ many tasks."""
 import pandas as pd
 from pyspark.sql import functions as F
 
-from tidemark.operators.udf import Accumulator, accumulate, co_process, stamp_processing_time, union_all
+from tidemark.operators.udf import Accumulator, accumulate, co_process, stamp_processing_time, union_all, window_apply
 
 
 def test_accumulator_merges_partial_states_of_a_hot_key(spark):
@@ -41,3 +41,17 @@ def test_co_process_gives_each_of_many_keys_both_sides(spark):
     assert got.count() == 75_000
     assert got.where("v = k + 9007199254740993").groupBy("lefts", "rights").count().count() == 2
     assert {tuple(r) for r in got.where("k in (0, 30000, 74999)").collect()} == {(0, big, 1, 0), (30_000, big + 30_000, 1, 1), (74_999, None, 0, 1)}
+
+
+def test_window_apply_serves_many_short_windows(spark):
+    """Every key has one row in each of two windows, and one key is null."""
+    rows = spark.range(60_000).select(
+        F.when(F.col("id") >= 2, (F.col("id") / 2).cast("long")).alias("k"),
+        F.timestamp_seconds(F.col("id") % 2 * 5).alias("ts"),
+        F.when(F.col("id") % 2 == 0, F.col("id")).alias("v"),
+    )
+    got = window_apply(rows, ["k"], "ts", "5 seconds", lambda window: [tuple(v for (v,) in window)], "v long")
+    assert got.columns == ["k", "window_start", "window_end", "v"] and got.count() == 60_000
+    start = F.unix_seconds("window_start")
+    found = got.where("k is null or k = 29999").select("k", start, F.unix_seconds("window_end"), "v").collect()
+    assert {tuple(r) for r in found} == {(None, 0, 5, 0), (None, 5, 10, None), (29_999, 0, 5, 59_998), (29_999, 5, 10, None)}

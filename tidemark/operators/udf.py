@@ -123,18 +123,26 @@ def window_apply(
     keys: list[str],
     ts: str,
     size: str,
-    fn: Callable[[pd.DataFrame], pd.DataFrame],
+    fn: Callable[[Iterator[tuple]], Iterable[tuple]],
     schema: str,
     slide: str | None = None,
 ) -> DataFrame:
-    """Run ``fn`` over all rows of each key and window; the rows carry
-    ``window_start`` and ``window_end``.  A group is one window of one key,
-    so its size is bounded by the window length."""
+    """Run ``fn`` over all rows of each key and window.
+
+    ``fn`` takes the rows as tuples of the columns other than ``keys`` and
+    ``ts`` and returns rows of ``schema``, which follow the keys,
+    ``window_start`` and ``window_end`` in the result."""
     w = window_of(ts, size, slide)
-    framed = df.withColumn("__w", w).withColumns(
-        {"window_start": F.col("__w.start"), "window_end": F.col("__w.end")}
-    ).drop("__w")
-    return framed.groupBy(*keys, "window_start", "window_end").applyInPandas(fn, schema=schema)
+    values = [c for c in df.columns if c not in (*keys, ts)]
+    # Times travel as whole microseconds, which Python reads faster.
+    bounds = [F.unix_micros(F.col(f"__w.{edge}")).alias(f"__{edge}") for edge in ("start", "end")]
+    framed = df.withColumn("__w", w).select(*keys, *bounds, *values)
+    whole = [*keys, "__start", "__end"]
+    key_types = ", ".join(f"`{k}` {framed.schema[k].dataType.simpleString()}" for k in whole)
+    ordered = framed.repartition(*whole).sortWithinPartitions(*whole)
+    found = _over_keys(ordered, len(whole), lambda key, rows: ((*key, *out) for out in fn(rows)), f"{key_types}, {schema}")
+    window = [F.timestamp_micros(f"__{edge}").alias(f"window_{edge}") for edge in ("start", "end")]
+    return found.select(*keys, *window, *found.columns[len(whole) :])
 
 
 def co_process(

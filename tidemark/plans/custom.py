@@ -5,6 +5,7 @@ co-processing of orders with payments."""
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -84,31 +85,21 @@ def user_spend_stats(spark: SparkSession, folder: str) -> DataFrame:
     return accumulate(spend, ["user_id"], SPEND_STATS, schema="user_id string, n long, total long, mean double")
 
 
-def _value_range(rows: pd.DataFrame) -> pd.DataFrame:
-    values = rows["value"].dropna()
-    return pd.DataFrame(
-        {
-            "sensor_id": [rows["sensor_id"].iloc[0]],
-            "window_start": [rows["window_start"].iloc[0]],
-            "window_end": [rows["window_end"].iloc[0]],
-            "n": [len(rows)],
-            "value_range": [int(values.max() - values.min()) if len(values) else None],
-        }
-    ).astype({"n": "int64", "value_range": "Int64"})
+def _value_range(rows: Iterator[tuple]) -> list[tuple]:
+    n, low, high = 0, None, None
+    for (value,) in rows:
+        n += 1
+        if value is not None:
+            low = value if low is None else min(low, value)
+            high = value if high is None else max(high, value)
+    return [(n, None if low is None else high - low)]
 
 
 def sensor_window_range(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor and five-second window: readings and the spread of their
     values (max - min), from a user function over the window's rows."""
     readings = table(spark, folder, "sensor_readings").select("sensor_id", "value", "ts")
-    return window_apply(
-        readings,
-        ["sensor_id"],
-        "ts",
-        "5 seconds",
-        _value_range,
-        schema="sensor_id string, window_start timestamp, window_end timestamp, n long, value_range long",
-    )
+    return window_apply(readings, ["sensor_id"], "ts", "5 seconds", _value_range, schema="n long, value_range long")
 
 
 def _order_totals(order_id: str, orders: list[tuple], payments: list[tuple]) -> list[tuple]:
