@@ -26,7 +26,9 @@ def stream_text_folder(spark: SparkSession, path: str, max_files_per_trigger: in
     return reader.text(path)
 
 
-def write_text_folder(df: DataFrame, path: str, files: int) -> None:
+def write_text_folder(df: DataFrame, path: str, files: int | None = None) -> None:
     """Write a single string column as UTF-8 text, one line per row, spread
-    over ``files`` files."""
-    df.repartition(files).write.mode("overwrite").option("lineSep", "\n").text(path)
+    over ``files`` files; by default each task writes the rows that it has, so
+    that files stay small however many rows there are."""
+    rows = df.repartition(files) if files else df
+    rows.write.mode("overwrite").option("lineSep", "\n").text(path)

@@ -1,16 +1,18 @@
 """Keyed stateful stream operators built on ``applyInPandasWithState``.
 
-The payment-timeout and reconciliation operators hold each key's rows until
+The payment-timeout and reconciliation operators hold each order's rows until
 the watermark passes them and then apply them in the order of their event
 times, as the batch jobs do, so rows may arrive in any order within the
-allowed delay.  State holds those rows and at most one row that waits for a
-partner; an event-time timeout wakes the key when the next of them is due.
+allowed delay.  State holds those rows and at most one row of each order that
+waits for a partner; an event-time timeout wakes them when the next is due.
 The follow-up operator keeps a user's pending due times and wakes the user
 with a processing-time timeout.
 """
 
 from __future__ import annotations
 
+import bisect
+import json
 import sys
 from collections.abc import Callable, Iterator
 
@@ -34,11 +36,12 @@ def _timestamp(col: str) -> F.Column:
     return F.timestamp_micros(F.col(col))
 
 
-# Rows held back, column by column, then the row that waits for a partner.
-HELD_STATE = (
-    "times array<long>, ranks array<long>, ids array<long>, kinds array<string>, "
-    "waiting_us long, waiting_id long, waiting_kind string"
-)
+# Orders share a state entry and are handled together: starting a Python function
+# and writing an entry for each order costs far more than its few rows.  A
+# checkpoint depends on this number.
+ENTRIES = 2048
+# The rows held back and the row of each order that waits for a partner, as JSON.
+HELD_STATE = "held string, waiting string"
 
 
 def _in_time_order(
@@ -55,38 +58,37 @@ def _in_time_order(
     columns = [field.split()[0] for field in output.split(", ")]
     whole = {field.split()[0]: "Int64" for field in output.split(", ") if field.endswith(" long")}
 
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        held, waiting = [], None
-        if state.exists:
-            *lists, at, waiting_id, kind = state.get
-            held = list(zip(*lists))
-            waiting = None if at is None else (at, waiting_id, kind)
+    def step(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        held, kept = map(json.loads, state.get) if state.exists else ([], [])
+        waiting = {order: tuple(row) for order, row in kept}
         if not state.hasTimedOut:
             for batch in batches:
-                held.extend(zip(*(batch[c].tolist() for c in ("ts_us", "rank", "id", "kind"))))
-        held.sort(key=lambda row: row[:3])
+                held.extend(zip(*(batch[c].tolist() for c in ("ts_us", "rank", "id", "kind", "order_id"))))
+        held.sort(key=lambda row: tuple(row[:3]))
         passed_us = max(0, state.getCurrentWatermarkMs()) * 1000
-        due = sum(row[0] <= passed_us for row in held)
+        due = bisect.bisect_right(held, passed_us, key=lambda row: row[0])
         out = []
-        for at, _, row_id, kind in held[:due]:
-            waiting, settled = settle(waiting, (at, row_id, kind))
-            out.extend(settled)
+        for at, _, row_id, kind, order in held[:due]:
+            first, settled = settle(waiting.pop(order, None), (at, row_id, kind))
+            out.extend((order, *row) for row in settled)
+            if first:
+                waiting[order] = first
         held = held[due:]
-        if waiting and waiting[0] + bound_us <= passed_us:
-            out.extend(expire(waiting))
-            waiting = None
+        for order in [order for order, first in waiting.items() if first[0] + bound_us <= passed_us]:
+            out.extend((order, *row) for row in expire(waiting.pop(order)))
         if held or waiting:
-            state.update((*([row[i] for row in held] for i in range(4)), *(waiting or (None, None, None))))
-            wake_us = min([row[0] for row in held[:1]] + ([waiting[0] + bound_us] if waiting else []))
+            state.update((json.dumps(held), json.dumps(list(waiting.items()))))
+            wake_us = min([row[0] for row in held[:1]] + [first[0] + bound_us for first in waiting.values()])
             # A timeout fires once the watermark is past it.
             state.setTimeoutTimestamp(-(-wake_us // 1000) - 1)
         else:
             state.remove()
         if out:
             # As objects first: pandas would turn a column of numbers and nulls into floats.
-            yield pd.DataFrame([(key[0], *row) for row in out], columns=columns, dtype=object).astype(whole)
+            yield pd.DataFrame(out, columns=columns, dtype=object).astype(whole)
 
-    return rows.where("ts_us is not null").groupBy("order_id").applyInPandasWithState(
+    entry = F.pmod(F.xxhash64("order_id"), F.lit(ENTRIES)).alias("entry")
+    return rows.where("ts_us is not null").select("*", entry).groupBy("entry").applyInPandasWithState(
         step,
         outputStructType=output,
         stateStructType=HELD_STATE,
