@@ -192,6 +192,19 @@ def test_order_streams_equal_batch_jobs_when_rows_arrive_out_of_order(spark):
     assert rows_of(matched, matched.columns) == rows_of(correlation.order_payment_reconcile(spark, base), matched.columns)
 
 
+def test_many_orders_share_few_state_entries(spark):
+    """Made-up orders, far more than the entries that a stream keeps."""
+    base = tempfile.mkdtemp(prefix="many-orders-")
+    ids = spark.range(10_000).withColumn("order_id", F.concat(F.lit("o"), "id")).withColumn("ts", F.timestamp_seconds("id"))
+    ids.select(F.col("id").alias("event_id"), "order_id", F.lit("create").alias("event_type"), "ts").write.parquet(f"{base}/orders")
+    orders = stream_source(spark, f"{base}/orders", ORDERS_SCHEMA)
+    for name, results in [("paid", pay_timeouts(orders))]:
+        query = ingest_files(results, output=f"{base}/{name}", checkpoint=f"{base}/{name}-ck", trigger=AVAILABLE_NOW)
+        run_to_end(query)
+        assert 0 < max(s.numRowsTotal for p in query.recentProgress for s in p.stateOperators) <= 2048
+        assert spark.read.parquet(f"{base}/{name}").count() > 9_900
+
+
 def test_stream_interval_join_equals_batch_without_late_rows(spark, sf001):
     from tidemark.streaming import jobs
 
