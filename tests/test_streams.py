@@ -197,8 +197,12 @@ def test_many_orders_share_few_state_entries(spark):
     base = tempfile.mkdtemp(prefix="many-orders-")
     ids = spark.range(10_000).withColumn("order_id", F.concat(F.lit("o"), "id")).withColumn("ts", F.timestamp_seconds("id"))
     ids.select(F.col("id").alias("event_id"), "order_id", F.lit("create").alias("event_type"), "ts").write.parquet(f"{base}/orders")
+    ids.select(
+        F.col("id").alias("payment_id"), "order_id", F.lit("card").alias("channel"), F.lit(1).cast("long").alias("amount"), "ts"
+    ).write.parquet(f"{base}/payments")
     orders = stream_source(spark, f"{base}/orders", ORDERS_SCHEMA)
-    for name, results in [("paid", pay_timeouts(orders))]:
+    payments = stream_source(spark, f"{base}/payments", PAYMENTS_SCHEMA)
+    for name, results in [("paid", pay_timeouts(orders)), ("matched", reconcile_stream(orders, payments))]:
         query = ingest_files(results, output=f"{base}/{name}", checkpoint=f"{base}/{name}-ck", trigger=AVAILABLE_NOW)
         run_to_end(query)
         assert 0 < max(s.numRowsTotal for p in query.recentProgress for s in p.stateOperators) <= 2048
