@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Microseconds per unit of the duration strings used for windows.
@@ -50,31 +50,47 @@ def with_window(df: DataFrame, ts: str, size: str, slide: str | None = None, off
     ).drop("__w")
 
 
+def pane_of(ts: str, slide_us: int) -> Column:
+    """Start of the slide-long pane that a timestamp falls in, in microseconds."""
+    us = F.unix_micros(F.col(ts))
+    return us - F.pmod(us, F.lit(slide_us))
+
+
+def count_over_panes(panes: DataFrame, keys: list[str], size_us: int, slide_us: int, name: str) -> DataFrame:
+    """Sliding counts from one row (``keys``, ``__pane``, ``__n``) for each
+    key and non-empty pane.
+
+    A window is found at the last of its panes that has rows, as the sum of
+    the panes up to there.  Panes are sorted by key and time, so only they are
+    shuffled, and the windows, of which there are many more, are never held."""
+    k = size_us // slide_us
+    w = Window.partitionBy(*keys).orderBy("__pane")
+    pane, following = F.col("__pane"), F.lead("__pane").over(w)
+    found = []
+    for ahead in range(k):
+        back = (k - 1 - ahead) * slide_us
+        total = F.sum("__n").over(w.rangeBetween(-back, 0))
+        is_last = F.coalesce(following > pane + ahead * slide_us, F.lit(True))
+        found.append(F.when(is_last, F.struct((pane - back).alias("start"), total.alias("n"))))
+    windows = panes.select(*keys, F.array(*found).alias("__found")).select(*keys, F.explode("__found").alias("__w"))
+    return windows.where("__w is not null").select(
+        *keys,
+        F.timestamp_micros("__w.start").alias("window_start"),
+        F.timestamp_micros(F.col("__w.start") + F.lit(size_us)).alias("window_end"),
+        F.col("__w.n").alias(name),
+    )
+
+
 def sliding_count_by_panes(df: DataFrame, keys: list[str], ts: str, size_us: int, slide_us: int, name: str) -> DataFrame:
     """Rows per key and sliding window, counted through panes.
 
     When the slide divides the size, every window is a union of
     ``size / slide`` consecutive slide-long panes.  Rows are counted per
-    (key, pane) first, a tumbling aggregation with no row expansion; only
-    those partial counts are expanded into the windows that contain them and
-    summed.  The expansion then grows with the distinct (key, pane) pairs
-    instead of with the rows, and a hot key collapses to one row per pane
-    before any shuffle.
+    (key, pane) first, a tumbling aggregation with no row expansion, so a hot
+    key collapses to one row per pane before any shuffle.
     """
-    k = size_us // slide_us
-    us = F.unix_micros(F.col(ts))
-    pane = (us - F.pmod(us, F.lit(slide_us))).alias("__pane")
-    panes = df.groupBy(*keys, pane).agg(F.count(F.lit(1)).alias("__n"))
-    back = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(k - 1).cast("long"))).alias("__back")
-    expanded = panes.select(*keys, "__n", "__pane", back).withColumn(
-        "__start", F.col("__pane") - F.col("__back") * F.lit(slide_us)
-    )
-    return expanded.groupBy(*keys, "__start").agg(F.sum("__n").alias(name)).select(
-        *keys,
-        F.timestamp_micros("__start").alias("window_start"),
-        F.timestamp_micros(F.col("__start") + F.lit(size_us)).alias("window_end"),
-        name,
-    )
+    panes = df.groupBy(*keys, pane_of(ts, slide_us).alias("__pane")).agg(F.count(F.lit(1)).alias("__n"))
+    return count_over_panes(panes, keys, size_us, slide_us, name)
 
 
 def window_count(
