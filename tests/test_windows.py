@@ -21,7 +21,7 @@ def test_sliding_counts_of_sparse_and_null_keys(spark):
     assert len(got) == len(wanted) and {tuple(r) for r in got} == {(*key, n) for key, n in wanted.items()}
 
 
-@pytest.mark.parametrize("job", [traffic.hot_items])
+@pytest.mark.parametrize("job", [traffic.hot_items, traffic.sql_hot_items])
 def test_only_panes_are_aggregated(spark, job):
     """Windows outnumber panes twelve to one, so none may enter a hash table."""
     folder = tempfile.mkdtemp(prefix="views-")

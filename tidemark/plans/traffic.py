@@ -44,20 +44,31 @@ def hot_categories(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
 
 
 # Hopping windows in SQL, counted through panes: views per (item, slide-long
-# pane) first, then each pane's count is added to the size/slide windows that
-# contain it, then ranked per window.
+# pane) first.  A window is found at the last of its panes with views of the item,
+# as the sum of the panes up to there, then ranked among the items.
 HOT_ITEMS_SQL = """
 WITH panes AS (
   SELECT item_id, unix_micros(ts) - pmod(unix_micros(ts), {slide_us}) AS pane, COUNT(*) AS n
   FROM {view}
   GROUP BY item_id, unix_micros(ts) - pmod(unix_micros(ts), {slide_us})
 ),
+recent AS (
+  SELECT item_id, pane,
+         LEAD(pane) OVER (PARTITION BY item_id ORDER BY pane) AS following,
+         COLLECT_LIST(STRUCT(pane, n)) OVER (
+           PARTITION BY item_id ORDER BY pane RANGE BETWEEN {size_us}L - {slide_us}L PRECEDING AND CURRENT ROW
+         ) AS seen
+  FROM panes
+),
 hops AS (
-  SELECT item_id, pane - back * {slide_us} AS start_us, n
-  FROM panes LATERAL VIEW explode(sequence(0L, {panes_per_window}L - 1L)) p AS back
+  SELECT item_id, seen, pane - back * {slide_us} AS start_us
+  FROM recent LATERAL VIEW explode(sequence(0L, {panes_per_window}L - 1L)) p AS back
+  WHERE following IS NULL OR following >= pane - back * {slide_us} + {size_us}
 ),
 counts AS (
-  SELECT item_id, start_us, SUM(n) AS ct FROM hops GROUP BY item_id, start_us
+  SELECT item_id, start_us,
+         aggregate(filter(seen, s -> s.pane >= start_us), 0L, (total, s) -> total + s.n) AS ct
+  FROM hops
 ),
 ranked AS (
   SELECT item_id, ct, start_us,
