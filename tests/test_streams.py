@@ -12,11 +12,13 @@ from tidemark.sources.kafka import parse_messages
 from tidemark.sources.text import read_text_folder, stream_text_folder, write_text_folder
 from tidemark.streaming.jobs import (
     AVAILABLE_NOW,
+    LINES_SCHEMA,
     ORDERS_SCHEMA,
     PAYMENTS_SCHEMA,
     READINGS_SCHEMA,
     VISITS_SCHEMA,
     dedupe_stream,
+    hot_items_stream,
     ingest_files,
     read_latest_counts,
     run_to_end,
@@ -318,3 +320,19 @@ def test_rows_that_arrive_hours_late_stay_in_the_result(spark):
     stream = dedupe_stream(stream_source(spark, f"{base}/in", VISITS_SCHEMA, max_files_per_trigger=1), key="visit_id")
     run_to_end(ingest_files(stream, output=f"{base}/out", checkpoint=f"{base}/ck", trigger=AVAILABLE_NOW))
     assert sorted(r.visit_id for r in spark.read.parquet(f"{base}/out").collect()) == [1, 2, 3]
+
+
+def test_late_views_count_in_the_windows_that_are_still_open(spark):
+    """Made-up lines: the view of c comes 32 minutes late, after the first six
+    of its twelve windows have closed.  No view waits in the stream's state."""
+    base = tempfile.mkdtemp(prefix="late-views-")
+    for i, views in enumerate([[("a", 0), ("b", 5400)], [("c", 3480), ("a", 20_000)]]):
+        lines = [(10 * i + j, f"u,{item},k,pv,{at}") for j, (item, at) in enumerate(views)]
+        spark.createDataFrame(lines, LINES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/lines")
+    lines = stream_source(spark, f"{base}/lines", LINES_SCHEMA, max_files_per_trigger=1)
+    query = hot_items_stream(lines, output=f"{base}/ranks", checkpoint=f"{base}/checkpoint", trigger=AVAILABLE_NOW)
+    run_to_end(query)
+    assert not any(p.stateOperators for p in query.recentProgress)
+    ends = spark.read.parquet(f"{base}/ranks").select("item_id", F.unix_seconds("window_end").alias("end"), "views")
+    wanted = {("a", 300 * i, 1) for i in range(1, 13)} | {("b", 5400 + 300 * i, 1) for i in range(1, 13)}
+    assert {tuple(r) for r in ends.collect()} == wanted | {("c", 5400 + 300 * i, 1) for i in range(6)}
