@@ -2,6 +2,7 @@
 
 import datetime
 import random
+import re
 import tempfile
 
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from tidemark.streaming.jobs import (
     VISITS_SCHEMA,
     dedupe_stream,
     hot_items_stream,
+    interval_join_stream,
     ingest_files,
     read_latest_counts,
     run_to_end,
@@ -336,3 +338,16 @@ def test_late_views_count_in_the_windows_that_are_still_open(spark):
     ends = spark.read.parquet(f"{base}/ranks").select("item_id", F.unix_seconds("window_end").alias("end"), "views")
     wanted = {("a", 300 * i, 1) for i in range(1, 13)} | {("b", 5400 + 300 * i, 1) for i in range(1, 13)}
     assert {tuple(r) for r in ends.collect()} == wanted | {("c", 5400 + 300 * i, 1) for i in range(6)}
+
+
+def test_interval_join_compares_rows_of_neighbouring_times_only(spark):
+    """Made-up buys and views of one user, some exactly on the ends of the range."""
+    times = range(-1800, 5400, 300)
+    rows = spark.createDataFrame([(i, "u", t) for i, t in enumerate(times)], "id long, user_id string, s long")
+    rows = rows.withColumn("ts", F.timestamp_seconds("s"))
+    buys = rows.select(F.col("id").alias("buy_line_id"), "user_id", F.col("ts").alias("buy_ts"))
+    views = rows.select(F.col("id").alias("view_line_id"), "user_id", F.col("ts").alias("view_ts"), F.lit("i").alias("view_item_id"))
+    pairs = interval_join_stream(buys, views)
+    wanted = [(b, v) for b, bt in enumerate(times) for v, vt in enumerate(times) if -600 <= vt - bt <= 300]
+    assert sorted(tuple(r) for r in pairs.select("buy_line_id", "view_line_id").collect()) == wanted
+    assert re.search(r"Join \[user_id#\d+, block#", pairs._jdf.queryExecution().sparkPlan().toString())
