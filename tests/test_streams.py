@@ -351,3 +351,10 @@ def test_interval_join_compares_rows_of_neighbouring_times_only(spark):
     wanted = [(b, v) for b, bt in enumerate(times) for v, vt in enumerate(times) if -600 <= vt - bt <= 300]
     assert sorted(tuple(r) for r in pairs.select("buy_line_id", "view_line_id").collect()) == wanted
     assert re.search(r"Join \[user_id#\d+, block#", pairs._jdf.queryExecution().sparkPlan().toString())
+
+
+def test_text_files_grow_in_number_with_the_tasks(spark):
+    base = tempfile.mkdtemp(prefix="text-files-")
+    write_text_folder(spark.range(0, 700, 1, 7).select(F.col("id").cast("string").alias("value")), f"{base}/lines")
+    lines = read_text_folder(spark, f"{base}/lines")
+    assert lines.count() == 700 and len(lines.inputFiles()) == 7
