@@ -213,6 +213,22 @@ def test_many_orders_share_few_state_entries(spark):
         assert spark.read.parquet(f"{base}/{name}").count() > 9_900
 
 
+def state_rows_of(results):
+    """The most state entries that a stream has had."""
+    base = tempfile.mkdtemp(prefix="entries-")
+    query = ingest_files(results, output=f"{base}/out", checkpoint=f"{base}/ck", trigger=AVAILABLE_NOW)
+    run_to_end(query)
+    return max(s.numRowsTotal for p in query.recentProgress for s in p.stateOperators)
+
+
+def test_paid_orders_are_handled_in_large_groups(spark):
+    """Made-up orders: a call costs the same for ten rows as for thousands."""
+    base = tempfile.mkdtemp(prefix="order-groups-")
+    ids = spark.range(10_000).select(F.col("id").alias("event_id"), F.concat(F.lit("o"), "id").alias("order_id"))
+    ids.select("*", F.lit("create").alias("event_type"), F.timestamp_seconds("event_id").alias("ts")).write.parquet(f"{base}/in")
+    assert 0 < state_rows_of(pay_timeouts(stream_source(spark, f"{base}/in", ORDERS_SCHEMA))) <= 256
+
+
 def test_stream_interval_join_equals_batch_without_late_rows(spark, sf001):
     from tidemark.streaming import jobs
 
