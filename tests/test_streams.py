@@ -229,6 +229,22 @@ def test_paid_orders_are_handled_in_large_groups(spark):
     assert 0 < state_rows_of(pay_timeouts(stream_source(spark, f"{base}/in", ORDERS_SCHEMA))) <= 256
 
 
+def test_matched_orders_are_handled_in_large_groups(spark):
+    """Made-up orders, each with a payment."""
+    base = tempfile.mkdtemp(prefix="match-groups-")
+    ids = spark.range(10_000).select("id", F.concat(F.lit("o"), "id").alias("order_id"), F.timestamp_seconds("id").alias("ts"))
+    orders = ids.select(F.col("id").alias("event_id"), "order_id", F.lit("create").alias("event_type"), "ts")
+    orders.write.parquet(f"{base}/orders")
+    payments = ids.select(
+        F.col("id").alias("payment_id"), "order_id", F.lit("card").alias("channel"), F.lit(1).cast("long").alias("amount"), "ts"
+    )
+    payments.write.parquet(f"{base}/payments")
+    both = reconcile_stream(
+        stream_source(spark, f"{base}/orders", ORDERS_SCHEMA), stream_source(spark, f"{base}/payments", PAYMENTS_SCHEMA)
+    )
+    assert 0 < state_rows_of(both) <= 256
+
+
 def test_stream_interval_join_equals_batch_without_late_rows(spark, sf001):
     from tidemark.streaming import jobs
 
