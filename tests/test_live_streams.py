@@ -2,15 +2,17 @@
 the results of the batch jobs."""
 
 import tempfile
+import tracemalloc
 from collections import Counter
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import STREAM_SQL, assert_same
 from tests.tables import at
 from tidemark.plans import running, sequences, traffic
-from tidemark.streaming import live
+from tidemark.streaming import live, ordered
 from tidemark.streaming.jobs import AVAILABLE_NOW, LINES_SCHEMA, READINGS_SCHEMA, VISITS_SCHEMA, run_to_end, stream_source
 from tidemark.streaming.late_windows import late_windows_stream, read_late_windows
 
@@ -87,3 +89,16 @@ def test_late_windows_equal_sql(spark, small, parts):
     found = read_late_windows(spark, f"{out}/fired")
     assert found.select("kind").distinct().count() == 3
     assert_same(found, small, (STREAM_SQL / "late_sensor_windows.sql").read_text())
+
+
+def test_held_rows_of_a_key_take_little_memory():
+    """Made-up rows of one key: in columns they come to some 20 bytes each, and
+    are made Python objects a few at a time."""
+    rows = pd.DataFrame({"at": range(300_000), "row_id": range(300_000), "value": [7] * 300_000})
+    kept = ordered.packed(rows)
+    assert len(kept) < 25 * len(rows)
+    tracemalloc.start()
+    assert sum(value for _, _, value in ordered.one_by_one(ordered.unpacked(kept))) == 7 * len(rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60 * len(rows)
