@@ -102,3 +102,15 @@ def test_held_rows_of_a_key_take_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 60 * len(rows)
+
+
+def test_visits_are_not_held_once_per_window(spark):
+    """Made-up visits, a minute apart: each lies in twenty windows."""
+    path, out = (tempfile.mkdtemp(prefix="markers-") for _ in range(2))
+    spark.createDataFrame([(i, "u", f"/{i}", at(60 * i), at(60 * i)) for i in range(50)], VISITS_SCHEMA).write.mode("append").parquet(path)
+    stream = live.window_markers_stream(stream_source(spark, path, VISITS_SCHEMA), f"{out}/marks", delay="1 second")
+    query = live.ingest_files(stream, output=f"{out}/table", checkpoint=f"{out}/checkpoint", trigger=AVAILABLE_NOW)
+    run_to_end(query)
+    assert max(s.numRowsTotal for p in query.recentProgress for s in p.stateOperators) <= 50
+    found = spark.read.schema(stream.schema).parquet(f"{out}/table")
+    assert found.count() == found.where("urls = 1 and visits = 1").select("window_start").distinct().count() > 48 * 20
