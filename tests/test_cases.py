@@ -304,6 +304,22 @@ def test_related_items_links_over_block_borders(spark):
     assert got == [("a", 1, "b", 2, 2 / 3), ("b", 1, "a", 2, 2 / 3)]
 
 
+def test_related_items_leaves_out_pairs_that_cannot_be_among_the_best(spark):
+    """Scores lie between 8/12 and 8/10, 7/13 and 7/10, 2/18 and 2/10 of all viewers; only
+    the last pair is surely worse than two others."""
+    columns = "item long, other long, users long, viewers long, other_viewers long"
+    ties = spark.createDataFrame([(1, 2, 8, 10, 10), (1, 3, 7, 10, 10), (1, 4, 2, 10, 10), (5, 1, 2, 10, 10)], columns)
+    assert sorted((r.item, r.other) for r in customers.possible_best(ties, 2).collect()) == [(1, 2), (1, 3), (5, 1)]
+    assert sorted((r.item, r.other) for r in customers.possible_best(ties, 1).collect()) == [(1, 2), (1, 3), (5, 1)]
+
+
+def test_a_user_links_two_items_once_however_often_they_meet(spark):
+    views = [("u", 1, 0, 5, 9, True), ("u", 1, 7, 4205, 4205, True), ("u", 2, 0, 7, 7, True), ("u", 2, 7, 4300, 4300, True),
+             ("v", 1, 0, 599, 599, False), ("v", 2, 1, 1199, 1199, False), ("v", 3, 2, 1800, 1800, False)]
+    blocks = spark.createDataFrame(views, "user_id string, item long, block long, first long, last long, again boolean")
+    assert [tuple(r) for r in customers.linked_pairs(blocks, 600).collect()] == [((1 << 32) + 2, 2)]
+
+
 def test_profile_scores_share_ties(spark):
     spends = [(i, f"u{i}", 5, at(i)) for i in range(5)] + [(9, "none", None, at(9))]
     folder = folder_with(spark, spend_log=spends, url_visits=[(1, "guest", None, at(0), at(0))],
