@@ -18,6 +18,7 @@ from tidemark.streaming.jobs import (
     PAYMENTS_SCHEMA,
     READINGS_SCHEMA,
     VISITS_SCHEMA,
+    buys_with_views_stream,
     dedupe_stream,
     hot_items_stream,
     interval_join_stream,
@@ -385,6 +386,19 @@ def test_interval_join_compares_rows_of_neighbouring_times_only(spark):
     assert re.search(r"Join \[user_id#\d+, block#", pairs._jdf.queryExecution().sparkPlan().toString())
 
 
+def test_buys_meet_views_of_other_batches_without_state_entries(spark):
+    """Made-up lines, one micro-batch each: views come before and after the buy."""
+    base = tempfile.mkdtemp(prefix="buys-views-")
+    for i, line in enumerate(["u,a,c,pv,400", "u,x,c,buy,1000", "u,b,c,pv,1300", "u,c,c,pv,1301", "v,a,c,pv,1000"]):
+        spark.createDataFrame([(i, line)], LINES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/lines")
+    lines = stream_source(spark, f"{base}/lines", LINES_SCHEMA, max_files_per_trigger=1)
+    query = buys_with_views_stream(lines, output=f"{base}/out", checkpoint=f"{base}/checkpoint", trigger=AVAILABLE_NOW)
+    run_to_end(query)
+    assert not any(p.stateOperators for p in query.recentProgress)
+    pairs = spark.read.parquet(f"{base}/out/pairs").select("buy_line_id", "view_line_id")
+    assert sorted(tuple(r) for r in pairs.collect()) == [(1, 0), (1, 2)]
+
+
 def test_text_files_grow_in_number_with_the_tasks(spark):
     base = tempfile.mkdtemp(prefix="text-files-")
     write_text_folder(spark.range(0, 700, 1, 7).select(F.col("id").cast("string").alias("value")), f"{base}/lines")
