@@ -246,6 +246,28 @@ def test_matched_orders_are_handled_in_large_groups(spark):
     assert 0 < state_rows_of(both) <= 256
 
 
+def test_order_streams_split_their_state_by_cores(spark):
+    """Made-up orders; a session's many shuffle partitions would each cost a store."""
+    from tidemark.session import checkpoint_root, matching_paths
+    from tidemark.streaming import jobs
+
+    base = tempfile.mkdtemp(prefix="state-split-")
+    spark.createDataFrame([(1, "o", "create", datetime.datetime(2026, 3, 2))], ORDERS_SCHEMA).write.parquet(f"{base}/order_log.parquet")
+    spark.createDataFrame([(2, "o", "card", 1, datetime.datetime(2026, 3, 2))], PAYMENTS_SCHEMA).write.parquet(f"{base}/payment_log.parquet")
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "40")
+    try:
+        for job, name in [(jobs.stream_reconcile, "stream-reconcile"), (jobs.stream_order_pay_timeout, "stream-pay-timeout")]:
+            stores = f"{checkpoint_root(spark)}/{name}-*/checkpoint/state/0/[0-9]*"
+            known = set(matching_paths(spark, stores))
+            job(spark, base)
+            assert len(set(matching_paths(spark, stores)) - known) == max(16, spark.sparkContext.defaultParallelism)
+            assert spark.conf.get(setting) == "40"
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_stream_interval_join_equals_batch_without_late_rows(spark, sf001):
     from tidemark.streaming import jobs
 
