@@ -4,6 +4,7 @@ the sf0.01 tables and on the tables with nulls and copies."""
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.plans import correlation, sequences, traffic
 
@@ -131,6 +132,17 @@ def test_a_sensor_that_never_pauses_is_split(spark):
     assert got == want
 
 
+def test_only_busy_sensors_are_split(spark):
+    """Made-up readings: a sensor with half of them and many with a few, one of
+    them without a name."""
+    rows = [("busy", 10 * i) for i in range(800)] + [(f"s{i % 99}" if i % 99 else None, 10 * i) for i in range(800)]
+    frame = spark.createDataFrame(rows, "sensor_id string, sec long").select("sensor_id", F.timestamp_seconds("sec").alias("ts"))
+    blocks = frame.withColumn("block", sequences.reading_blocks(frame, 200)).select("sensor_id", "block").distinct()
+    pieces = {r["sensor_id"]: r["count"] for r in blocks.groupBy("sensor_id").count().collect()}
+    assert pieces.pop("busy") > 4
+    assert pieces == {None: 1, **{f"s{i}": 1 for i in range(1, 99)}}
+
+
 def test_visitor_estimates_within_bounds(spark, folder):
     exact = {r.window_start: r.uv for r in traffic.hourly_unique_visitors(spark, folder).collect()}
     bloom = {r.window_start: r.uv_bloom for r in traffic.bloom_hourly_visitors(spark, folder).collect()}

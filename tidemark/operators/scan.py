sensor_anchored_windows: cut only sensors with many readings into blocks

Symptom: With ten times the readings (6.9 million of 6,440 sensors), sensor_anchored_windows took 514 CPU seconds.
Evidence: Every sensor was cut at the blocks of time, whose number grows with the table. Pieces, each with Python calls of its own, grew with sensors times blocks, and every piece also sent its first window's readings on.
Fix: Only sensors in a hash group with a sensor of more than an eighth of a block's rows are cut and followed from block to block. The others are taken whole, in one Python call.
Effect: at 1 GB of input CPU 410 -> 186 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.17 GB, longest task 14 -> 4 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 2739 -> 456 s, shuffle 0.60 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 1.02 GB, longest task 110 -> 19 s, peak JVM execution memory of a task 475 -> 474 MB; with hot keys, at 1 GB of input CPU 351 -> 210 s, shuffle 0.09 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.17 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -105,6 +105,17 @@ def order_buckets(
     return at * F.lit(parts).cast("long") + F.call_function("div", num - start, width)
 
 
+def crowded(df: DataFrame, key: str, more_than: int, groups: int = 1024) -> Column:
+    """Whether a row's ``key`` may have over ``more_than`` rows.
+
+    Keys are dealt into ``groups`` by their hash, and a group is crowded if one
+    of its keys is.  So what is held of the keys stays as small however many
+    there are.  Runs one small aggregate job over one column."""
+    group = F.pmod(F.xxhash64(key), F.lit(groups))
+    found = df.groupBy(key).count().where(F.col("count") > more_than).select(group.alias("group")).distinct().collect()
+    return group.isin([row["group"] for row in found])
+
+
 def running(
     df: DataFrame,
     *,

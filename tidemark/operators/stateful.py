@@ -111,7 +111,7 @@ def _block_windows(rows: pd.DataFrame, entry: pd.DataFrame, length_us: int) -> p
     """Sum and number of a block's readings in each window."""
     rows = rows.sort_values("ts_us")
     ts, values = rows["ts_us"].to_numpy(), rows["value"].to_numpy().astype(np.int64)
-    opened = entry["open_us"].iloc[0]
+    opened = entry["open_us"].iloc[0] if len(entry) else None
     starts, edges = ([], []) if pd.isna(opened) else ([int(opened)], [0])
     following = _following_windows(ts, length_us)
     at = 0 if pd.isna(opened) else int(np.searchsorted(ts, opened + length_us))
@@ -131,12 +131,12 @@ def anchored_windows(readings: DataFrame, length_us: int) -> DataFrame:
     sensor's first reading outside a window opens.
 
     ``readings`` holds ``sensor_id``, ``ts_us``, ``value`` and ``block``, which
-    rises with time.  Where a window begins depends on all windows before it,
-    so each block is first reduced to what it makes of a window open on entry.
+    rises with time, or is null for a sensor that is taken whole.  Where a window begins depends on all windows before it,
+    so each block of a cut sensor is first reduced to what it makes of a window open on entry.
     These few numbers are followed from block to block, and then all blocks are
     counted at once; a sensor that never pauses is spread like any other."""
     blocks = readings.groupBy("sensor_id", "block")
-    passages = blocks.applyInPandas(
+    passages = readings.where("block is not null").groupBy("sensor_id", "block").applyInPandas(
         lambda rows: _window_passage(rows, length_us), "sensor_id string, block long, first array<long>, last array<long>"
     )
     entries = passages.groupBy("sensor_id").applyInPandas(

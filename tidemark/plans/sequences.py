@@ -6,11 +6,11 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.parse import valid_key_lines
-from tidemark.operators.scan import DEFAULT_ROWS_PER_BUCKET, Running, order_buckets, reset_chunks, running
+from tidemark.operators.scan import DEFAULT_ROWS_PER_BUCKET, Running, crowded, order_buckets, reset_chunks, running
 from tidemark.operators.stateful import anchored_windows, per_segment, rising_alerts
 from tidemark.plans.traffic import distinct_visits
 from tidemark.session import materialize, table
@@ -174,6 +174,15 @@ def sensor_rising_alert(
     return alerts.select("sensor_id", F.timestamp_micros("alert_us").alias("alert_at"), "started_by")
 
 
+def reading_blocks(readings: DataFrame, rows_per_chunk: int) -> Column:
+    """Blocks of time of about ``rows_per_chunk`` rows of all sensors, for the
+    sensors that have many rows; null for the others, which need no cutting.
+    Cut alike, all sensors would come in ever more and smaller pieces as
+    readings grow."""
+    block = order_buckets(readings, "ts", rows_per_chunk, at_least=1)
+    return F.when(crowded(readings, "sensor_id", rows_per_chunk // 8), block)
+
+
 def sensor_anchored_windows(
     spark: SparkSession, folder: str, length_s: int = 10, rows_per_chunk: int = DEFAULT_ROWS_PER_BUCKET
 ) -> DataFrame:
@@ -181,10 +190,10 @@ def sensor_anchored_windows(
     sum, count and mean are emitted and the next reading opens a new one.
     Open windows are emitted at the end of input.
 
-    Readings are taken in blocks of time of about ``rows_per_chunk`` rows, and
-    a window may span several."""
+    A sensor with many readings is taken in blocks of time, and a window may
+    span several."""
     readings = table(spark, folder, "sensor_readings").select("sensor_id", "value", "ts").where(F.col("value").isNotNull())
-    block = order_buckets(readings, "ts", rows_per_chunk, at_least=1)
+    block = reading_blocks(readings, rows_per_chunk)
     rows = readings.select("sensor_id", "value", F.unix_micros("ts").alias("ts_us"), block.alias("block"))
     windows = anchored_windows(rows, length_s * 1_000_000)
     start = F.timestamp_micros("start_us")
